@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.session import materialize
+
 _PID = "__pid"
 _MID = "__mid"
 _CNT = "__cnt"
@@ -45,10 +47,12 @@ def with_position(df: DataFrame, partition_cols: list[str], order: list[Column],
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in partition_cols]
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # shuffle differently in the two places that read it.
     ordered = df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
     tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    # Range bounds come from sampling the input, whose row order after a shuffle is
+    # not fixed, so partition ids and row ids are pinned by writing them once to the
+    # shared checkpoint folder; span counts and rows then agree by construction.
+    tagged = materialize(tagged, "positions")
     spans = tagged.groupBy(_PID, *partition_cols).agg(F.count(F.lit(1)).alias(_CNT), F.min(_MID).alias(_FIRST))
     by_group = Window.partitionBy(*partition_cols)
     spans = spans.withColumn(_BEFORE, F.sum(_CNT).over(by_group.orderBy(_PID)) - F.col(_CNT))

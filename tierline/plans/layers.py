@@ -27,7 +27,7 @@ from tierline.operators.quality import (
 )
 from tierline.operators.refine import clean_measurements, stamp_lineage
 from tierline.plans.monitor import RunMonitor, tracked
-from tierline.session import Lakehouse, ensure_checkpoint_dir, new_run_id, path_exists
+from tierline.session import Lakehouse, materialize, new_run_id, path_exists
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SPECIMEN_COLUMNS, SPECIMENS
 from tierline.sources.sinks import write_overwrite, write_partitions, write_snapshot
 from tierline.sources.tables import ingest
@@ -168,11 +168,10 @@ def gold_aggregate(spark: SparkSession, lakehouse: Lakehouse, policy: GatePolicy
     monitor = _monitor(spark, lakehouse, monitor)
     run_id = run_id or new_run_id()
     paths = LayerPaths(lakehouse)
-    ensure_checkpoint_dir(spark)
     with tracked(monitor, "gold_aggregate") as run:
         silver = spark.read.schema(SPECIMENS).parquet(paths.silver)
-        # One row per label: checkpointed so the report and the publish do not re-aggregate silver.
-        gold = group_summary(silver, LABEL, MEASUREMENTS).select(*GOLD_COLUMNS).checkpoint(eager=True)
+        # One row per label, materialised so the report and the publish do not re-aggregate silver.
+        gold = materialize(group_summary(silver, LABEL, MEASUREMENTS).select(*GOLD_COLUMNS), "gold")
         report = gold_quality_report(gold, expected_rows=policy.gold_rows, required=policy.gold_classes,
                                      group_bounds=policy.gold_group_bounds)
         gate(report, lakehouse, "gold", GOLD_TABLE, monitor, run_id, "gold_aggregate")
@@ -215,8 +214,7 @@ def incremental_bronze_append(spark: SparkSession, raw: DataFrame, lakehouse: La
     if path_exists(spark, ledger_path):
         loaded = spark.read.parquet(ledger_path)
         batches = batches.join(loaded, "batch_id", "left_anti")
-    ensure_checkpoint_dir(spark)
-    batches = batches.checkpoint(eager=True)
+    batches = materialize(batches, "batches")
     if batches.limit(1).count():
         new_rows = raw.join(batches, "batch_id", "left_semi")
         write_partitions(new_rows.select(*SPECIMEN_COLUMNS), path, ["batch_id"])
@@ -250,7 +248,6 @@ def specimen_upsert(spark: SparkSession, deliveries: DataFrame, lakehouse: Lakeh
                                                   ("sample_id", "ingested_at", "batch_id")])
     latest = incoming.groupBy("sample_id", "bucket").agg(F.max(order).alias("__row"))
     merged = latest.select("sample_id", "bucket", "__row.*").select(*SPECIMEN_COLUMNS, "bucket")
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "upsert")
     write_partitions(merged, path, ["bucket"])
     return spark.read.parquet(path).select(*SPECIMEN_COLUMNS)

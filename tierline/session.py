@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKEHOUSE_CONF = "spark.tierline.lakehouse"
 
@@ -95,6 +95,19 @@ class Lakehouse:
         return f"{checkpoint_root(spark)}/tierline-streams/{name}"
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads files instead of recomputing the
+    plan) and pins nondeterministic values such as partition ids computed before the
+    write. Each call takes a fresh folder; nothing is removed.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tierline-materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def new_run_id() -> str:
     """A 32-hex-digit run id."""
     return uuid.uuid4().hex
