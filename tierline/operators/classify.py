@@ -14,7 +14,7 @@ from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,12 +142,13 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
         (F.sum(F.col("precision") * F.col("support")) / total).alias("w_p"),
         (F.sum(F.col("recall") * F.col("support")) / total).alias("w_r"),
         (F.sum(F.col("f1_score") * F.col("support")) / total).alias("w_f"))
-    rows = F.array(
-        F.struct(F.lit("accuracy").alias("class_name"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"), F.col("accuracy").alias("f1_score"),
-                 F.col("rows").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("macro_p"), F.col("macro_r"), F.col("macro_f"), F.col("rows")),
-        F.struct(F.lit("weighted avg"), F.col("w_p"), F.col("w_r"), F.col("w_f"), F.col("rows")))
+    def row(name: str, p: Column, r: Column, f: Column) -> Column:
+        return F.struct(F.lit(name).alias("class_name"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.alias("f1_score"), F.col("rows").alias("support"))
+
+    rows = F.array(row("accuracy", F.lit(None), F.lit(None), F.col("accuracy")),
+                   row("macro avg", F.col("macro_p"), F.col("macro_r"), F.col("macro_f")),
+                   row("weighted avg", F.col("w_p"), F.col("w_r"), F.col("w_f")))
     return classes.unionByName(summary.select(F.inline(rows)))
 
 
@@ -159,6 +160,19 @@ def complete_features(features: list[str]) -> Column:
     return all_of([F.coalesce(is_present(c), F.lit(False)) for c in features])
 
 
+def clamp_stage(features: list[str]) -> SQLTransformer:
+    """Map +-infinity to the largest finite doubles.
+
+    MLlib vectors reject infinities; a tree only compares a value with finite
+    thresholds, so the largest finite double behaves exactly like +infinity.
+    """
+    cols = ", ".join(f"least(greatest({c}, -{_MAX_DOUBLE}), {_MAX_DOUBLE}) AS __clamped_{c}" for c in features)
+    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
+
+
+_MAX_DOUBLE = "1.7976931348623157E308D"
+
+
 def train_forest(train: DataFrame, features: list[str], label: str, classes: list[str],
                  params: dict | None = None) -> PipelineModel:
     """Fit the forest and return a scoring model that carries its feature order and class names.
@@ -168,10 +182,12 @@ def train_forest(train: DataFrame, features: list[str], label: str, classes: lis
     """
     indexer = StringIndexerModel.from_labels(classes, inputCol=label, outputCol="__label_index",
                                              handleInvalid="error")
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+    clamp = clamp_stage(features)
+    assembler = VectorAssembler(inputCols=[f"__clamped_{c}" for c in features], outputCol="features",
+                                handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol="__label_index",
                                     **{**FOREST_PARAMS, **(params or {})})
-    fitted = Pipeline(stages=[assembler, forest]).fit(indexer.transform(train))
+    fitted = Pipeline(stages=[clamp, assembler, forest]).fit(indexer.transform(train))
     decode = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel(stages=[*fitted.stages, decode])
 
@@ -192,7 +208,8 @@ def predict(model: PipelineModel, df: DataFrame, features: list[str]) -> DataFra
         "predicted_class": F.when(F.col("__complete"), F.col("predicted_class")),
         "confidence": F.when(F.col("__complete"), F.array_max(vector_to_array(F.col("probability")))),
     })
-    out = out.drop(*features).withColumnsRenamed({o: c for c, o in original.items()})
+    out = out.drop(*features, *[f"__clamped_{c}" for c in features])
+    out = out.withColumnsRenamed({o: c for c, o in original.items()})
     return out.drop("__complete", "features", "rawPrediction", "probability", "prediction")
 
 
