@@ -183,10 +183,17 @@ ALERT_COLORS = {"started": "0078d4", "success": "36c5f0", "failed": "e74c3c", "q
                 "model": "0078d4"}
 
 
+ALERT_INPUT = ["event_id", "ts", "message", "pipeline_name", "pipeline_status"]
+
+
 def alert_feed(events: DataFrame) -> DataFrame:
     """One alert per start, success, failure, failed quality check and model-metrics event."""
     mon = events.filter(F.col("logger") == MONITORING)
-    mon = distinct_events(mon, ["event_id", "ts", "message", "pipeline_name", "pipeline_status"])
+    return alert_rows(distinct_events(mon, ALERT_INPUT))
+
+
+def alert_rows(mon: DataFrame) -> DataFrame:
+    """Alerts of monitoring events that are already one row per event_id (batch or stream)."""
     msg, status, p = F.col("message"), F.col("pipeline_status"), F.col("pipeline_name")
     quality_failed = msg.rlike(QUALITY_RE) & (F.regexp_extract(msg, QUALITY_RE, 2) == "FAILED")
     kind = (F.when(status == "Started", F.lit("started"))

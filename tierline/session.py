@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -92,7 +93,9 @@ class Lakehouse:
         return f"{self.root}/streams/{name}"
 
     def stream_checkpoint(self, spark: SparkSession, name: str) -> str:
-        return f"{checkpoint_root(spark)}/tierline-streams/{name}"
+        """Progress of a streaming job, kept in the shared checkpoint folder."""
+        digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        return f"{checkpoint_root(spark)}/tierline-streams/{digest}/{name}"
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
