@@ -152,8 +152,13 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     return classes.unionByName(summary.select(F.inline(rows)))
 
 
+# The forest of the original training job: 100 trees, depth 10, leaves of at least one row,
+# Gini impurity, bootstrap rows, square root of the feature count per split, seed 42.
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 1, "impurity": "gini",
                  "featureSubsetStrategy": "sqrt", "bootstrap": True, "subsamplingRate": 1.0, "seed": 42}
+# Execution settings only (no effect on the trees): node ids are cached between levels and
+# more nodes are split per pass over the data, so deep trees need fewer passes.
+FOREST_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 
 
 def complete_features(features: list[str]) -> Column:
@@ -186,7 +191,7 @@ def train_forest(train: DataFrame, features: list[str], label: str, classes: lis
     assembler = VectorAssembler(inputCols=[f"__clamped_{c}" for c in features], outputCol="features",
                                 handleInvalid="keep")
     forest = RandomForestClassifier(featuresCol="features", labelCol="__label_index",
-                                    **{**FOREST_PARAMS, **(params or {})})
+                                    **{**FOREST_PARAMS, **FOREST_EXECUTION, **(params or {})})
     fitted = Pipeline(stages=[clamp, assembler, forest]).fit(indexer.transform(train))
     decode = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
     return PipelineModel(stages=[*fitted.stages, decode])

@@ -27,10 +27,15 @@ def filter_positive(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def silver_condition(measurements: list[str] = MEASUREMENTS, columns: list[str] | None = None) -> Column:
-    """The silver rule as one predicate: no NULL anywhere, no NaN, every measurement > 0."""
+    """The silver rule as one filter predicate: no NULL anywhere, no NaN, every measurement > 0.
+
+    Written without ``coalesce`` (a NULL comparison already drops the row in a
+    filter) so that ``IS NOT NULL`` and ``> 0`` are pushed down to the Parquet scan.
+    """
     cols = columns or []
     complete = [F.col(c).isNotNull() for c in cols if c not in measurements]
-    return all_of(complete + [is_positive(m) for m in measurements])
+    positive = [(F.col(m) > 0) & ~F.isnan(m) for m in measurements]
+    return all_of(complete + positive)
 
 
 def clean_measurements(df: DataFrame, measurements: list[str] = MEASUREMENTS) -> DataFrame:
