@@ -17,6 +17,7 @@ PAIRS = [
     (runlog, "search_logs"), (runlog, "recent_logs"), (runlog, "daily_run_summary"), (runlog, "status_overview"),
     (runlog, "quality_timeline"), (runlog, "execution_timeline"), (runlog, "metric_trend"),
     (runlog, "error_breakdown"), (runlog, "run_duration_stats"), (runlog, "quality_failure_counts"),
+    (runlog, "pipeline_reliability"),
     (classify, "resolve_model"), (classify, "current_model_stages"), (classify, "latest_training_metrics"),
     (classify, "model_metric_trend"),
     (scoring, "prediction_class_shares"), (scoring, "describe_features"), (scoring, "box_stats_by_class"),

@@ -5,13 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.operators import quality
-from tierline.operators.profile import distinct_values, rank_counts, value_counts
+from tierline.operators.profile import distinct_values, group_summary, rank_counts, value_counts
 from tierline.operators.refine import clean_measurements, row_quality_score
 from tierline.plans import layers
-from tierline.sources.schemas import LABEL
+from tierline.sources.schemas import LABEL, MEASUREMENTS
 from tierline.sources.tables import read_input
 
 
@@ -132,9 +131,6 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gold check on the per-species summary of the cleaned rows."""
-    from tierline.operators.profile import group_summary
-    from tierline.sources.schemas import MEASUREMENTS
-
     silver = clean_measurements(read_input(spark, data_dir, "specimens"))
     return quality.gold_quality_report(group_summary(silver, LABEL, MEASUREMENTS))
 

@@ -365,3 +365,29 @@ SELECT table_name, count(*) AS checks, count(*) FILTER (WHERE failed) AS failed,
   max(CASE WHEN failed THEN ts END) AS last_failed_at
 FROM e GROUP BY table_name
 """
+
+
+def pipeline_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline: runs started, succeeded, failed and unfinished, the failure rate over
+    finished runs, mean and longest duration, and when it last failed."""
+    runs = runlog.run_durations(_events(spark, data_dir))
+    status = F.col("end_status")
+    finished = F.count("duration_seconds")
+    return runs.groupBy("pipeline_name").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(status == "Success").alias("succeeded"),
+        F.count_if(status == "Failed").alias("failed"), F.count_if(status.isNull()).alias("unfinished"),
+        F.when(finished > 0, F.count_if(status == "Failed") / finished).alias("failure_rate"),
+        F.avg("duration_seconds").alias("mean_seconds"), F.max("duration_seconds").alias("max_seconds"),
+        F.max(F.when(status == "Failed", F.col("ended_at"))).alias("last_failed_at"))
+
+
+PIPELINE_RELIABILITY_SQL = f"""
+WITH r AS ({RUN_DURATIONS_SQL})
+SELECT pipeline_name, count(*) AS runs, count(*) FILTER (WHERE end_status = 'Success') AS succeeded,
+  count(*) FILTER (WHERE end_status = 'Failed') AS failed, count(*) FILTER (WHERE end_status IS NULL) AS unfinished,
+  CASE WHEN count(duration_seconds) > 0
+       THEN count(*) FILTER (WHERE end_status = 'Failed') / count(duration_seconds) END AS failure_rate,
+  avg(duration_seconds) AS mean_seconds, max(duration_seconds) AS max_seconds,
+  max(CASE WHEN end_status = 'Failed' THEN ended_at END) AS last_failed_at
+FROM r GROUP BY pipeline_name
+"""
