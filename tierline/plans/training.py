@@ -57,7 +57,8 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
         forest_params = {**classify.FOREST_PARAMS, **(params or {})}
         model = classify.train_forest(split.filter(F.col("split") == "train"), MEASUREMENTS, LABEL, classes,
                                       forest_params)
-        scored = model.transform(split).select(LABEL, "split", "predicted_class")
+        # One prediction pass, shared by both evaluations.
+        scored = materialize(model.transform(split).select(LABEL, "split", "predicted_class"), "scored")
         acc = {r["split"]: r["accuracy"] for r in
                classify.split_accuracy(scored, LABEL, "predicted_class").collect()}
         weighted = classify.weighted_metrics(scored.filter(F.col("split") == "test"), LABEL,
