@@ -1,7 +1,7 @@
 """Column-level helpers.
 
 They stay inside Catalyst (no Python UDFs), so whole-stage codegen covers them and
-they are independent of the session time zone where the contracts ask for UTC.
+they are independent of the session time zone wherever a result is defined in UTC.
 """
 
 from __future__ import annotations

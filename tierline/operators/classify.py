@@ -152,7 +152,7 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     return classes.unionByName(summary.select(F.inline(rows)))
 
 
-# The forest of the original training job: 100 trees, depth 10, leaves of at least one row,
+# The classifier: 100 trees, depth 10, leaves of at least one row,
 # Gini impurity, bootstrap rows, square root of the feature count per split, seed 42.
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 10, "minInstancesPerNode": 1, "impurity": "gini",
                  "featureSubsetStrategy": "sqrt", "bootstrap": True, "subsamplingRate": 1.0, "seed": 42}

@@ -22,7 +22,7 @@ from tierline.sources.schemas import LABEL, MEASUREMENTS, QUALITY_REPORT, SPECIM
 ERROR = "error"
 WARN = "warn"
 
-# Bounds the original layer jobs enforce on their 150-row sample; callers pass their own.
+# Default bounds, sized for a clean 150-row sample of three classes; callers pass their own.
 BRONZE_ROW_BOUNDS = (100, 200)
 SILVER_MIN_ROWS = 100
 GOLD_ROWS = 3

@@ -49,8 +49,8 @@ class GatePolicy:
     declared columns (label variants and non-positive values are expected in raw
     data and are reported as warnings, since silver removes them); silver must hold
     ``silver_min_rows`` clean rows; gold must contain every expected class with
-    positive means. Pass the 150-row sample bounds of the original jobs
-    (``GatePolicy.sample()``) to gate exactly as they did.
+    positive means. ``GatePolicy.sample()`` gives the tight bounds meant for a clean
+    150-row sample (100..200 rows, 3 labels, groups of 40..60).
     """
 
     bronze_rows: tuple[int | None, int | None] = (1, None)

@@ -120,7 +120,7 @@ FROM specimens
 
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze check on the raw deliveries, with the original sample bounds."""
+    """Every bronze check on the raw deliveries, with the default 150-row sample bounds."""
     return quality.bronze_quality_report(read_input(spark, data_dir, "specimens"))
 
 
