@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import all_of, is_present
+from tierline.session import materialize
 
 MAX_CLASSES = 100_000
 ROWS_PER_BUCKET = 50_000
@@ -58,6 +59,9 @@ def stratified_split(df: DataFrame, label: str, keys: list[str], test_share: flo
     after checking it has at most ``MAX_CLASSES`` rows.
     """
     spark = df.sparkSession
+    # The input is read three times (class counts, bucket counts, assignment); it is
+    # written once to the checkpoint folder so upstream work such as deduplication runs once.
+    df = materialize(df, "split-input")
     class_rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
     if len(class_rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes; a stratified split is not meaningful")
