@@ -256,7 +256,14 @@ def spliced(body: str, replacements: dict[str, str]) -> tuple[str, int]:
     return "".join([*parts, body[at:]]), count
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The secret of ``spark.tierline.surrogate.key``; whoever knows it can undo the replacements.
+
+    Without that setting the id of the session is used, which is no secret but differs between runs.
+    """
+    return spark.conf.get("spark.tierline.surrogate.key", spark.sparkContext.applicationId).encode()
+
+
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents with personal data and credentials replaced, keyed by ``spark.tierline.surrogate.key``."""
-    key = spark.conf.get("spark.tierline.surrogate.key", "tierline").encode()
-    return replace_entities(spark.read.parquet(f"{sf_dir}/documents.parquet"), key)
+    """All documents with personal data and credentials replaced."""
+    return replace_entities(spark.read.parquet(f"{sf_dir}/documents.parquet"), surrogate_key(spark))
