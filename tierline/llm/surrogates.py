@@ -14,6 +14,7 @@ import hashlib
 import json
 import math
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from tierline.llm.frames import explode_texts
 from tierline.session import materialize
 
+KEY_CONF = "spark.tierline.surrogate.key"
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
 HEX = "0123456789abcdef"
 
@@ -257,11 +259,15 @@ def spliced(body: str, replacements: dict[str, str]) -> tuple[str, int]:
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The secret of ``spark.tierline.surrogate.key``; whoever knows it can undo the replacements.
+    """The secret in ``spark.tierline.surrogate.key``, or one drawn for this session where it is unset.
 
-    Without that setting the id of the session is used, which is no secret but differs between runs.
+    Set it to get the same replacements in every run; whoever knows it can undo them.
     """
-    return spark.conf.get("spark.tierline.surrogate.key", spark.sparkContext.applicationId).encode()
+    key = spark.conf.get(KEY_CONF, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_CONF, key)
+    return key.encode()
 
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
