@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 TEXT = "__text"
 
 

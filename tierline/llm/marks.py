@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierline.llm.frames import TEXT, slices_by_bytes
 
 MARK_BITS = 27
-FLUSH = 4_000_000
+FLUSH = 2_000_000
 
 
 class Marks:
