@@ -74,8 +74,6 @@ def test_exact_and_required_columns(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, "x", 7)],
                                "petal_width double, sepal_length double, sepal_width double, petal_length double, "
                                "species string, extra int")
-    assert not quality.exact_columns_passed(df, ["sepal_length", "sepal_width", "petal_length", "petal_width",
-                                                 "species"])
     checks = {(r["check_name"], r["subject"]): r["passed"] for r in quality.training_input_checks(df).collect()}
     assert all(v for (name, _), v in checks.items() if name == "required_column")
     types = {r["column_name"]: r["passed"] for r in quality.column_type_check(df.drop("species")).collect()}
@@ -109,10 +107,14 @@ def test_correlation_constant_column_is_null(spark):
     assert corr[("a", "c")]["correlation"] == corr[("c", "a")]["correlation"]
 
 
-def test_class_quotas_follow_largest_remainder():
-    assert classify.class_quotas({"a": 50, "b": 50, "c": 50}, 0.2) == {"a": 10, "b": 10, "c": 10}
-    assert classify.class_quotas({"a": 7, "b": 7, "c": 1}, 0.2) == {"a": 2, "b": 1, "c": 0}
-    assert sum(classify.class_quotas({"a": 3, "b": 4, "c": 8}, 0.2).values()) == 3
+def test_class_quotas_follow_largest_remainder(spark):
+    def quotas(counts):
+        rows = spark.createDataFrame(list(counts.items()), "species string, count long")
+        return {r["species"]: r["__q"] for r in classify.class_quotas(rows, "species", 0.2).collect()}
+
+    assert quotas({"a": 50, "b": 50, "c": 50}) == {"a": 10, "b": 10, "c": 10}
+    assert quotas({"a": 7, "b": 7, "c": 1}) == {"a": 2, "b": 1, "c": 0}
+    assert sum(quotas({"a": 3, "b": 4, "c": 8}).values()) == 3
 
 
 def test_stratified_split_is_exact_and_partition_independent(spark):

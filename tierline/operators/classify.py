@@ -22,28 +22,25 @@ from pyspark.sql import functions as F
 from tierline.functions import all_of, is_present
 from tierline.session import materialize
 
-MAX_CLASSES = 100_000
 ROWS_PER_BUCKET = 50_000
 
 
-def class_quotas(counts: dict[str, int], test_share: float) -> dict[str, int]:
-    """Test rows per class: floor(T * n_c / n), the rest one each to the largest remainders.
+def class_quotas(counts: DataFrame, label: str, test_share: float) -> DataFrame:
+    """``__q`` test rows per class: floor(T * n_c / n), the rest one each to the largest remainders.
 
-    T = ceil(test_share * n), computed with exact fractions; ties go to the class
-    that sorts first.
+    counts: ``label`` and ``count``, one row per class. T = ceil(test_share * n) in exact
+    arithmetic; ties go to the class that sorts first, NULL last.
     """
-    n = sum(counts.values())
-    if n == 0:
-        return {c: 0 for c in counts}
     share = Fraction(str(test_share))
-    total = math.ceil(share * n)
-    exact = {c: Fraction(total * k, n) for c, k in counts.items()}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
-    left = total - sum(quotas.values())
-    order = sorted(counts, key=lambda c: (-(exact[c] - quotas[c]), c is None, c or ""))
-    for c in order[:left]:
-        quotas[c] += 1
-    return quotas
+    whole = "decimal(38,0)"
+    n = F.sum("count").over(Window.partitionBy()).cast(whole)
+    sized = counts.withColumn("__n", n)
+    total = F.expr(f"(__n * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    sized = sized.withColumn("__t", total.cast("decimal(18,0)") * F.col("count").cast("decimal(18,0)"))
+    sized = sized.withColumns({"__floor": F.expr("__t div __n"), "__rest": F.expr("__t % __n"), "__total": total})
+    left = F.col("__total") - F.sum("__floor").over(Window.partitionBy())
+    rank = F.row_number().over(Window.partitionBy().orderBy(F.desc("__rest"), F.col(label).asc_nulls_last()))
+    return sized.select(label, (F.col("__floor") + (rank <= left).cast("long")).cast("long").alias("__q"))
 
 
 def seeded_hash(seed: int, keys: list[str]) -> Column:
@@ -55,33 +52,26 @@ def stratified_split(df: DataFrame, label: str, keys: list[str], test_share: flo
                      split_col: str = "split") -> DataFrame:
     """Add ``split`` ('train' or 'test') so that each class gets its quota of test rows.
 
-    ``keys`` must identify a row. The class table is read back to the driver only
-    after checking it has at most ``MAX_CLASSES`` rows.
+    ``keys`` must identify a row. Rows without a label are training rows.
     """
-    spark = df.sparkSession
     # The input is read three times (class counts, bucket counts, assignment); it is
     # written once to the checkpoint folder so upstream work such as deduplication runs once.
     df = materialize(df, "split-input")
-    class_rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(class_rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes; a stratified split is not meaningful")
-    counts = {r[label]: r["count"] for r in class_rows}
-    quotas = class_quotas(counts, test_share)
-    largest = max(counts.values(), default=1)
-    bits = min(20, max(1, math.ceil(math.log2(max(2, largest / ROWS_PER_BUCKET)))))
+    counts = materialize(df.groupBy(label).count(), "class-counts")
+    largest = counts.agg(F.max("count")).first()[0] or 1
+    bits = max(1, math.ceil(math.log2(max(2, largest / ROWS_PER_BUCKET))))
     h = seeded_hash(seed, keys)
     tagged = df.withColumns({"__h": h, "__b": F.shiftright(h, 64 - bits)})
-    quota_df = spark.createDataFrame([(c, q) for c, q in quotas.items()], f"{label} string, __q long")
+    quotas = class_quotas(counts, label, test_share)
     hist = tagged.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
     hist = hist.withColumn("__cum", F.sum("__cnt").over(Window.partitionBy(label).orderBy("__b")))
-    # At most MAX_CLASSES rows (checked above), so both small tables are broadcast.
-    cut = (hist.join(F.broadcast(quota_df), label)
+    cut = (hist.join(quotas, label)
            .filter((F.col("__q") > 0) & (F.col("__cum") >= F.col("__q")))
            .groupBy(label).agg(F.min(F.struct("__b", (F.col("__cum") - F.col("__cnt")).alias("before"),
                                               "__q")).alias("__cut"))
            .select(label, F.col("__cut.__b").alias("__cut_b"),
                    (F.col("__cut.__q") - F.col("__cut.before")).alias("__need")))
-    joined = tagged.join(F.broadcast(cut), label, "left")
+    joined = tagged.join(cut, label, "left")
     at_cut = F.col("__b") == F.col("__cut_b")
     edge = joined.filter(at_cut)
     rank = F.row_number().over(Window.partitionBy(label).orderBy("__h", *keys))

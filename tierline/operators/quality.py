@@ -111,19 +111,21 @@ def bronze_quality_report(df: DataFrame, table_name: str = "bronze", label: str
                           measurements: list[str] = MEASUREMENTS,
                           expected_columns: list[str] = SPECIMEN_COLUMNS,
                           row_bounds: tuple[int | None, int | None] = BRONZE_ROW_BOUNDS,
-                          n_classes: int | None = 3, content_severity: str = ERROR) -> DataFrame:
+                          n_classes: int | None = 3, content_severity: str = ERROR,
+                          stored_columns: list[str] | None = None) -> DataFrame:
     """Bronze checks: row count within bounds, exact columns, NULL counts (warn only),
     number of distinct stored labels (NULL counts as one value) and positive minima.
 
     ``content_severity`` sets the severity of the label-count and minimum checks;
     raw deliveries that are cleaned downstream may report them as warnings.
     ``n_classes=None`` reports the label count without a target (it then always passes).
+    ``stored_columns`` are the columns of the file itself, where ``df`` was read with a declared schema.
     """
     columns = list(df.columns)
     agg = fold_partials(label_partials(df, label, columns, measurements), label, columns, measurements)
     checks = CheckSet(table_name)
     checks.add("row_count", None, F.col("rows"), ERROR, within(F.col("rows"), row_bounds))
-    checks.add("exact_columns", None, None, ERROR, exact_columns_passed(df, expected_columns))
+    checks.add("exact_columns", None, None, ERROR, (stored_columns or columns) == list(expected_columns))
     for c in columns:
         checks.add("null_count", c, F.col(f"null__{c}"), WARN, F.col(f"null__{c}") == 0)
     classes_ok = F.col("classes_with_null") == n_classes if n_classes is not None else F.lit(True)
@@ -136,13 +138,13 @@ def bronze_quality_report(df: DataFrame, table_name: str = "bronze", label: str
 def silver_quality_report(df: DataFrame, table_name: str = "silver", label: str = LABEL,
                           measurements: list[str] = MEASUREMENTS,
                           expected_columns: list[str] = SPECIMEN_COLUMNS,
-                          min_rows: int = SILVER_MIN_ROWS) -> DataFrame:
-    """Silver checks: enough rows, exact columns, no NULL anywhere (error), positive minima."""
+                          min_rows: int = SILVER_MIN_ROWS, stored_columns: list[str] | None = None) -> DataFrame:
+    """Silver checks: enough rows, exact columns (of the file, where given), no NULL anywhere (error), positive minima."""
     columns = list(df.columns)
     agg = fold_partials(label_partials(df, label, columns, measurements), label, columns, measurements)
     checks = CheckSet(table_name)
     checks.add("row_count", None, F.col("rows"), ERROR, F.col("rows") >= min_rows)
-    checks.add("exact_columns", None, None, ERROR, exact_columns_passed(df, expected_columns))
+    checks.add("exact_columns", None, None, ERROR, (stored_columns or columns) == list(expected_columns))
     for c in columns:
         checks.add("null_count", c, F.col(f"null__{c}"), ERROR, F.col(f"null__{c}") == 0)
     for m in measurements:
@@ -151,9 +153,11 @@ def silver_quality_report(df: DataFrame, table_name: str = "silver", label: str
 
 
 def training_input_checks(df: DataFrame, table_name: str = "training", label: str = LABEL,
-                          features: list[str] = MEASUREMENTS, min_classes: int = 2) -> DataFrame:
+                          features: list[str] = MEASUREMENTS, min_classes: int = 2,
+                          stored_columns: list[str] | None = None) -> DataFrame:
     """Training checks: not empty, required columns present, no NULL or NaN, at least two classes."""
     required = [*features, label]
+    df = df.select(*[c for c in df.columns if c in (stored_columns or df.columns)])
     present = [c for c in required if c in df.columns]
     if label in df.columns:
         agg = fold_partials(label_partials(df, label, present, [], nan_in_nulls=True), label, present, [])

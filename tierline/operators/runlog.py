@@ -8,7 +8,7 @@ the filter drops never reach the shuffle.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -230,7 +230,8 @@ def retain_logs(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, warm: str =
     age = F.lit(int(as_of.timestamp() * 1_000_000)) - F.unix_micros(F.col("ts"))
     tier = (F.when(age < interval_micros(warm), F.lit("hot"))
             .when(age < interval_micros(expire), F.lit("warm")))
-    return events.withColumn("tier", tier).filter(F.col("tier").isNotNull())
+    oldest = F.lit(as_of - timedelta(microseconds=interval_micros(expire)))  # a plain comparison, so that the scan can skip files
+    return events.filter(F.col("ts") > oldest).withColumn("tier", tier)
 
 
 KEYWORD_FIELDS = ["level", "logger", "pipeline_name", "pipeline_status", "table_name", "metric_name",

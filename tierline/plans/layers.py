@@ -20,17 +20,16 @@ from tierline.operators.quality import (
     ERROR,
     EXPECTED_CLASSES,
     bronze_quality_report,
-    exact_columns_passed,
     gold_quality_report,
     silver_quality_report,
     verdict_of,
 )
 from tierline.operators.refine import clean_measurements, stamp_lineage
 from tierline.plans.monitor import RunMonitor, tracked
-from tierline.session import Lakehouse, materialize, new_run_id, path_exists
+from tierline.session import Lakehouse, materialize, new_run_id
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SPECIMEN_COLUMNS, SPECIMENS
-from tierline.sources.sinks import write_overwrite, write_partitions, write_snapshot
-from tierline.sources.tables import ingest
+from tierline.sources.sinks import append_rows, read_appended, read_current, table_exists, write_overwrite, write_snapshot
+from tierline.sources.tables import ingest, stored_columns
 
 BRONZE_TABLE = "main.bronze.specimens"
 SILVER_TABLE = "main.silver.specimens"
@@ -94,10 +93,7 @@ def lakehouse_for_input(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 def write_report(report: DataFrame, lakehouse: Lakehouse, layer: str, run_id: str) -> DataFrame:
     """Persist a quality report as the run's own partition and return it read back."""
-    path = lakehouse.report(layer)
-    write_snapshot(report, path, run_id)
-    spark = report.sparkSession
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
+    return write_snapshot(report, lakehouse.report(layer), run_id).drop("run_id")
 
 
 def gate(report: DataFrame, lakehouse: Lakehouse, layer: str, table: str, monitor: RunMonitor,
@@ -107,10 +103,10 @@ def gate(report: DataFrame, lakehouse: Lakehouse, layer: str, table: str, monito
     passed = verdict_of(written)
     monitor.quality(table, passed, pipeline)
     if not passed:
-        failed = [f"{r['check_name']}({r['subject']})" for r in
-                  written.filter((F.col("severity") == ERROR) & ~F.col("passed")
-                                 & (F.col("check_name") != "verdict")).limit(20).collect()]
-        raise QualityGateError(f"{table} failed its quality gate: {', '.join(failed)}")
+        failed = written.filter((F.col("severity") == ERROR) & ~F.col("passed") & (F.col("check_name") != "verdict"))
+        first = failed.first()
+        raise QualityGateError(f"{table} failed {failed.count()} checks of its quality gate, such as {first['check_name']}"
+                               f"({first['subject']}); the report of run {run_id} in {lakehouse.report(layer)} lists them all")
     return written
 
 
@@ -128,30 +124,34 @@ def bronze_ingest(spark: SparkSession, raw_path: str, lakehouse: Lakehouse, fmt:
     with tracked(monitor, "bronze_ingest") as run:
         raw = ingest(spark, raw_path, fmt, SPECIMENS, **read_options)
         report = bronze_quality_report(raw, row_bounds=policy.bronze_rows, n_classes=policy.bronze_classes,
-                                       content_severity=policy.bronze_content_severity)
+                                       content_severity=policy.bronze_content_severity,
+                                       stored_columns=stored_columns(spark, raw_path, fmt, **read_options))
         written = gate(report, lakehouse, "bronze", BRONZE_TABLE, monitor, run_id, "bronze_ingest")
-        write_overwrite(raw, paths.bronze)
+        bronze = write_overwrite(raw, paths.bronze)
         run.record_count = int(written.filter(F.col("check_name") == "row_count").first()["observed"])
-    return spark.read.schema(SPECIMENS).parquet(paths.bronze)
+    return bronze
 
 
 def silver_transform(spark: SparkSession, lakehouse: Lakehouse, policy: GatePolicy = GatePolicy(),
-                     monitor: RunMonitor | None = None, run_id: str | None = None) -> DataFrame:
-    """Clean bronze into silver: drop incomplete rows and rows with non-positive measurements."""
+                     monitor: RunMonitor | None = None, run_id: str | None = None,
+                     bronze: DataFrame | None = None) -> DataFrame:
+    """Clean bronze into silver: drop incomplete rows and rows with non-positive measurements.
+
+    ``bronze`` is what this run has published itself; otherwise the current table is read.
+    """
     monitor = _monitor(spark, lakehouse, monitor)
     run_id = run_id or new_run_id()
     paths = LayerPaths(lakehouse)
     with tracked(monitor, "silver_transform") as run:
-        bronze = spark.read.schema(SPECIMENS).parquet(paths.bronze)
-        actual = spark.read.parquet(paths.bronze)
-        if not exact_columns_passed(actual, SPECIMEN_COLUMNS):
-            raise QualityGateError(f"bronze columns {actual.columns} differ from {SPECIMEN_COLUMNS}")
+        bronze = bronze if bronze is not None else read_current(spark, paths.bronze)
+        if bronze.columns != SPECIMEN_COLUMNS:
+            raise QualityGateError(f"bronze columns {bronze.columns} differ from {SPECIMEN_COLUMNS}")
         silver = clean_measurements(bronze)
         report = silver_quality_report(silver, min_rows=policy.silver_min_rows)
         written = gate(report, lakehouse, "silver", SILVER_TABLE, monitor, run_id, "silver_transform")
-        write_overwrite(silver, paths.silver)
+        published = write_overwrite(silver, paths.silver)
         run.record_count = int(written.filter(F.col("check_name") == "row_count").first()["observed"])
-    return spark.read.schema(SPECIMENS).parquet(paths.silver)
+    return published
 
 
 GOLD_COLUMNS = ["species"] + [f"avg_{m}" for m in MEASUREMENTS] + ["count_records"]
@@ -159,27 +159,25 @@ GOLD_COLUMNS = ["species"] + [f"avg_{m}" for m in MEASUREMENTS] + ["count_record
 
 def gold_aggregate(spark: SparkSession, lakehouse: Lakehouse, policy: GatePolicy = GatePolicy(),
                    monitor: RunMonitor | None = None, run_id: str | None = None,
-                   lineage_at: datetime | None = None, source_table: str = SILVER_TABLE) -> DataFrame:
+                   lineage_at: datetime | None = None, source_table: str = SILVER_TABLE,
+                   silver: DataFrame | None = None) -> DataFrame:
     """Mean of each measurement and the record count per species, published as gold.
 
-    With ``lineage_at`` the documented lineage columns are added (sample_count,
-    aggregation_timestamp, source_table).
+    With ``lineage_at`` the returned rows also have the lineage columns (sample_count,
+    aggregation_timestamp, source_table); the table keeps its own columns.
     """
     monitor = _monitor(spark, lakehouse, monitor)
     run_id = run_id or new_run_id()
     paths = LayerPaths(lakehouse)
-    with tracked(monitor, "gold_aggregate") as run:
-        silver = spark.read.schema(SPECIMENS).parquet(paths.silver)
+    with tracked(monitor, "gold_aggregate"):
+        silver = silver if silver is not None else read_current(spark, paths.silver)
         # One row per label, materialised so the report and the publish do not re-aggregate silver.
         gold = materialize(group_summary(silver, LABEL, MEASUREMENTS).select(*GOLD_COLUMNS), "gold")
         report = gold_quality_report(gold, expected_rows=policy.gold_rows, required=policy.gold_classes,
                                      group_bounds=policy.gold_group_bounds)
         gate(report, lakehouse, "gold", GOLD_TABLE, monitor, run_id, "gold_aggregate")
-        if lineage_at is not None:
-            gold = with_lineage(gold, lineage_at, source_table)
-        write_overwrite(gold, paths.gold)
-        run.record_count = None
-    return spark.read.parquet(paths.gold)
+        published = write_overwrite(gold, paths.gold)
+    return published if lineage_at is None else with_lineage(published, lineage_at, source_table)
 
 
 def with_lineage(gold: DataFrame, at: datetime, source_table: str = SILVER_TABLE) -> DataFrame:
@@ -194,60 +192,40 @@ def layered_refresh(spark: SparkSession, raw_path: str, lakehouse: Lakehouse, po
     """Refresh bronze, silver and gold in order; a failed gate stops the later layers."""
     monitor = _monitor(spark, lakehouse, monitor)
     run_id = new_run_id()
-    bronze_ingest(spark, raw_path, lakehouse, policy=policy, monitor=monitor, run_id=run_id)
-    silver_transform(spark, lakehouse, policy=policy, monitor=monitor, run_id=run_id)
-    return gold_aggregate(spark, lakehouse, policy=policy, monitor=monitor, run_id=run_id, lineage_at=lineage_at)
+    bronze = bronze_ingest(spark, raw_path, lakehouse, policy=policy, monitor=monitor, run_id=run_id)
+    silver = silver_transform(spark, lakehouse, policy=policy, monitor=monitor, run_id=run_id, bronze=bronze)
+    return gold_aggregate(spark, lakehouse, policy=policy, monitor=monitor, run_id=run_id, lineage_at=lineage_at,
+                          silver=silver)
 
 
 def incremental_bronze_append(spark: SparkSession, raw: DataFrame, lakehouse: Lakehouse,
                               table: str = "bronze_incremental") -> DataFrame:
     """Append only delivery batches not loaded before; each batch whole or not at all.
 
-    The table is partitioned by batch_id and written with dynamic partition
-    overwrite, so a batch lands as one partition: a run stopped after writing data
-    but before recording it rewrites the same partition instead of duplicating it.
-    The ledger of loaded batches is written after the data.
+    All batches of a call land in one write, which counts once it is complete, so a run that
+    stops half-way has loaded nothing. The batches already loaded are the table's partitions.
     """
     path = lakehouse.table(table)
-    ledger_path = lakehouse.table(f"{table}__ledger")
-    batches = raw.select("batch_id").distinct()
-    if path_exists(spark, ledger_path):
-        loaded = spark.read.parquet(ledger_path)
-        batches = batches.join(loaded, "batch_id", "left_anti")
-    batches = materialize(batches, "batches")
-    if batches.limit(1).count():
-        new_rows = raw.join(batches, "batch_id", "left_semi")
-        write_partitions(new_rows.select(*SPECIMEN_COLUMNS), path, ["batch_id"])
-        batches.write.mode("append").parquet(ledger_path)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SPECIMENS)
-    return spark.read.schema(SPECIMENS).parquet(path).select(*SPECIMEN_COLUMNS)
-
-
-UPSERT_BUCKETS = 64
+    if table_exists(spark, path):
+        raw = raw.join(read_appended(spark, path).select("batch_id").distinct(), "batch_id", "left_anti")
+    append_rows(raw.select(*SPECIMEN_COLUMNS).repartition("batch_id", F.pmod(F.xxhash64("sample_id"), F.lit(4))), path, ["batch_id"])
+    return read_appended(spark, path, SPECIMENS).select(*SPECIMEN_COLUMNS)
 
 
 def specimen_upsert(spark: SparkSession, deliveries: DataFrame, lakehouse: Lakehouse,
-                    table: str = "specimens_current", buckets: int = UPSERT_BUCKETS) -> DataFrame:
+                    table: str = "specimens_current") -> DataFrame:
     """Merge deliveries into a current table with one row per sample.
 
     The latest delivery wins: greatest ingested_at, then greatest batch_id. The
     choice is a max over a struct, so it is commutative and idempotent (merge
     order and repeated batches do not matter) and it aggregates map-side, so a
-    sample delivered many times costs one partial row per task. The table is
-    hash-bucketed on sample_id and only the buckets a merge touches are rewritten.
+    sample delivered many times costs one partial row per task. Samples of a delivery
+    are spread over the whole table, so the table is written anew as a whole.
     """
     path = lakehouse.table(table)
-    bucket = F.pmod(F.xxhash64("sample_id"), F.lit(buckets)).cast("int")
-    incoming = deliveries.select(*SPECIMEN_COLUMNS).withColumn("bucket", bucket)
-    if path_exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        existing = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-        incoming = existing.select(*SPECIMEN_COLUMNS, "bucket").unionByName(incoming)
-    order = F.struct("ingested_at", "batch_id", *[c for c in SPECIMEN_COLUMNS if c not in
-                                                  ("sample_id", "ingested_at", "batch_id")])
-    latest = incoming.groupBy("sample_id", "bucket").agg(F.max(order).alias("__row"))
-    merged = latest.select("sample_id", "bucket", "__row.*").select(*SPECIMEN_COLUMNS, "bucket")
-    merged = materialize(merged, "upsert")
-    write_partitions(merged, path, ["bucket"])
-    return spark.read.parquet(path).select(*SPECIMEN_COLUMNS)
+    incoming = deliveries.select(*SPECIMEN_COLUMNS)
+    if table_exists(spark, path):
+        incoming = read_current(spark, path, SPECIMENS).unionByName(incoming)
+    rest = [c for c in SPECIMEN_COLUMNS if c not in ("sample_id", "ingested_at", "batch_id")]
+    latest = incoming.groupBy("sample_id").agg(F.max(F.struct("ingested_at", "batch_id", *rest)).alias("__row"))
+    return write_overwrite(latest.select("sample_id", "__row.*").select(*SPECIMEN_COLUMNS), path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tierline.functions import utc_date
 from tierline.session import Lakehouse
 from tierline.sources.schemas import LOG_EVENTS
+from tierline.sources.sinks import append_rows
 
 MONITORING_LOGGER = "app.monitoring"
 METRICS_LOGGER = "app.metrics"
@@ -59,8 +60,7 @@ class RunMonitor:
             return
         rows, self._pending = self._pending, []
         df = self.spark.createDataFrame(rows, LOG_EVENTS)
-        df.withColumn("event_date", utc_date(F.col("ts"))).write.mode("append").partitionBy(
-            "event_date").parquet(self.lakehouse.run_log)
+        append_rows(df.withColumn("event_date", utc_date(F.col("ts"))), self.lakehouse.run_log, ["event_date"])
 
     def started(self, pipeline: str) -> None:
         self._emit("INFO", MONITORING_LOGGER, f"Pipeline {pipeline} started",
@@ -92,6 +92,9 @@ class RunMonitor:
         for name, value in metrics.items():
             self.metric(f"model.{model}.{name}", value, pipeline=pipeline)
 
+    def promoted(self, model: str, version: int, stage: str) -> None:
+        self._emit("INFO", MONITORING_LOGGER, f"Model {model} version {version} moved to {stage}")
+
     def metric(self, key: str, value: float, pipeline: str | None = None, table: str | None = None) -> None:
         self._emit("INFO", METRICS_LOGGER, f"{key}={value}", pipeline_name=pipeline, table_name=table,
                    metric_name=key, metric_value=float(value))

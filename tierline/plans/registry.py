@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.session import Lakehouse, path_exists
+from tierline.session import Lakehouse, new_run_id
 from tierline.sources.schemas import MODEL_VERSIONS, TRACKING_RUNS
+from tierline.sources.sinks import append_rows, read_appended, read_current, table_exists, write_overwrite
 
 
 class ModelNotFoundError(LookupError):
@@ -24,14 +26,9 @@ class Registry:
         self.imported_versions = versions
 
     def _read(self, name: str, schema, imported: DataFrame | None) -> DataFrame:
-        path = self.lakehouse.registry(name)
-        frames = []
+        frames = [read_appended(self.spark, self.lakehouse.registry(name), schema)]
         if imported is not None:
             frames.append(imported.select(*schema.fieldNames()))
-        if path_exists(self.spark, path):
-            frames.append(self.spark.read.schema(schema).parquet(path))
-        if not frames:
-            return self.spark.createDataFrame([], schema)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -44,12 +41,10 @@ class Registry:
         return self._read("model_versions", MODEL_VERSIONS, self.imported_versions)
 
     def append_run(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, TRACKING_RUNS).write.mode("append").parquet(
-            self.lakehouse.registry("tracking_runs"))
+        append_rows(self.spark.createDataFrame(rows, TRACKING_RUNS), self.lakehouse.registry("tracking_runs"))
 
     def append_versions(self, df: DataFrame) -> None:
-        df.select(*MODEL_VERSIONS.fieldNames()).write.mode("append").parquet(
-            self.lakehouse.registry("model_versions"))
+        append_rows(df.select(*MODEL_VERSIONS.fieldNames()), self.lakehouse.registry("model_versions"))
 
     def next_version(self, model_name: str) -> int:
         row = self.versions().filter(F.col("model_name") == model_name).agg(F.max("version")).first()
@@ -64,6 +59,13 @@ class Registry:
             path = self.lakehouse.run_model(run_id)
         else:
             raise ModelNotFoundError(f"cannot locate model {model_uri}")
-        if not path_exists(self.spark, path):
+        if not table_exists(self.spark, f"{path}/saved"):
             raise ModelNotFoundError(f"artifact of {model_uri} is not available at {path}")
-        return path
+        return read_current(self.spark, f"{path}/saved").first()["path"]
+
+    def save_model(self, model: PipelineModel, run_id: str) -> None:
+        """Keep a run's model; it counts once it is saved as a whole, and the last one saved is used."""
+        root = self.lakehouse.run_model(run_id)
+        path = f"{root}/{new_run_id()}"
+        model.save(path)
+        write_overwrite(self.spark.createDataFrame([(path,)], "path string"), f"{root}/saved")

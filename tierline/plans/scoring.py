@@ -7,7 +7,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import classify
@@ -71,11 +71,14 @@ def score(model: PipelineModel, requests: DataFrame) -> DataFrame:
 def batch_inference(spark: SparkSession, requests: DataFrame, lakehouse: Lakehouse, registry: Registry,
                     model_name: str, stage: str = "Production", pinned_run_id: str | None = None,
                     monitor: RunMonitor | None = None, pipeline: str = "batch_inference",
-                    table: str = "predictions") -> DataFrame:
-    """Score every request and write the run as its own partition of the predictions table."""
+                    table: str = "predictions", resolved: tuple[Row, PipelineModel] | None = None) -> DataFrame:
+    """Score every request and write the run as its own partition of the predictions table.
+
+    ``resolved`` is the chosen model where the caller has resolved and loaded it already.
+    """
     monitor = monitor or RunMonitor(spark, lakehouse)
     with tracked(monitor, pipeline):
-        chosen, model = load_resolved(spark, registry, model_name, stage, pinned_run_id)
+        chosen, model = resolved or load_resolved(spark, registry, model_name, stage, pinned_run_id)
         at = datetime.now(timezone.utc)
         run_id = scoring_run_id(at)
         scored = score(model, requests).select(
@@ -84,6 +87,5 @@ def batch_inference(spark: SparkSession, requests: DataFrame, lakehouse: Lakehou
             F.lit(chosen["version"]).cast("int").alias("model_version"),
             F.lit(chosen["model_uri"]).alias("model_uri"),
             F.lit(at).cast("timestamp").alias("inference_timestamp"))
-        path = lakehouse.table(table)
-        write_snapshot(scored, path, run_id)
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).select(*PREDICTION_COLUMNS)
+        written = write_snapshot(scored, lakehouse.table(table), run_id)
+    return written.select(*PREDICTION_COLUMNS)

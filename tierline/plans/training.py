@@ -39,6 +39,15 @@ def split_input(silver: DataFrame, test_share: float = 0.2, seed: int = 42) -> D
     return classify.stratified_split(distinct, LABEL, KEYS, test_share, seed)
 
 
+def fit_forest(silver: DataFrame, test_share: float = 0.2, seed: int = 42,
+               params: dict | None = None) -> tuple[PipelineModel, DataFrame, list[str]]:
+    """The forest fitted on the training part, the split rows and the classes."""
+    split = materialize(split_input(silver.select(*KEYS, LABEL, *MEASUREMENTS), test_share, seed), "split")
+    classes = sorted(r[LABEL] for r in split.select(LABEL).distinct().collect())
+    model = classify.train_forest(split.filter(F.col("split") == "train"), MEASUREMENTS, LABEL, classes, params)
+    return model, split, classes
+
+
 def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehouse, registry: Registry,
                      model_name: str = MODEL_NAME, stage: str = "Production", input_table: str = SILVER_TABLE,
                      params: dict | None = None, monitor: RunMonitor | None = None,
@@ -51,12 +60,8 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
         report = write_report(quality.training_input_checks(silver), lakehouse, "training", run_id)
         if not quality.verdict_of(report):
             raise QualityGateError("training input checks failed")
-        split = materialize(split_input(silver, test_share, seed).select(*KEYS, LABEL, *MEASUREMENTS, "split"),
-                            "split")
-        classes = sorted(r[LABEL] for r in split.select(LABEL).distinct().collect())
         forest_params = {**classify.FOREST_PARAMS, **(params or {})}
-        model = classify.train_forest(split.filter(F.col("split") == "train"), MEASUREMENTS, LABEL, classes,
-                                      forest_params)
+        model, split, classes = fit_forest(silver, test_share, seed, forest_params)
         # One prediction pass, shared by both evaluations.
         scored = materialize(model.transform(split).select(LABEL, "split", "predicted_class"), "scored")
         acc = {r["split"]: r["accuracy"] for r in
@@ -71,7 +76,7 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
             "model_name string, training_date timestamp, accuracy double, precision double, recall double, "
             "f1_score double, input_table string, n_estimators int, max_depth int, train_accuracy double")
         write_append_evolving(history_row, lakehouse.table("train_metrics"))
-        model.write().overwrite().save(lakehouse.run_model(run_id))
+        registry.save_model(model, run_id)
         version = registry.next_version(model_name)
         uri = f"models:/{model_name}/{version}"
         registry.append_run([(run_id, f"tierline-{model_name}", model_name, started, datetime.now(timezone.utc),

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import classify, registry as reg
 from tierline.operators.refine import clean_measurements
 from tierline.plans import training
 from tierline.plans.layers import lakehouse_for_input
+from tierline.plans.monitor import RunMonitor
 from tierline.plans.registry import ModelNotFoundError, Registry
 from tierline.plans.scoring import batch_inference as run_batch_inference
-from tierline.plans.scoring import generate_scoring_samples, load_resolved
-from tierline.session import materialize, path_exists
+from tierline.plans.scoring import generate_scoring_samples
+from tierline.session import materialize
 from tierline.sources.schemas import LABEL, MEASUREMENTS
-from tierline.sources.sinks import read_merged, write_append_evolving, write_overwrite
+from tierline.sources.sinks import append_rows, read_appended, table_exists, write_append_evolving
 from tierline.sources.tables import read_input
 
 
@@ -52,33 +54,41 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(classify.feature_importance(model, MEASUREMENTS), "feature string, importance double")
 
 
-def _model_ready(spark: SparkSession, data_dir: str, model_name: str, stage: str) -> Registry:
-    """The registry for this input, training and registering a model first when none is loadable."""
+def _scoring_model(spark: SparkSession, data_dir: str, model_name: str, stage: str,
+                   pinned_run_id: str | None) -> tuple[Registry, tuple[Row, PipelineModel]]:
+    """The model that ``resolve_model`` chooses, loaded.
+
+    Models of imported runs are not part of the tables. A missing one is fitted on silver and
+    kept with its run; scoring adds no version and changes no stage.
+    """
     registry = _registry(spark, data_dir)
+    chosen = resolve_model(spark, data_dir, model_name, stage, pinned_run_id).first()
+    if chosen is None:
+        raise ModelNotFoundError(f"no model {model_name!r} in stage {stage!r} and no recent run with a model")
     try:
-        load_resolved(spark, registry, model_name, stage)
+        path = registry.artifact_path(chosen["model_uri"], chosen["run_id"])
     except ModelNotFoundError:
-        training.train_classifier(spark, _silver(spark, data_dir), lakehouse_for_input(spark, data_dir), registry,
-                                  model_name, stage)
-    return registry
+        model, _, _ = training.fit_forest(_silver(spark, data_dir))
+        registry.save_model(model, chosen["run_id"])
+        return registry, (chosen, model)
+    return registry, (chosen, PipelineModel.load(path))
 
 
 def batch_inference(spark: SparkSession, data_dir: str, model_name: str = training.MODEL_NAME,
-                    stage: str = "Production") -> DataFrame:
-    """Score every waiting request with the resolved model as a new prediction snapshot."""
-    registry = _model_ready(spark, data_dir, model_name, stage)
-    lake = lakehouse_for_input(spark, data_dir)
-    return run_batch_inference(spark, read_input(spark, data_dir, "score_requests"), lake, registry, model_name,
-                               stage)
+                    stage: str = "Production", pinned_run_id: str | None = None) -> DataFrame:
+    """Score every waiting request with the resolved or pinned model as a new prediction snapshot."""
+    registry, resolved = _scoring_model(spark, data_dir, model_name, stage, pinned_run_id)
+    return run_batch_inference(spark, read_input(spark, data_dir, "score_requests"), registry.lakehouse, registry,
+                               model_name, stage, resolved=resolved)
 
 
 def score_synthetic_samples(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 42,
                             model_name: str = training.MODEL_NAME, stage: str = "Production") -> DataFrame:
     """Score a freshly generated synthetic table and keep it as a snapshot."""
-    registry = _model_ready(spark, data_dir, model_name, stage)
-    lake = lakehouse_for_input(spark, data_dir)
-    return run_batch_inference(spark, generate_scoring_samples(spark, n, seed), lake, registry, model_name, stage,
-                               pipeline="synthetic_scoring", table="synthetic_predictions")
+    registry, resolved = _scoring_model(spark, data_dir, model_name, stage, None)
+    return run_batch_inference(spark, generate_scoring_samples(spark, n, seed), registry.lakehouse, registry,
+                               model_name, stage, pipeline="synthetic_scoring", table="synthetic_predictions",
+                               resolved=resolved)
 
 
 def resolve_model(spark: SparkSession, data_dir: str, model_name: str = training.MODEL_NAME,
@@ -108,14 +118,14 @@ SELECT model_name, version, run_id, model_uri, resolved_by FROM (
 def promote_latest_version(spark: SparkSession, data_dir: str, model_name: str = training.MODEL_NAME,
                            stage: str = "Production", at: datetime | None = None) -> DataFrame:
     """Stage change rows for the newest unstaged version, appended to the registry history."""
-    lake = lakehouse_for_input(spark, data_dir)
-    history_path = lake.registry("promotions")
-    versions = read_input(spark, data_dir, "model_versions")
-    if path_exists(spark, history_path):
-        versions = versions.unionByName(spark.read.schema(versions.schema).parquet(history_path))
-    rows = reg.promote_latest_version(versions, model_name, stage, at or datetime.now(timezone.utc))
+    registry = _registry(spark, data_dir)
+    rows = reg.promote_latest_version(registry.versions(), model_name, stage, at or datetime.now(timezone.utc))
     rows = materialize(rows, "promotion")
-    rows.write.mode("append").parquet(history_path)
+    registry.append_versions(rows)
+    monitor = RunMonitor(spark, registry.lakehouse)
+    for row in rows.collect():  # at most one
+        monitor.promoted(model_name, row["version"], stage)
+    monitor.flush()
     return rows
 
 
@@ -163,14 +173,16 @@ FROM d GROUP BY ALL
 
 
 def append_training_run(spark: SparkSession, data_dir: str, new_rows: DataFrame) -> DataFrame:
-    """Copy the training history into the lakehouse, append ``new_rows`` (which may carry new
-    columns) without rewriting the existing files, and read the history back merged."""
-    lake = lakehouse_for_input(spark, data_dir)
-    path = lake.table("train_metrics_history")
-    write_overwrite(read_input(spark, data_dir, "train_metrics"), path)
-    write_append_evolving(new_rows, path)
-    merged = read_merged(spark, path)
-    existing = read_input(spark, data_dir, "train_metrics").columns
-    return merged.select(*existing, *[c for c in merged.columns if c not in existing])
-
-
+    """Append ``new_rows`` (which may carry new columns) to the training history and read it back merged.
+
+    The imported history is copied into the lakehouse once; after that, files are only added,
+    and a run that is there already is not added again.
+    """
+    path = lakehouse_for_input(spark, data_dir).table("train_metrics_history")
+    imported = read_input(spark, data_dir, "train_metrics")
+    if not table_exists(spark, path):
+        append_rows(imported, path)
+    known = read_appended(spark, path).select("model_name", "training_date")
+    write_append_evolving(new_rows.join(known, ["model_name", "training_date"], "left_anti").select(*new_rows.columns), path)
+    merged = read_appended(spark, path)
+    return merged.select(*imported.columns, *[c for c in merged.columns if c not in imported.columns])

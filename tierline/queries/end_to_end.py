@@ -9,9 +9,7 @@ from tierline.plans import layers, training
 from tierline.plans.monitor import RunMonitor
 from tierline.plans.registry import Registry
 from tierline.plans.scoring import batch_inference
-from tierline.session import new_run_id
-from tierline.sources.schemas import SPECIMENS
-from tierline.sources.sinks import write_snapshot
+from tierline.sources.sinks import read_current, write_snapshot
 from tierline.sources.tables import read_input
 
 
@@ -22,7 +20,7 @@ def full_run(spark: SparkSession, data_dir: str, model_name: str = training.MODE
     lake = layers.lakehouse_for_input(spark, data_dir)
     monitor = RunMonitor(spark, lake)
     layers.layered_refresh(spark, f"{data_dir.rstrip('/')}/specimens.parquet", lake, monitor=monitor)
-    silver = spark.read.schema(SPECIMENS).parquet(layers.LayerPaths(lake).silver)
+    silver = read_current(spark, layers.LayerPaths(lake).silver)
     registry = Registry(spark, lake, read_input(spark, data_dir, "tracking_runs"),
                         read_input(spark, data_dir, "model_versions"))
     training.train_classifier(spark, silver, lake, registry, model_name, stage, monitor=monitor)
@@ -30,5 +28,5 @@ def full_run(spark: SparkSession, data_dir: str, model_name: str = training.MODE
                                   model_name, stage, monitor=monitor)
     report = class_shares(predictions, "run_id", "predicted_class").select(
         "run_id", "predicted_class", "row_count", "run_rows", "share_percent")
-    write_snapshot(report.drop("run_id"), lake.report("scoring"), new_run_id())
-    return report
+    scoring_run = predictions.select("run_id").first()["run_id"]
+    return write_snapshot(report.drop("run_id"), lake.report("scoring"), scoring_run).select(*report.columns)

@@ -11,7 +11,7 @@ from tierline.operators.profile import distinct_values, group_summary, rank_coun
 from tierline.operators.refine import clean_measurements, row_quality_score
 from tierline.plans import layers
 from tierline.sources.schemas import LABEL, MEASUREMENTS
-from tierline.sources.tables import read_input
+from tierline.sources.tables import read_input, stored_columns
 
 
 def _raw_path(data_dir: str) -> str:
@@ -121,12 +121,14 @@ FROM specimens
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze check on the raw deliveries, with the default 150-row sample bounds."""
-    return quality.bronze_quality_report(read_input(spark, data_dir, "specimens"))
+    return quality.bronze_quality_report(read_input(spark, data_dir, "specimens"),
+                                         stored_columns=stored_columns(spark, _raw_path(data_dir)))
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver check on the cleaned rows."""
-    return quality.silver_quality_report(clean_measurements(read_input(spark, data_dir, "specimens")))
+    return quality.silver_quality_report(clean_measurements(read_input(spark, data_dir, "specimens")),
+                                         stored_columns=stored_columns(spark, _raw_path(data_dir)))
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,8 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that must pass before a model is fitted on silver."""
-    return quality.training_input_checks(clean_measurements(read_input(spark, data_dir, "specimens")))
+    return quality.training_input_checks(clean_measurements(read_input(spark, data_dir, "specimens")),
+                                         stored_columns=stored_columns(spark, _raw_path(data_dir)))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from tierline.functions import token_pattern, utc_date
 from tierline.operators import runlog
 from tierline.operators.ranking import approx_quantiles, exact_quantiles
 from tierline.plans.layers import lakehouse_for_input
-from tierline.session import path_exists
 from tierline.sources.schemas import LOG_EVENT_COLUMNS
-from tierline.sources.sinks import write_partitions
+from tierline.sources.sinks import append_unseen
 from tierline.sources.tables import read_input
 
 
@@ -28,10 +27,9 @@ def structured_log_path(spark: SparkSession, data_dir: str) -> str:
 def structure_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Structure every raw line and store the result partitioned by UTC date of ts
     (unparsed lines land in the NULL-date partition); returns the stored rows."""
-    structured = runlog.structure_run_logs(read_input(spark, data_dir, "log_lines"))
-    path = structured_log_path(spark, data_dir)
-    write_partitions(structured.withColumn("log_date", utc_date("ts")), path, ["log_date"])
-    return spark.read.parquet(path).select(*runlog.STRUCTURED_COLUMNS)
+    structured = runlog.structure_run_logs(read_input(spark, data_dir, "log_lines")).withColumn("log_date", utc_date("ts"))
+    stored = append_unseen(structured, structured_log_path(spark, data_dir), ["file", "line_id"], "log_date")
+    return stored.select(*runlog.STRUCTURED_COLUMNS)
 
 
 _LOG_RE = runlog.LOG_LINE_RE.replace("'", "''")
@@ -99,13 +97,12 @@ def event_table_path(spark: SparkSession, data_dir: str) -> str:
 def load_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event_id plus its UTC event_date, stored partitioned by event_date.
 
-    Only the dates present in the input are replaced, so reloading the same input,
-    or the input in slices, gives the same table.
+    Events that are stored already are left out, so reloading the same input, or the input
+    in slices, gives the same table.
     """
     events = runlog.distinct_events(_events(spark, data_dir)).withColumn("event_date", utc_date("ts"))
-    path = event_table_path(spark, data_dir)
-    write_partitions(events, path, ["event_date"])
-    return spark.read.parquet(path).select(*LOG_EVENT_COLUMNS, "event_date")
+    stored = append_unseen(events, event_table_path(spark, data_dir), ["event_id"], "event_date")
+    return stored.select(*LOG_EVENT_COLUMNS, "event_date")
 
 
 _UTC_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER))"
@@ -149,12 +146,9 @@ SELECT pipeline_name, status, ts, event_id FROM (
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of the run log, appended once per event to the alerts table."""
-    alerts = runlog.alert_feed(_events(spark, data_dir))
+    alerts = runlog.alert_feed(_events(spark, data_dir)).withColumn("alert_date", utc_date("ts"))
     path = lakehouse_for_input(spark, data_dir).table("alerts")
-    if path_exists(spark, path):
-        alerts = alerts.join(spark.read.parquet(path).select("event_id"), "event_id", "left_anti")
-    alerts.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_unseen(alerts, path, ["event_id"], "alert_date").drop("alert_date")
 
 
 _QUALITY = runlog.QUALITY_RE

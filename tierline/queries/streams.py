@@ -16,7 +16,7 @@ from tierline.streaming import runlog as streams
 def stream_run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start and completion counts per day and pipeline, maintained as events arrive."""
     lake = lakehouse_for_input(spark, data_dir)
-    events = streams.file_stream(spark, data_dir, "log_events.parquet", LOG_EVENTS)
+    events = streams.table_stream(spark, f"{data_dir}/log_events.parquet", LOG_EVENTS)
     sink = streams.run_rollup(events, lake)
     return sink.current(spark, ["bucket_start", "pipeline_name", "event_count"])
 
@@ -34,7 +34,7 @@ GROUP BY ALL
 def stream_log_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines structured continuously into the date-partitioned structured log."""
     lake = lakehouse_for_input(spark, data_dir)
-    lines = streams.file_stream(spark, data_dir, "log_lines.parquet", LOG_LINES)
+    lines = streams.table_stream(spark, f"{data_dir}/log_lines.parquet", LOG_LINES)
     path = streams.structure_lines(lines, lake)
     return spark.read.parquet(path).select(*runlog.STRUCTURED_COLUMNS)
 
@@ -45,7 +45,7 @@ STREAM_LOG_STRUCTURING_SQL = batch.STRUCTURE_RUN_LOGS_SQL
 def stream_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts emitted as events arrive, one per alerted event_id."""
     lake = lakehouse_for_input(spark, data_dir)
-    events = streams.file_stream(spark, data_dir, "log_events.parquet", LOG_EVENTS)
+    events = streams.table_stream(spark, f"{data_dir}/log_events.parquet", LOG_EVENTS)
     return spark.read.parquet(streams.alert_stream(events, lake))
 
 
@@ -55,7 +55,7 @@ STREAM_ALERT_FEED_SQL = batch.ALERT_FEED_SQL
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every pipeline, maintained as lifecycle events arrive."""
     lake = lakehouse_for_input(spark, data_dir)
-    events = streams.file_stream(spark, data_dir, "log_events.parquet", LOG_EVENTS)
+    events = streams.table_stream(spark, f"{data_dir}/log_events.parquet", LOG_EVENTS)
     sink = streams.latest_status_stream(events, lake)
     return sink.current(spark, ["pipeline_name", "status", "ts", "event_id"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -30,12 +31,14 @@ def build_session(master: str = "local[*]", app_name: str = "tierline", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    The session's ``spark.checkpoint.dir`` wins; only when it is unset (for
-    example in a bare test session) is a private folder under the warehouse used.
+    Only a local session may leave ``spark.checkpoint.dir`` unset and gets a folder under the
+    warehouse; on a cluster the warehouse of an unconfigured session lies on the driver's machine.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{lakehouse_root(spark)}/_checkpoints"
 
 
@@ -45,13 +48,6 @@ def lakehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext`` at the checkpoint root so ``DataFrame.checkpoint`` works."""
-    root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 @dataclass(frozen=True)
 class Lakehouse:
     """Folder layout of everything the jobs publish.
@@ -98,19 +94,39 @@ class Lakehouse:
         return f"{checkpoint_root(spark)}/tierline-streams/{digest}/{name}"
 
 
+_intermediates: list[str] = []
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor re-reads files instead of recomputing the
     plan) and pins nondeterministic values such as partition ids computed before the
-    write. Each call takes a fresh folder; nothing is removed.
+    write. Each call takes a fresh folder, which goes when the session ends, or earlier with
+    ``remove_intermediates``; frames that read it must have been used by then.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tierline-materialized/{label}-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _file_system(spark, path)
     df.write.parquet(path)
+    file_system.deleteOnExit(hadoop_path)
+    _intermediates.append(path)
     return spark.read.parquet(path)
 
 
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the copies that ``materialize`` has written in this process so far."""
+    while _intermediates:
+        file_system, hadoop_path = _file_system(spark, _intermediates.pop())
+        file_system.delete(hadoop_path, True)
+
+
 def new_run_id() -> str:
     """A 32-hex-digit run id."""
     return uuid.uuid4().hex
@@ -118,12 +134,11 @@ def new_run_id() -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    file_system, hadoop_path = _file_system(spark, path)
+    return bool(file_system.exists(hadoop_path))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, in the order of their names."""
+    file_system, hadoop_path = _file_system(spark, pattern)
+    return sorted(str(status.getPath()) for status in file_system.globStatus(hadoop_path) or [])

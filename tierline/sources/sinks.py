@@ -1,34 +1,97 @@
 """Sinks: how jobs publish tables.
 
-Parquet by path keeps the jobs independent of a metastore. Overwrite replaces
-rows and schema; appends may add columns, which older files read as NULL;
-snapshots keep each run in its own partition and a rerun replaces only its own.
+Parquet by path keeps the jobs independent of a metastore. Every write gets a folder of its own,
+which counts once it is complete, so jobs may write and read one table at the same time. A
+replaced table is its newest write, an appended one all of them. Appends may add columns, which
+older files read as NULL.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.session import path_exists
+from tierline.session import matching_paths
 
 
 class SchemaConflictError(ValueError):
     """A column of the same name but a different type was offered for append."""
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table's rows and schema."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _write_folder(path: str) -> str:
+    return f"{path}/write={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def _finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the writes that were committed as a whole, oldest first."""
+    return [marker.rsplit("/", 1)[0] for marker in matching_paths(spark, f"{path}/write=*/_SUCCESS")]
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
+    folder = _write_folder(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(folder)
+    return folder
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether any write to the table has finished."""
+    return bool(_finished_writes(spark, path))
+
+
+def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a table's rows and schema; returns the rows of this very write.
+
+    The newest finished write is the table, so readers and other writers are never in the way,
+    and a write that stops half-way leaves the old rows in place.
+    """
+    return df.sparkSession.read.parquet(_write(df, path, partition_by))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of a table that is published with ``write_overwrite``."""
+    writes = _finished_writes(spark, path)
+    if not writes:
+        raise FileNotFoundError(f"nothing was published at {path}")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(writes[-1])
 
 
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table whose files may carry different column sets; missing columns are NULL."""
-    return spark.read.option("mergeSchema", "true").parquet(path)
+def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Add rows to a table; several jobs may do so at once, and no existing file is touched."""
+    _write(df, path, partition_by)
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All finished appends; columns that a file lacks are NULL. Without any, the schema's empty table."""
+    writes = _finished_writes(spark, path)
+    if not writes:
+        if schema is None:
+            raise FileNotFoundError(f"nothing was appended to {path}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", path)
+    reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
+    return reader.parquet(*writes).drop("write")
+
+
+def append_unseen(df: DataFrame, path: str, keys: list[str], partition_by: str) -> DataFrame:
+    """Append the rows whose keys the table does not hold yet; returns the whole table.
+
+    Loading an input again, or in slices in any order, gives the table of a single load. The
+    partition column must follow from the keys' row; only partitions that the input touches are compared.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        stored = read_appended(spark, path).select(*keys, partition_by)
+        touched = df.select(F.col(partition_by).alias("__touched")).distinct()
+        stored = stored.join(touched, stored[partition_by].eqNullSafe(touched["__touched"]), "left_semi").select(*keys)
+        df = df.join(stored, keys, "left_anti").select(*df.columns)
+    append_rows(df, path, [partition_by])
+    # Two loads of the same rows at the same time may both have added them.
+    return read_appended(spark, path).dropDuplicates(keys).select(*df.columns)
 
 
 def check_append_schema(existing: T.StructType, incoming: T.StructType) -> None:
@@ -41,25 +104,13 @@ def check_append_schema(existing: T.StructType, incoming: T.StructType) -> None:
 
 def write_append_evolving(df: DataFrame, path: str) -> None:
     """Append rows that may bring new columns, without rewriting existing files."""
-    spark = df.sparkSession
-    if path_exists(spark, path):
-        check_append_schema(read_merged(spark, path).schema, df.schema)
-    df.write.mode("append").parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def write_snapshot(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") -> None:
-    """Keep one run's output as its own partition; rerunning the same run replaces just it."""
-    write_partitions(df.withColumn(run_col, F.lit(run_id)), path, [run_col])
+    if table_exists(df.sparkSession, path):
+        check_append_schema(read_appended(df.sparkSession, path).schema, df.schema)
+    append_rows(df, path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, merge: bool = False) -> DataFrame:
-    """Read a table, or an empty frame of ``schema`` when nothing was written yet."""
-    if path_exists(spark, path):
-        return read_merged(spark, path) if merge else spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+def write_snapshot(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") -> DataFrame:
+    """Keep one run's output in its own folder and return it; rerunning the same run replaces just it."""
+    folder = f"{path}/{run_col}={run_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder).withColumn(run_col, F.lit(run_id))

@@ -21,9 +21,9 @@ def ingest(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.Struc
     return reader.load(path)
 
 
-def scan_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a published layer by path."""
-    return spark.read.format(fmt).load(path)
+def stored_columns(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> list[str]:
+    """Column names as the files have them, whatever schema is declared for them."""
+    return spark.read.format(fmt).options(**options).load(path).columns
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

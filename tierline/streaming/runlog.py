@@ -14,25 +14,28 @@ from tierline.session import Lakehouse
 from tierline.streaming.sinks import UpdateLog
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Files of ``folder`` matching ``file_glob`` as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+def table_stream(spark: SparkSession, table: str, schema: T.StructType, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The files of a Parquet table as a stream, oldest first; files that arrive later follow.
+
+    ``table`` is a folder of part files or a single file.
+    """
+    # As a pattern the path may name a file as well as a folder.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{table[:-1]}[{table[-1]}]"))
 
 
 def _seconds(interval: str) -> str:
     return f"{interval_micros(interval) // 1_000_000} seconds"
 
 
-def _run(query: StreamingQuery, timeout: float | None) -> None:
-    query.awaitTermination(timeout)
+def _run(query: StreamingQuery) -> None:
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
 def run_rollup(events: DataFrame, lakehouse: Lakehouse, interval: str = "1 day", lateness: str = "48 hours",
-               name: str = "run_rollup", timeout: float | None = None) -> UpdateLog:
+               name: str = "run_rollup") -> UpdateLog:
     """Start and completion counts per time bucket and pipeline, kept current as events arrive.
 
     Copies of an event_id within the lateness bound count once; the counts are
@@ -49,12 +52,11 @@ def run_rollup(events: DataFrame, lakehouse: Lakehouse, interval: str = "1 day",
     query = (rows.writeStream.outputMode("update").foreachBatch(sink.write_batch)
              .option("checkpointLocation", lakehouse.stream_checkpoint(spark, name))
              .trigger(availableNow=True).start())
-    _run(query, timeout)
+    _run(query)
     return sink
 
 
-def structure_lines(lines: DataFrame, lakehouse: Lakehouse, name: str = "structured_log",
-                    timeout: float | None = None) -> str:
+def structure_lines(lines: DataFrame, lakehouse: Lakehouse, name: str = "structured_log") -> str:
     """Structure raw lines as they arrive into a date-partitioned table (exactly-once file sink)."""
     spark = lines.sparkSession
     structured = runlog.structure_run_logs(lines).withColumn("log_date", utc_date("ts"))
@@ -62,12 +64,11 @@ def structure_lines(lines: DataFrame, lakehouse: Lakehouse, name: str = "structu
     query = (structured.writeStream.outputMode("append").format("parquet").partitionBy("log_date")
              .option("path", path).option("checkpointLocation", lakehouse.stream_checkpoint(spark, name))
              .trigger(availableNow=True).start())
-    _run(query, timeout)
+    _run(query)
     return path
 
 
-def alert_stream(events: DataFrame, lakehouse: Lakehouse, lateness: str = "48 hours", name: str = "alerts",
-                 timeout: float | None = None) -> str:
+def alert_stream(events: DataFrame, lakehouse: Lakehouse, lateness: str = "48 hours", name: str = "alerts") -> str:
     """Alerts appended as events arrive; an event_id seen within the lateness bound alerts once."""
     spark = events.sparkSession
     mon = events.filter(F.col("logger") == runlog.MONITORING).select(*runlog.ALERT_INPUT)
@@ -76,12 +77,11 @@ def alert_stream(events: DataFrame, lakehouse: Lakehouse, lateness: str = "48 ho
     query = (runlog.alert_rows(deduped).writeStream.outputMode("append").format("parquet")
              .option("path", path).option("checkpointLocation", lakehouse.stream_checkpoint(spark, name))
              .trigger(availableNow=True).start())
-    _run(query, timeout)
+    _run(query)
     return path
 
 
-def latest_status_stream(events: DataFrame, lakehouse: Lakehouse, name: str = "latest_status",
-                         timeout: float | None = None) -> UpdateLog:
+def latest_status_stream(events: DataFrame, lakehouse: Lakehouse, name: str = "latest_status") -> UpdateLog:
     """Current state per pipeline, one state row each; a late event wins only if newer."""
     spark = events.sparkSession
     life = runlog.lifecycle_events(events, require_pipeline=True)
@@ -92,5 +92,5 @@ def latest_status_stream(events: DataFrame, lakehouse: Lakehouse, name: str = "l
     query = (rows.writeStream.outputMode("update").foreachBatch(sink.write_batch)
              .option("checkpointLocation", lakehouse.stream_checkpoint(spark, name))
              .trigger(availableNow=True).start())
-    _run(query, timeout)
+    _run(query)
     return sink

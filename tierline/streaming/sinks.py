@@ -1,9 +1,8 @@
 """Streaming sinks.
 
 ``UpdateLog`` is an upsert table for update-mode queries without a transactional
-table format: every micro-batch is written as its own ``batch_id`` partition with
-dynamic partition overwrite (so a replayed batch replaces itself instead of
-duplicating), and readers take, per key, the row of the latest batch.
+table format: every micro-batch is written to a folder of its own, so a replayed batch
+replaces itself instead of duplicating, and readers take, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.session import path_exists
-from tierline.sources.sinks import write_partitions
 
 
 class UpdateLog:
@@ -21,7 +19,7 @@ class UpdateLog:
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, ["batch_id"])
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         """One row per key: the values written by the latest batch (a map-side max per key)."""
