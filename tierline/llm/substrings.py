@@ -59,13 +59,16 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
-    """Anchors that have a segment occurring twice, and anchors with different segments."""
+    """Anchors that have a segment in two documents, and anchors with different segments."""
 
     def hashes(texts: pa.Array) -> np.ndarray:
         found = [np.zeros(0, np.uint64)]
         for _, _, data, bounds in text_pieces(texts):
-            _, _, _, anchors, whole = segments(data, bounds)
-            found.append((anchors & ~LOW) | (whole & LOW))
+            doc, _, _, anchors, whole = segments(data, bounds)
+            keys = (anchors & ~LOW) | (whole & LOW)
+            order = np.lexsort((keys, doc))
+            doc, keys = doc[order], keys[order]
+            found.append(keys[np.r_[True, (doc[1:] != doc[:-1]) | (keys[1:] != keys[:-1])][: len(keys)]])
         return np.concatenate(found)
 
     def judge(values: np.ndarray) -> list[np.ndarray]:
@@ -93,7 +96,7 @@ def marked_segments(df: DataFrame, text: str, repeated: Marks, varied: Marks) ->
                 raw = data.tobytes()
                 bodies = [raw[a:b] if p else None for a, b, p in zip(starts[kept].tolist(), ends[kept].tolist(), partly[kept].tolist())]
                 offset = bounds[doc[kept]]
-                for part, values in zip(parts, (doc[kept] + first, anchors[kept].view(np.int64), whole[kept].view(np.int64), starts[kept] - offset, ends[kept] - offset, bodies)):
+                for part, values in zip(parts, (doc[kept] + first, np.where(partly, anchors, np.uint64(0))[kept].view(np.int64), whole[kept].view(np.int64), starts[kept] - offset, ends[kept] - offset, bodies)):
                     part.extend(values if values is bodies else [values])
             joined = [np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts[:5]]
             return joined[0], {"anchor": pa.array(joined[1], pa.int64()), "segment": pa.array(joined[2], pa.int64()),
@@ -210,13 +213,26 @@ def merged(spans: list[int] | None) -> list[tuple[int, int]]:
     return runs
 
 
+def later_copies(rows: DataFrame) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of the texts that an earlier document repeats from end to end."""
+    digests = rows.select("doc", F.octet_length("text").alias("end"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).filter(F.col("end") >= SPAN)
+    digests = materialize(digests, "text-digests")
+    first = digests.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").drop("last")
+    return materialize(digests.join(first, ["a", "b"]).filter("doc > first").select("doc", F.lit(0).alias("start"), "end").distinct(), "whole-copies")
+
+
 def repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` and ``spans``: per document id, the byte ranges that earlier documents contain."""
+    """``doc`` and ``spans``: per document id, the byte ranges that earlier documents contain.
+
+    Whole copies are found first and need no closer look, as their originals have all their strings.
+    """
     rows = df.select(F.coalesce(F.col(f"`{doc_id}`").cast("bigint"), F.lit(-(1 << 63))).alias("doc"), F.col(f"`{text}`").alias("text"))
+    copies = later_copies(rows)
+    rows = rows.join(copies.select("doc"), "doc", "left_anti")
     found = materialize(marked_segments(rows, "text", *repeated_and_varied(rows, "text")), "repeated-segments")
     first = found.groupBy("segment").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").drop("last")
     whole = found.select("segment", "doc", "start", "end").join(first, "segment").filter("doc > first").select("doc", "start", "end")
-    spans = whole.unionByName(partial_repeats(found))
+    spans = whole.unionByName(partial_repeats(found)).unionByName(copies)
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
     return spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans"))
 
