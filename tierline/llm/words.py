@@ -77,7 +77,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tup
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = in_word[data]
     change = inside[1:] != inside[:-1]
-    cuts = bounds[1:-1]
+    cuts = np.unique(bounds[1:-1])  # an empty document ends where it begins
     joined = cuts[inside[cuts] & inside[cuts + 1]]  # a word would run on into the next document
     edges = np.flatnonzero(change)
     if len(joined):
