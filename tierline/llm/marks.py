@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.frames import TEXT, slices_by_bytes
+from tierline.session import shuffle_files_removed
 
 MARK_BITS = 27
 FLUSH = 2_000_000
@@ -88,7 +89,10 @@ def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarr
     sent = df.select(F.col(f"`{text}`").cast("string").alias(TEXT)).mapInArrow(send, "bucket int, hashes binary")
     bitmaps = np.zeros((count, 1 << (MARK_BITS - 3)), np.uint8)
     size = 1 << (MARK_BITS - 3 - bits)
-    for row in sent.groupBy("bucket").applyInArrow(receive, "bucket int, marks array<binary>").toLocalIterator():
+    with shuffle_files_removed(df.sparkSession):
+        # The bitmaps have a fixed size, 16 MB each.
+        rows = sent.groupBy("bucket").applyInArrow(receive, "bucket int, marks array<binary>").collect()
+    for row in rows:
         for i, part in enumerate(row["marks"]):
             bitmaps[i, row["bucket"] * size : (row["bucket"] + 1) * size] = np.frombuffer(bytes(part), np.uint8)
     return [Marks(b) for b in bitmaps]

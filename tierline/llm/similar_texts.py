@@ -80,8 +80,7 @@ def divide_skip(query: np.ndarray, needed: int, tokens: np.ndarray, bounds: np.n
     tokens: sorted distinct shingles; the list of tokens[i] is postings[bounds[i]:bounds[i+1]], sorted.
     """
     at = np.searchsorted(tokens, query)
-    at = at[at < len(tokens)]
-    at = at[np.isin(tokens[at], query, assume_unique=True)]
+    at = at[tokens[np.minimum(at, len(tokens) - 1)] == query]
     sizes = bounds[at + 1] - bounds[at]
     order = np.argsort(sizes, kind="stable")
     at, sizes = at[order], sizes[order]

@@ -32,12 +32,14 @@ LOW = np.uint64((1 << 32) - 1)
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document, first byte, end, anchor hash and text hash of each segment.
+    """Document, first byte, end, anchor hash, text hash and two context keys of each segment.
 
-    A segment covers all 50-byte windows whose smallest 20-gram (the first one on a tie) is the same.
+    A segment covers all 50-byte windows whose smallest 20-gram (the first one on a tie) is the
+    same. Equal windows also agree in 15 more bytes before or after that anchor, so segments
+    that have such a window in common have a context in common. A key is half context, half text.
     """
     if len(data) < SPAN:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, *[np.uint64] * 4))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * powers(BASE, len(data)), out=sums[1:])
     unscaled = powers(BASE_INVERSE, len(data) + 1)
@@ -54,27 +56,40 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     ends = np.minimum(np.append(starts[1:], len(lowest)) - 1, bounds[doc + 1] - SPAN) + SPAN
     real = ends - starts >= SPAN
     doc, starts, ends = doc[real], starts[real], ends[real]
-    anchors = grams[(lowest[starts] & LOW).astype(np.int64)]
-    return doc, starts, ends, anchors, mix((sums[ends] - sums[starts]) * unscaled[starts] + (ends - starts).astype(np.uint64))
+    at = (lowest[starts] & LOW).astype(np.int64)
+    whole = mix((sums[ends] - sums[starts]) * unscaled[starts] + (ends - starts).astype(np.uint64))
+    more = (SPAN - GRAM) // 2
+    head, tail = at - more, at + GRAM + more
+    has_head, has_tail = head >= bounds[doc], tail <= bounds[doc + 1]
+    head, tail = np.where(has_head, head, at), np.where(has_tail, tail, at + GRAM)
+    before = mix((sums[at + GRAM] - sums[head]) * unscaled[head] + np.uint64(1))
+    after = mix((sums[tail] - sums[at]) * unscaled[at])
+    keys = [(np.where(there, own, other) & ~LOW) | (whole & LOW) for there, own, other in ((has_head, before, after), (has_tail, after, before))]
+    return doc, starts, ends, grams[at], whole, *keys
+
+
+def by_text(keys: np.ndarray) -> np.ndarray:
+    """Keys that differ in text early on, but keep the leading bits that choose the bucket."""
+    return (keys & ~(~np.uint64(0) >> np.uint64(14))) | ((keys & LOW) << np.uint64(18))
 
 
 def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
-    """Anchors that have a segment in two documents, and anchors with different segments."""
+    """Keys of segments in two documents or more, and of contexts with different segments."""
 
     def hashes(texts: pa.Array) -> np.ndarray:
         found = [np.zeros(0, np.uint64)]
         for _, _, data, bounds in text_pieces(texts):
-            doc, _, _, anchors, whole = segments(data, bounds)
-            keys = (anchors & ~LOW) | (whole & LOW)
-            order = np.lexsort((keys, doc))
-            doc, keys = doc[order], keys[order]
-            found.append(keys[np.r_[True, (doc[1:] != doc[:-1]) | (keys[1:] != keys[:-1])][: len(keys)]])
+            doc, _, _, _, _, *keys = segments(data, bounds)
+            for own in keys:
+                order = np.lexsort((own, doc))
+                doc_of, own = doc[order], own[order]
+                found.append(own[np.r_[True, (doc_of[1:] != doc_of[:-1]) | (own[1:] != own[:-1])][: len(own)]])
         return np.concatenate(found)
 
     def judge(values: np.ndarray) -> list[np.ndarray]:
         distinct, counts = np.unique(values, return_counts=True)
-        anchors = distinct & ~LOW
-        return [anchors[counts > 1], anchors[1:][anchors[1:] == anchors[:-1]]]
+        contexts = distinct & ~LOW
+        return [by_text(distinct[counts > 1]), contexts[1:][contexts[1:] == contexts[:-1]]]
 
     return corpus_marks(df, text, hashes, 8, judge, 2)
 
@@ -90,9 +105,9 @@ def marked_segments(df: DataFrame, text: str, repeated: Marks, varied: Marks) ->
         def compute(texts: pa.Array) -> tuple:
             parts: list[list] = [[] for _ in range(6)]
             for first, _, data, bounds in text_pieces(texts):
-                doc, starts, ends, anchors, whole = segments(data, bounds)
-                partly = varied.has(anchors)
-                kept = np.flatnonzero(partly | repeated.has(anchors))
+                doc, starts, ends, anchors, whole, before, after = segments(data, bounds)
+                partly = varied.has(before) | varied.has(after)
+                kept = np.flatnonzero(partly | repeated.has(by_text(before)) | repeated.has(by_text(after)))
                 raw = data.tobytes()
                 bodies = [raw[a:b] if p else None for a, b, p in zip(starts[kept].tolist(), ends[kept].tolist(), partly[kept].tolist())]
                 offset = bounds[doc[kept]]
