@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAKEHOUSE_CONF = "spark.tierline.lakehouse"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tierline", **conf: str) -> SparkSession:
@@ -103,6 +106,17 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete an action's shuffle files as soon as it has ended, instead of at some later time."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -114,7 +128,8 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tierline-materialized/{label}-{uuid.uuid4().hex}"
     file_system, hadoop_path = _file_system(spark, path)
-    df.write.parquet(path)
+    with shuffle_files_removed(spark):
+        df.write.parquet(path)
     file_system.deleteOnExit(hadoop_path)
     _intermediates.append(path)
     return spark.read.parquet(path)
