@@ -247,9 +247,10 @@ def repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     found = materialize(marked_segments(rows, "text", *repeated_and_varied(rows, "text")), "repeated-segments")
     first = found.groupBy("segment").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").drop("last")
     whole = found.select("segment", "doc", "start", "end").join(first, "segment").filter("doc > first").select("doc", "start", "end")
-    spans = whole.unionByName(partial_repeats(found)).unionByName(copies)
+    # Each part is written on its own, so that its shuffle files are gone before the next one starts.
+    spans = materialize(whole, "whole-segments").unionByName(materialize(partial_repeats(found), "partial-repeats")).unionByName(copies)
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    return spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans"))
+    return materialize(spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans")), "removed-spans")
 
 
 REMOVAL_FIELDS = {
