@@ -99,13 +99,24 @@ def fit_field(texts: list[str], labels: list[str], rounds: int = 60, sequences:
     """
     languages = sorted(set(labels))
     rng = np.random.default_rng(seed)
-    (_, _, data, bounds), = text_pieces(pa.array(texts), piece_bytes=1 << 62)
-    data = lowered(data)
-    starts, ends, at = word_spans(data, bounds, LETTERS)
-    hashes = word_hashes(data, starts, ends)
-    _, example, kinds = np.unique(hashes, return_index=True, return_inverse=True)
-    features, begins = word_features(data, starts[example], ends[example], hashes[example])
-    k, count = len(languages), np.diff(at)
+    hashes, counts, known, spelled = [], [], np.zeros(0, np.uint64), []
+    for _, _, data, bounds in text_pieces(pa.array(texts)):
+        data = lowered(data)
+        starts, ends, at = word_spans(data, bounds, LETTERS)
+        hashes.append(word_hashes(data, starts, ends))
+        counts.append(np.diff(at))
+        distinct, example = np.unique(hashes[-1], return_index=True)
+        fresh = ~np.isin(distinct, known)
+        known = np.concatenate([known, distinct[fresh]])
+        spelled += [data[a:b].tobytes() for a, b in zip(starts[example[fresh]], ends[example[fresh]])]
+    order = np.argsort(known)
+    kinds = order[np.searchsorted(known[order], np.concatenate(hashes))]
+    count = np.concatenate(counts)
+    at = np.concatenate([[0], np.cumsum(count)])
+    sizes = np.array([len(w) for w in spelled])
+    ends = np.cumsum(sizes)
+    features, begins = word_features(np.frombuffer(b"".join(spelled), np.uint8), ends - sizes, ends, known)
+    k = len(languages)
     by_language = [np.flatnonzero((np.array(labels) == name) & (count > 0)) for name in languages]
     words, truth = np.zeros((sequences, length), np.int64), np.zeros((sequences, length), np.int64)
     usable = [i for i, docs in enumerate(by_language) if len(docs)]

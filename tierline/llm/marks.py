@@ -92,7 +92,8 @@ def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarr
     with shuffle_files_removed(df.sparkSession):
         # The bitmaps have a fixed size, 16 MB each.
         rows = sent.groupBy("bucket").applyInArrow(receive, "bucket int, marks array<binary>").collect()
-    for row in rows:
+    while rows:
+        row = rows.pop()
         for i, part in enumerate(row["marks"]):
             bitmaps[i, row["bucket"] * size : (row["bucket"] + 1) * size] = np.frombuffer(bytes(part), np.uint8)
     return [Marks(b) for b in bitmaps]
