@@ -19,7 +19,7 @@ from tierline.llm.frames import TEXT, slices_by_bytes
 from tierline.session import shuffle_files_removed
 
 MARK_BITS = 27
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 
 
 class Marks:
@@ -42,8 +42,8 @@ def packed_marks(places: np.ndarray, size: int) -> bytes:
 
 
 def bucket_bits(df: DataFrame) -> int:
-    """Leading bits that name a bucket: a few buckets for each shuffle partition."""
-    return min(14, max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1))
+    """Leading bits that name a bucket: eight buckets or more for each shuffle partition, so that one is small."""
+    return min(14, max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3))
 
 
 def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarray], width: int,
@@ -81,7 +81,10 @@ def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarr
         bucket = key[0].as_py()
         own = np.uint64(bucket) << np.uint64(64 - bits)
         values = np.concatenate([np.frombuffer(b, kind) for b in table.column("hashes").to_pylist()]).astype(np.uint64)
-        values = np.sort((values << low) & np.uint64((1 << (64 - bits)) - 1) | own)
+        values <<= low
+        values &= np.uint64((1 << (64 - bits)) - 1)
+        values |= own
+        values.sort()
         span = 1 << (MARK_BITS - bits)
         picked = [packed_marks(((v - own) >> np.uint64(64 - MARK_BITS)).astype(np.int64), span) for v in judge(values)]
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "marks": pa.array([picked], pa.list_(pa.binary()))})

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1_000_000
+PIECE_BYTES = 250_000
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -30,15 +30,20 @@ BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64."""
-    size = max(PIECE_BYTES + 1, 1 << max(n - 1, 1).bit_length())
-    return _powers(int(base), size)[:n]
+    if n > PIECE_BYTES + 1:  # a very long text, whose powers are not kept
+        return _product(int(base), n)
+    return _kept_powers(int(base))[:n]
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
+def _product(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64, out=out)
+
+
+@lru_cache(maxsize=4)
+def _kept_powers(base: int) -> np.ndarray:
+    return _product(base, PIECE_BYTES + 1)
 
 
 def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
