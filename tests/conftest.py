@@ -6,7 +6,7 @@ import pytest
 from tierline.session import build_session
 
 TABLES = ["specimens", "log_events", "log_lines", "score_requests", "scored_rows", "train_metrics", "tracking_runs",
-          "model_versions", "vector_pairs"]
+          "model_versions", "vector_pairs", "request_labels"]
 
 
 @pytest.fixture(scope="session")

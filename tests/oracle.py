@@ -12,7 +12,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ["specimens", "log_events", "log_lines", "score_requests", "scored_rows", "train_metrics", "tracking_runs",
-          "model_versions", "vector_pairs"]
+          "model_versions", "vector_pairs", "request_labels"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -23,7 +23,7 @@ PAIRS = [
     (scoring, "prediction_class_shares"), (scoring, "describe_features"), (scoring, "box_stats_by_class"),
     (scoring, "feature_histogram"), (scoring, "feature_correlations"), (scoring, "predicted_class_means"),
     (scoring, "class_points"), (scoring, "preview_predictions"), (scoring, "prediction_run_summary"),
-    (scoring, "dot_product_alerts"),
+    (scoring, "dot_product_alerts"), (scoring, "scoring_accuracy"), (scoring, "scoring_run_report"), (scoring, "model_drift_report"),
     (streams, "stream_run_rollup"), (streams, "stream_log_structuring"), (streams, "stream_alert_feed"),
     (streams, "stream_latest_status"),
 ]

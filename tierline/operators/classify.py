@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions import all_of, is_present
 from tierline.session import materialize
+from tierline.sources.schemas import LABEL
 
 ROWS_PER_BUCKET = 50_000
 
@@ -217,3 +218,29 @@ def feature_importance(model: PipelineModel, features: list[str]) -> list[tuple[
     forest = next(s for s in model.stages if hasattr(s, "featureImportances"))
     values = forest.featureImportances.toArray()
     return [(f, float(v)) for f, v in zip(features, values)]
+
+
+def reviewed_accuracy(scored: DataFrame, reviews: DataFrame, model: list[str]) -> DataFrame:
+    """Per model: all scored rows, those that can be judged, and accuracy and weighted metrics over them.
+
+    A sample's true species is that of its latest review; a NULL there takes an earlier one back.
+    Everything after the join works on one row per model and pair of classes.
+    """
+    truth = reviews.groupBy("sample_id").agg(F.max(F.struct("labelled_at", LABEL))[LABEL].alias("__true"))
+    pairs = scored.join(truth, "sample_id", "left").groupBy(*model, "__true", "predicted_class").agg(F.count(F.lit(1)).alias("n"))
+    judged = F.col("__true").isNotNull() & F.col("predicted_class").isNotNull()
+
+    def part(name: str, rows: Column, support: Column, hits: Column, predicted: Column) -> Column:
+        return F.struct(F.when(judged, F.col(name)).alias("class_name"), rows.alias("rows"), F.when(judged, support).alias("support"),
+                        F.when(judged, hits).alias("tp"), F.when(judged, predicted).alias("predicted"))
+
+    none, n = F.lit(0).cast("long"), F.col("n")
+    hits = F.when(F.col("__true") == F.col("predicted_class"), n).otherwise(none)
+    classes = pairs.select(*model, F.inline(F.array(part("__true", n, n, hits, none), part("predicted_class", none, none, none, n))))
+    classes = classes.groupBy(*model, "class_name").agg(*[F.sum(c).alias(c) for c in ("rows", "support", "tp", "predicted")])
+    p, r = (F.coalesce(F.try_divide("tp", c), F.lit(0.0)) for c in ("predicted", "support"))
+    classes = classes.withColumns({"p": p, "r": r}).withColumn("f", F.coalesce(F.try_divide(2 * F.col("p") * F.col("r"), F.col("p") + F.col("r")), F.lit(0.0)))
+    total = F.sum("support")
+    return classes.groupBy(*model).agg(
+        F.sum("rows").alias("row_count"), F.coalesce(total, none).alias("evaluated_rows"), F.try_divide(F.sum("tp"), total).alias("accuracy"),
+        *[F.try_divide(F.sum(F.col(c) * F.col("support")), total).alias(name) for c, name in (("p", "precision"), ("r", "recall"), ("f", "f1_score"))])

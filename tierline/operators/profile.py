@@ -196,3 +196,43 @@ def approx_group_quantiles(df: DataFrame, key: str, cols: list[str], probs: list
     exact = long.groupBy(key, "feature").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min"),
                                              F.max("value").alias("max"))
     return exact.join(quant, [key, "feature"])
+
+
+def run_report(df: DataFrame, run_col: str, label: str, cols: list[str]) -> DataFrame:
+    """Per run, as (section, subject, statistic, value): its rows, the count and percentage of each
+    class, and count, mean, std, min, quartiles and max of each column's present values."""
+    runs = df.groupBy(run_col).agg(F.count(F.lit(1)).alias("row_count"), *[
+        F.struct(F.lit(c).alias("subject"), F.count(_present(c)).alias("count"), F.avg(_present(c)).alias("mean"), F.stddev_samp(_present(c)).alias("std"),
+                 F.min(_present(c)).alias("min"), F.max(_present(c)).alias("max")).alias(f"__{c}") for c in cols])
+
+    def statistics(section: str, subject: Column, values: dict[str, str]) -> list[Column]:
+        rows = [F.struct(F.lit(name).alias("statistic"), F.col(c).cast("double").alias("value")) for name, c in values.items()]
+        return [F.lit(section).alias("section"), subject.cast("string").alias("subject"), F.inline(F.array(*rows))]
+
+    shares = class_shares(df, run_col, label)
+    features = runs.select(run_col, F.inline(F.array(*[F.col(f"__{c}") for c in cols])))
+    quartiles = exact_quantiles(_long_values(df, cols, [run_col]), [run_col, "feature"], "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    same = features[run_col].eqNullSafe(quartiles[run_col]) & (features["subject"] == quartiles["feature"])
+    features = features.join(quartiles, same, "left").select(features["*"], "q25", "q50", "q75")
+    features = features.withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
+    return (runs.select(run_col, *statistics("run", F.lit(None), {"row_count": "row_count"}))
+            .union(shares.select(run_col, *statistics("class", F.col(label), {"count": "row_count", "percent": "share_percent"})))
+            .union(features.select(run_col, *statistics("feature", F.col("subject"), {
+                "count": "count", "mean": "mean", "std": "std", "min": "min", "25%": "q25", "50%": "q50", "75%": "q75", "max": "max"}))))
+
+
+def label_shares(sides: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Share of each non-NULL label on each side, 0 where only the other side has it, NULL where a side has none at all."""
+    counts = None
+    for side, (df, col) in sides.items():
+        own = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("subject")).agg(F.count(F.lit(1)).alias("n")).withColumn("side", F.lit(side))
+        counts = own if counts is None else counts.union(own)
+    by_label = counts.groupBy("subject").agg(*[F.coalesce(F.sum(F.when(F.col("side") == s, F.col("n"))), F.lit(0)).alias(s) for s in sides])
+    totals = counts.agg(*[F.sum(F.when(F.col("side") == s, F.col("n"))).alias(s) for s in sides]).first()
+    return by_label.select("subject", *[F.try_divide(F.col(s), F.lit(totals[s]).cast("long")).alias(s) for s in sides])
+
+
+def finite_means(df: DataFrame, cols: list[str]) -> list[float | None]:
+    """Mean of each column's finite values."""
+    finite = {c: F.when(is_present(c) & (F.abs(c) != F.lit(float("inf"))), F.col(c)) for c in cols}
+    return list(df.agg(*[F.avg(v).alias(c) for c, v in finite.items()]).first())

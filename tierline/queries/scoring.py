@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators import profile, vectors
+from tierline.operators import classify, profile, vectors
 from tierline.operators.refine import clean_measurements
+from tierline.plans.layers import lakehouse_for_input
+from tierline.queries.layers import SILVER_RULE
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SCORING_FEATURES
+from tierline.sources.sinks import write_overwrite
 from tierline.sources.tables import read_input
 
 DEFAULT_CLASSES = ["setosa", "versicolor", "virginica"]
@@ -190,3 +193,81 @@ WITH d AS (SELECT pair_id,
   FROM vector_pairs)
 SELECT pair_id, dot, coalesce(dot IS NOT NULL AND NOT isnan(dot) AND dot > 10.0, false) AS alert FROM d
 """
+
+
+def scoring_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each model version classified requests whose species reviewers confirmed later."""
+    return classify.reviewed_accuracy(_scored(spark, data_dir), read_input(spark, data_dir, "request_labels"), ["model_name", "model_version"])
+
+
+SCORING_ACCURACY_SQL = """
+WITH truth AS (SELECT sample_id, species FROM (
+  SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY labelled_at DESC, species DESC NULLS LAST) AS rn FROM request_labels) WHERE rn = 1),
+s AS (SELECT model_name, model_version, predicted_class AS p, CASE WHEN predicted_class IS NOT NULL THEN species END AS t
+      FROM scored_rows LEFT JOIN truth USING (sample_id)),
+c AS (SELECT DISTINCT model_name, model_version, t AS class_name FROM s WHERE t IS NOT NULL),
+m AS (SELECT c.*, count(*) FILTER (WHERE t = class_name) AS support, count(*) FILTER (WHERE t = class_name AND p = class_name) AS tp,
+             count(*) FILTER (WHERE p = class_name AND t IS NOT NULL) AS predicted
+      FROM c JOIN s ON s.model_name = c.model_name AND s.model_version = c.model_version GROUP BY ALL),
+w AS (SELECT model_name, model_version, sum(tp) / sum(support) AS accuracy,
+             sum(CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END * support) / sum(support) AS precision,
+             sum(2 * tp / (support + predicted) * support) / sum(support) AS f1_score FROM m GROUP BY ALL),
+n AS (SELECT model_name, model_version, count(*) AS row_count, count(t) AS evaluated_rows FROM s GROUP BY ALL)
+SELECT model_name, model_version, row_count, evaluated_rows, accuracy, precision, accuracy AS recall, f1_score
+FROM n LEFT JOIN w USING (model_name, model_version)
+"""
+
+
+def scoring_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, class distribution and feature statistics of every scoring run, stored under the run's id."""
+    report = profile.run_report(_scored(spark, data_dir), "run_id", "predicted_class", SCORING_FEATURES)
+    path = lakehouse_for_input(spark, data_dir).report("scoring_runs")
+    stored = write_overwrite(report.repartition("run_id"), path, ["run_id"], keep_schema=True)
+    return stored.select(*report.columns)
+
+
+def _run_features_sql(col: str) -> str:
+    v = f"CASE WHEN NOT isnan({col}) THEN {col} END"
+    values = {"count": f"count({v})", "mean": f"avg({v})", "std": f"CASE WHEN count({v}) >= 2 THEN stddev_samp({v}) END", "min": f"min({v})",
+              "25%": f"quantile_cont({v}, 0.25)", "50%": f"quantile_cont({v}, 0.5)", "75%": f"quantile_cont({v}, 0.75)", "max": f"max({v})"}
+    return " UNION ALL ".join(f"SELECT run_id, 'feature', '{col}', '{name}', CAST({value} AS DOUBLE) FROM scored_rows GROUP BY run_id"
+                              for name, value in values.items())
+
+
+SCORING_RUN_REPORT_SQL = f"""
+SELECT run_id, 'run' AS section, CAST(NULL AS VARCHAR) AS subject, 'row_count' AS statistic, CAST(count(*) AS DOUBLE) AS value
+FROM scored_rows GROUP BY run_id
+UNION ALL SELECT run_id, 'class', predicted_class, 'count', CAST(row_count AS DOUBLE) FROM ({PREDICTION_CLASS_SHARES_SQL})
+UNION ALL SELECT run_id, 'class', predicted_class, 'percent', share_percent FROM ({PREDICTION_CLASS_SHARES_SQL})
+UNION ALL {" UNION ALL ".join(_run_features_sql(c) for c in SCORING_FEATURES)}
+"""
+
+
+def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class shares and feature means of the newest scoring run against the cleaned training rows."""
+    silver, scored = clean_measurements(read_input(spark, data_dir, "specimens")), _scored(spark, data_dir)
+    newest = scored.agg(F.max(F.struct("inference_timestamp", "run_id"))["run_id"].alias("run_id")).first()["run_id"]
+    scored = scored.filter(F.col("run_id") == F.lit(newest))
+    shares = profile.label_shares({"training_value": (silver, LABEL), "scoring_value": (scored, "predicted_class")})
+    means = zip(MEASUREMENTS, profile.finite_means(silver, MEASUREMENTS), profile.finite_means(scored, SCORING_FEATURES))
+    means = spark.createDataFrame(list(means), "subject string, training_value double, scoring_value double")
+    both = shares.withColumn("measure", F.lit("class_share")).unionByName(means.withColumn("measure", F.lit("feature_mean")))
+    return both.select(F.lit(newest).cast("string").alias("run_id"), "measure", "subject", "training_value", "scoring_value",
+                       (F.col("scoring_value") - F.col("training_value")).alias("difference"))
+
+
+def _finite_sql(col: str) -> str:
+    return f"avg(CASE WHEN isfinite({col}) THEN {col} END)"
+
+
+MODEL_DRIFT_REPORT_SQL = f"""
+WITH newest AS (SELECT run_id FROM scored_rows ORDER BY inference_timestamp DESC, run_id DESC LIMIT 1),
+s AS (SELECT * FROM scored_rows WHERE run_id = (SELECT run_id FROM newest)),
+t AS (SELECT * FROM specimens WHERE {SILVER_RULE}),
+labels AS (SELECT species AS subject FROM t UNION SELECT predicted_class FROM s WHERE predicted_class IS NOT NULL),
+v AS (SELECT 'class_share' AS measure, subject,
+        (SELECT count(*) FILTER (WHERE species = subject) / nullif(count(*), 0) FROM t) AS training_value,
+        (SELECT count(*) FILTER (WHERE predicted_class = subject) / nullif(count(predicted_class), 0) FROM s) AS scoring_value FROM labels
+      {"".join(f"UNION ALL SELECT 'feature_mean', '{m}', (SELECT {_finite_sql(m)} FROM t), (SELECT {_finite_sql(m + '_cm')} FROM s) " for m in MEASUREMENTS)})
+SELECT (SELECT run_id FROM newest) AS run_id, *, scoring_value - training_value AS difference FROM v
+"""

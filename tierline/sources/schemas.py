@@ -69,6 +69,15 @@ SCORED_ROWS = T.StructType(
     ]
 )
 
+REQUEST_LABELS = T.StructType(
+    [
+        T.StructField("sample_id", T.LongType()),
+        T.StructField("species", T.StringType()),
+        T.StructField("labelled_at", T.TimestampType()),
+        T.StructField("labelled_by", T.StringType()),
+    ]
+)
+
 TRAIN_METRICS = T.StructType(
     [
         T.StructField("model_name", T.StringType()),
@@ -133,6 +142,7 @@ DECLARED = {
     "log_lines": LOG_LINES,
     "score_requests": SCORE_REQUESTS,
     "scored_rows": SCORED_ROWS,
+    "request_labels": REQUEST_LABELS,
     "train_metrics": TRAIN_METRICS,
     "tracking_runs": TRACKING_RUNS,
     "model_versions": MODEL_VERSIONS,

@@ -43,13 +43,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(_finished_writes(spark, path))
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None, keep_schema: bool = False) -> DataFrame:
     """Replace a table's rows and schema; returns the rows of this very write.
 
+    keep_schema: read with the types of ``df``, so that partition values that look like numbers stay text.
+
     The newest finished write is the table, so readers and other writers are never in the way,
     and a write that stops half-way leaves the old rows in place.
     """
-    return df.sparkSession.read.parquet(_write(df, path, partition_by))
+    reader = df.sparkSession.read.schema(df.schema) if keep_schema else df.sparkSession.read
+    return reader.parquet(_write(df, path, partition_by))
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
