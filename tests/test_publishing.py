@@ -105,3 +105,14 @@ def test_full_run_reports_the_scoring_run(spark, fresh_lake, data_root):
     assert report.select("run_id").distinct().count() == 1
     # Requests with missing features have no class.
     assert 90 < report.agg(F.sum("share_percent")).first()[0] <= 100
+
+
+def test_layers_are_readable_by_name_after_each_run(spark, fresh_lake, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/specimens.parquet")
+    raw.write.parquet(f"{tmp_path}/specimens.parquet")
+    first = {r["layer"]: r for r in layers.publish_named_tables(spark, str(tmp_path)).collect()}
+    assert first["bronze"]["row_count"] == raw.count() == spark.table(first["bronze"]["table_name"]).count()
+    assert [first[layer]["column_count"] for layer in ("bronze", "silver", "gold")] == [9, 9, 6]
+    raw.write.mode("append").parquet(f"{tmp_path}/specimens.parquet")
+    second = {r["layer"]: r for r in layers.publish_named_tables(spark, str(tmp_path)).collect()}
+    assert second["silver"]["row_count"] == 2 * first["silver"]["row_count"]

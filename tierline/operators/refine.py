@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import all_of, is_positive, is_present
@@ -100,3 +100,38 @@ def rename_features(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 def present_all(cols: list[str]) -> Column:
     """True when every column is neither NULL nor NaN."""
     return all_of([F.coalesce(is_present(c), F.lit(False)) for c in cols])
+
+
+def clean_label(col: str) -> Column:
+    """A label in lower case without invisible format characters and white space around it."""
+    visible = F.regexp_replace(col, r"\p{Cf}", "")
+    return F.lower(F.regexp_replace(visible, r"(?U)^\s+|\s+$", ""))
+
+
+def rejection_reasons(measurements: list[str], label: str, classes: list[str]) -> Column:
+    """Why a row with a cleaned label cannot be used; empty for a good row."""
+    def measured(m: str) -> Column:
+        missing = F.when(F.col(m).isNull() | F.isnan(m), F.lit(f"{m} is missing"))
+        return missing.when(F.col(m) == float("inf"), F.lit(f"{m} is infinite")).when(F.col(m) <= 0, F.lit(f"{m} is not positive"))
+
+    labelled = F.when(F.col(label).isNull(), F.lit(f"{label} is missing")).when(~F.col(label).isin(classes), F.lit(f"{label} is unknown"))
+    return F.array_compact(F.array(*[measured(m) for m in measurements], labelled))
+
+
+def latest_versions(deliveries: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Each key's newest row. A max over a struct aggregates before the shuffle, so a key delivered often is cheap."""
+    rest = [c for c in deliveries.columns if c != key and c not in order]
+    newest = deliveries.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("__row"))
+    return newest.select(key, "__row.*").select(*deliveries.columns)
+
+
+def version_history(deliveries: DataFrame, key: str, at: str, batch: str) -> DataFrame:
+    """Number the versions of each key and add how long each was valid.
+
+    A key has one version per batch at most, so no window holds more rows than there are batches.
+    """
+    versions = Window.partitionBy(key).orderBy(at, batch)
+    numbered = deliveries.dropDuplicates([key, batch]).withColumns({
+        "version_no": F.row_number().over(versions).cast("long"), "valid_to": F.lead(at).over(versions),
+        "is_current": F.lead(F.lit(True)).over(versions).isNull()})
+    return numbered.select(*deliveries.columns, "version_no", "valid_to", "is_current")

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions import utc_date
 from tierline.operators.profile import group_summary
 from tierline.operators.quality import (
     ERROR,
@@ -24,11 +25,13 @@ from tierline.operators.quality import (
     silver_quality_report,
     verdict_of,
 )
-from tierline.operators.refine import clean_measurements, stamp_lineage
+from tierline.operators.refine import (clean_label, clean_measurements, latest_versions, rejection_reasons, stamp_lineage,
+                                       version_history)
 from tierline.plans.monitor import RunMonitor, tracked
 from tierline.session import Lakehouse, materialize, new_run_id
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SPECIMEN_COLUMNS, SPECIMENS
-from tierline.sources.sinks import append_rows, read_appended, read_current, table_exists, write_overwrite, write_snapshot
+from tierline.sources.sinks import (append_rows, append_unseen, publish_name, read_appended, read_current, table_exists, write_overwrite,
+                                    write_snapshot)
 from tierline.sources.tables import ingest, stored_columns
 
 BRONZE_TABLE = "main.bronze.specimens"
@@ -216,16 +219,72 @@ def specimen_upsert(spark: SparkSession, deliveries: DataFrame, lakehouse: Lakeh
                     table: str = "specimens_current") -> DataFrame:
     """Merge deliveries into a current table with one row per sample.
 
-    The latest delivery wins: greatest ingested_at, then greatest batch_id. The
-    choice is a max over a struct, so it is commutative and idempotent (merge
-    order and repeated batches do not matter) and it aggregates map-side, so a
-    sample delivered many times costs one partial row per task. Samples of a delivery
-    are spread over the whole table, so the table is written anew as a whole.
+    The latest delivery wins: greatest ingested_at, then greatest batch_id, so merge order and
+    repeated batches do not matter. Samples of a delivery are spread over the whole table, so
+    the table is written anew as a whole.
     """
     path = lakehouse.table(table)
     incoming = deliveries.select(*SPECIMEN_COLUMNS)
     if table_exists(spark, path):
         incoming = read_current(spark, path, SPECIMENS).unionByName(incoming)
-    rest = [c for c in SPECIMEN_COLUMNS if c not in ("sample_id", "ingested_at", "batch_id")]
-    latest = incoming.groupBy("sample_id").agg(F.max(F.struct("ingested_at", "batch_id", *rest)).alias("__row"))
-    return write_overwrite(latest.select("sample_id", "__row.*").select(*SPECIMEN_COLUMNS), path)
+    return write_overwrite(latest_versions(incoming, "sample_id", ["ingested_at", "batch_id"]), path)
+
+
+def specimen_history(deliveries: DataFrame, lakehouse: Lakehouse, table: str = "specimen_deliveries") -> DataFrame:
+    """Keep every delivery of a sample once and return all versions with the time each was valid.
+
+    Validity follows from the stored deliveries, so a batch that arrives late takes its place by
+    time without any stored row being changed.
+    """
+    dated = deliveries.dropDuplicates(["sample_id", "batch_id"]).withColumn("delivered_on", utc_date("ingested_at"))
+    stored = append_unseen(dated, lakehouse.table(table), ["sample_id", "batch_id"], "delivered_on")
+    return version_history(stored.select(*deliveries.columns), "sample_id", "ingested_at", "batch_id")
+
+
+def curated_species_summary(deliveries: DataFrame, lakehouse: Lakehouse, monitor: RunMonitor | None = None) -> DataFrame:
+    """Mean measurements per species over each sample's newest row, with labels cleaned.
+
+    Publishes the accepted rows, the quarantined ones with their reasons, and the summary. The
+    published summary is only replaced if every expected class is present.
+    """
+    with tracked(_monitor(deliveries.sparkSession, lakehouse, monitor), "curated_species_summary") as run:
+        current = latest_versions(deliveries, "sample_id", ["ingested_at", "batch_id"]).withColumn(LABEL, clean_label(LABEL))
+        judged = materialize(current.withColumn("reasons", rejection_reasons(MEASUREMENTS, LABEL, EXPECTED_CLASSES)), "judged-specimens")
+        accepted = write_overwrite(judged.filter(F.size("reasons") == 0).drop("reasons"), lakehouse.table("curated_specimens"))
+        write_overwrite(judged.filter(F.size("reasons") > 0), lakehouse.table("quarantined_specimens"))
+        summary = materialize(group_summary(accepted, LABEL, MEASUREMENTS).select(*GOLD_COLUMNS), "curated-summary")
+        missing = set(EXPECTED_CLASSES) - {r[LABEL] for r in summary.select(LABEL).collect()}  # three rows at most
+        if missing:
+            run.problem = f"no accepted rows of {', '.join(sorted(missing))}; the published summary stays"
+        else:
+            write_overwrite(summary, lakehouse.table("curated_species_summary"))
+    return summary
+
+
+def publish_named_tables(spark: SparkSession, raw_path: str, lakehouse: Lakehouse, database: str,
+                         policy: GatePolicy = GatePolicy()) -> dict[str, str]:
+    """Refresh the layers and give each its name in the catalog once it has passed its gate; returns layer to name."""
+    monitor, paths = RunMonitor(spark, lakehouse), LayerPaths(lakehouse)
+    names = {layer: f"{database}.{layer}_{kind}" for layer, kind in (("bronze", "specimens"), ("silver", "specimens"), ("gold", "species_summary"))}
+    bronze = bronze_ingest(spark, raw_path, lakehouse, policy=policy, monitor=monitor)
+    publish_name(spark, paths.bronze, names["bronze"])
+    silver = silver_transform(spark, lakehouse, policy=policy, monitor=monitor, bronze=bronze)
+    publish_name(spark, paths.silver, names["silver"])
+    gold_aggregate(spark, lakehouse, policy=policy, monitor=monitor, silver=silver)
+    publish_name(spark, paths.gold, names["gold"])
+    return names
+
+
+def log_quality_checks(report: DataFrame, monitor: RunMonitor, layer: str = "bronze") -> DataFrame:
+    """Write a layer's quality report to the run log: one verdict and one event per kind of check; returns the events."""
+    rows = report.collect()  # one row per check and column
+
+    def passed(*checks: str) -> bool:
+        return all(r["passed"] for r in rows if r["check_name"] in checks)
+
+    def observed(check: str) -> int:
+        return int(next(r["observed"] for r in rows if r["check_name"] == check))
+
+    return monitor.quality_results(layer, passed("verdict"), {
+        "record_count": observed("row_count"), "species_count": observed("class_count"), "null_checks_passed": passed("null_count"),
+        "schema_valid": passed("exact_columns"), "positive_values": passed("min_positive")})

@@ -12,7 +12,7 @@ import socket
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import utc_date
@@ -54,13 +54,14 @@ class RunMonitor:
         row.update(fields)
         self._pending.append(tuple(row[n] for n in LOG_EVENTS.fieldNames()))
 
-    def flush(self) -> None:
-        """Append the pending events to the run log in one small write."""
+    def flush(self) -> DataFrame | None:
+        """Append the pending events to the run log in one small write; returns them."""
         if not self._pending:
-            return
+            return None
         rows, self._pending = self._pending, []
         df = self.spark.createDataFrame(rows, LOG_EVENTS)
         append_rows(df.withColumn("event_date", utc_date(F.col("ts"))), self.lakehouse.run_log, ["event_date"])
+        return df
 
     def started(self, pipeline: str) -> None:
         self._emit("INFO", MONITORING_LOGGER, f"Pipeline {pipeline} started",
@@ -87,6 +88,16 @@ class RunMonitor:
         self._emit("INFO" if passed else "WARN", MONITORING_LOGGER, f"Data quality check for {table}: {status}",
                    table_name=table, pipeline_name=pipeline)
 
+    def quality_results(self, layer: str, passed: bool, results: dict[str, int | bool]) -> DataFrame | None:
+        """The verdict on a layer and the result of each check, counts also as metric values; returns the events."""
+        self.flush()
+        self._emit("INFO" if passed else "WARNING", MONITORING_LOGGER, f"Data quality check for {layer}: {'PASSED' if passed else 'FAILED'}", table_name=layer)
+        for check, result in results.items():
+            name = f"data_quality.{layer}.{check}"
+            self._emit("INFO", METRICS_LOGGER, f"{name}={result}", table_name=layer, metric_name=name,
+                       metric_value=None if isinstance(result, bool) else float(result))
+        return self.flush()
+
     def model_metrics(self, model: str, metrics: dict[str, float], pipeline: str | None = None) -> None:
         self._emit("INFO", MONITORING_LOGGER, f"Model metrics logged for {model}", pipeline_name=pipeline)
         for name, value in metrics.items():
@@ -107,6 +118,7 @@ class tracked:
         self.monitor = monitor
         self.pipeline = pipeline
         self.record_count: int | None = None
+        self.problem: str | None = None  # set by a job that ends in order but could not publish
 
     def __enter__(self) -> "tracked":
         self.start = _now()
@@ -114,7 +126,9 @@ class tracked:
         return self
 
     def __exit__(self, exc_type, exc, tb) -> bool:
-        if exc is None:
+        if exc is None and self.problem:
+            self.monitor.failed(self.pipeline, self.problem)
+        elif exc is None:
             elapsed = (_now() - self.start).total_seconds()
             self.monitor.succeeded(self.pipeline, elapsed, self.record_count)
         else:

@@ -10,8 +10,9 @@ from tierline.operators import quality
 from tierline.operators.profile import distinct_values, group_summary, rank_counts, value_counts
 from tierline.operators.refine import clean_measurements, row_quality_score
 from tierline.plans import layers
+from tierline.plans.monitor import RunMonitor
 from tierline.sources.schemas import LABEL, MEASUREMENTS
-from tierline.sources.tables import read_input, stored_columns
+from tierline.sources.tables import read_input, scan_table, stored_columns
 
 
 def _raw_path(data_dir: str) -> str:
@@ -308,3 +309,72 @@ UNION ALL SELECT 'gold', 'verdict', NULL, NULL, 'error',
   AND groups_ok FROM a
 """
 
+
+def specimen_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of a sample with the time it was valid."""
+    return layers.specimen_history(read_input(spark, data_dir, "specimens"), layers.lakehouse_for_input(spark, data_dir))
+
+
+SPECIMEN_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (sample_id, batch_id) * FROM specimens)
+SELECT *, row_number() OVER w AS version_no, lead(ingested_at) OVER w AS valid_to, lead(true) OVER w IS NULL AS is_current
+FROM d WINDOW w AS (PARTITION BY sample_id ORDER BY ingested_at, batch_id)
+"""
+
+
+def curated_species_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean measurements of the three species over each sample's newest usable row."""
+    return layers.curated_species_summary(read_input(spark, data_dir, "specimens"), layers.lakehouse_for_input(spark, data_dir))
+
+
+_SPACES = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+CURATED_SPECIES_SUMMARY_SQL = f"""
+WITH c AS (SELECT * REPLACE (lower(regexp_replace(regexp_replace(species, '\\p{{Cf}}', '', 'g'), '^{_SPACES}|{_SPACES}$', '', 'g')) AS species)
+           FROM ({SPECIMEN_UPSERT_SQL}))
+SELECT species, avg(sepal_length) AS avg_sepal_length, avg(sepal_width) AS avg_sepal_width, avg(petal_length) AS avg_petal_length,
+       avg(petal_width) AS avg_petal_width, count(*) AS count_records
+FROM c WHERE species IN ('setosa', 'versicolor', 'virginica') AND {" AND ".join(f"isfinite({m}) AND {m} > 0" for m in MEASUREMENTS)}
+GROUP BY species
+"""
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three layers under catalog names; returns what a reader finds under each."""
+    lake = layers.lakehouse_for_input(spark, data_dir)
+    names = layers.publish_named_tables(spark, _raw_path(data_dir), lake, f"tierline_{lake.root.rsplit('/', 1)[1]}")
+    found = [(layer, name, scan_table(spark, name).count(), len(scan_table(spark, name).columns)) for layer, name in names.items()]
+    return spark.createDataFrame(found, "layer string, table_name string, row_count bigint, column_count int")
+
+
+def quality_check_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the outcome of the bronze checks to the run log and return the events."""
+    monitor = RunMonitor(spark, layers.lakehouse_for_input(spark, data_dir))
+    events = layers.log_quality_checks(bronze_quality_report(spark, data_dir), monitor)
+    return events.select("logger", "level", "message", "metric_name", "metric_value")
+
+
+def _check_sql(name: str, value: str, number: str = "NULL") -> str:
+    key = f"data_quality.bronze.{name}"
+    return f"SELECT 'app.metrics', 'INFO', '{key}=' || {value}, '{key}', CAST({number} AS DOUBLE) FROM r"
+
+
+def _all_passed_sql(check: str) -> str:
+    return f"CASE WHEN bool_and(passed) FILTER (WHERE check_name = '{check}') THEN 'True' ELSE 'False' END"
+
+
+def _observed_sql(check: str) -> str:
+    return f"max(observed) FILTER (WHERE check_name = '{check}')"
+
+
+QUALITY_CHECK_EVENTS_SQL = f"""
+WITH r AS ({BRONZE_QUALITY_REPORT_SQL})
+SELECT 'app.monitoring' AS logger, CASE WHEN passed THEN 'INFO' ELSE 'WARNING' END AS level,
+  'Data quality check for bronze: ' || CASE WHEN passed THEN 'PASSED' ELSE 'FAILED' END AS message,
+  CAST(NULL AS VARCHAR) AS metric_name, CAST(NULL AS DOUBLE) AS metric_value FROM r WHERE check_name = 'verdict'
+UNION ALL {_check_sql("record_count", f"CAST({_observed_sql('row_count')} AS BIGINT)", _observed_sql("row_count"))}
+UNION ALL {_check_sql("species_count", f"CAST({_observed_sql('class_count')} AS BIGINT)", _observed_sql("class_count"))}
+UNION ALL {_check_sql("null_checks_passed", _all_passed_sql("null_count"))}
+UNION ALL {_check_sql("schema_valid", _all_passed_sql("exact_columns"))}
+UNION ALL {_check_sql("positive_values", _all_passed_sql("min_positive"))}
+"""

@@ -12,7 +12,7 @@ from tierline.operators import runlog
 from tierline.operators.ranking import approx_quantiles, exact_quantiles
 from tierline.plans.layers import lakehouse_for_input
 from tierline.sources.schemas import LOG_EVENT_COLUMNS
-from tierline.sources.sinks import append_unseen
+from tierline.sources.sinks import append_unseen, read_current, table_exists, write_overwrite
 from tierline.sources.tables import read_input
 
 
@@ -385,3 +385,48 @@ SELECT pipeline_name, count(*) AS runs, count(*) FILTER (WHERE end_status = 'Suc
   max(CASE WHEN end_status = 'Failed' THEN ended_at END) AS last_failed_at
 FROM r GROUP BY pipeline_name
 """
+
+
+#: Each dashboard panel with its operator and the columns that hold its bucket, term, level and value.
+PANELS = {
+    "status_overview": (runlog.status_overview, None, "pipeline_status", None, "event_count"),
+    "quality_timeline": (runlog.quality_timeline, "bucket_start", "table_name", None, "event_count"),
+    "execution_timeline": (runlog.execution_timeline, "bucket_start", "pipeline_name", None, "event_count"),
+    "metric_trend": (runlog.metric_trend, "bucket_start", "metric_name", None, "avg_value"),
+    "error_breakdown": (runlog.error_breakdown, None, "pipeline_name", "level", "event_count"),
+}
+
+
+def monitoring_refresh(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF) -> DataFrame:
+    """Load the run log, remove expired events and rebuild every dashboard panel from what is kept.
+
+    New and stored events are published together in one write, which all panels read.
+    """
+    lake, events = lakehouse_for_input(spark, data_dir), _events(spark, data_dir)
+    path = lake.table("monitored_events")
+    if table_exists(spark, path):
+        events = events.unionByName(read_current(spark, path, events.schema))
+    kept = runlog.retain_logs(runlog.distinct_events(events), as_of).drop("tier").withColumn("event_date", utc_date("ts"))
+    kept = write_overwrite(kept.repartition("event_date", F.pmod("event_id", F.lit(4))), path, ["event_date"]).select(*LOG_EVENT_COLUMNS)
+    result = None
+    for name, (panel, bucket, term, level, value) in PANELS.items():
+        rows = write_overwrite(panel(kept), lake.table(f"panel_{name}"))
+        rows = rows.select(F.lit(name).alias("panel"), (F.col(bucket) if bucket else F.lit(None)).cast("timestamp").alias("bucket_start"),
+                           F.col(term).alias("term"), (F.col(level) if level else F.lit(None)).cast("string").alias("level"),
+                           F.col(value).cast("double").alias("value"))
+        result = rows if result is None else result.union(rows)
+    return result
+
+
+def _panel_sql(name: str, sql: str) -> str:
+    _, bucket, term, level, value = PANELS[name]
+    return (f"SELECT '{name}' AS panel, CAST({bucket or 'NULL'} AS TIMESTAMPTZ) AS bucket_start, {term} AS term, "
+            f"CAST({level or 'NULL'} AS VARCHAR) AS level, CAST({value} AS DOUBLE) AS value FROM ({sql.replace('FROM log_events', 'FROM kept')})")
+
+
+MONITORING_REFRESH_SQL = f"""
+WITH kept AS (SELECT * FROM log_events WHERE epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch_us(ts) < 30 * 86400000000)
+{" UNION ALL ".join(_panel_sql(name, sql) for name, sql in (
+    ("status_overview", STATUS_OVERVIEW_SQL), ("quality_timeline", QUALITY_TIMELINE_SQL), ("execution_timeline", EXECUTION_TIMELINE_SQL),
+    ("metric_trend", METRIC_TREND_SQL), ("error_breakdown", ERROR_BREAKDOWN_SQL)))}
+"""

@@ -117,3 +117,11 @@ def write_snapshot(df: DataFrame, path: str, run_id: str, run_col: str = "run_id
     folder = f"{path}/{run_col}={run_id}"
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder).withColumn(run_col, F.lit(run_id))
+
+
+def publish_name(spark: SparkSession, path: str, name: str) -> None:
+    """Let ``name`` (database.table) stand for the newest finished write of the table at ``path``."""
+    database = name.split(".")[0]
+    folder = _finished_writes(spark, path)[-1].replace("`", "``")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
