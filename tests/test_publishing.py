@@ -6,10 +6,10 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.plans.layers import QualityGateError, bronze_ingest as publish_bronze
+from tierline.plans.layers import QualityGateError, bronze_ingest as publish_bronze, catalog_database, lakehouse_for_input
 from tierline.plans.registry import Registry
 from tierline.plans.scoring import resolve_model
-from tierline.queries import end_to_end, layers, runlog, streams
+from tierline.queries import classify, end_to_end, layers, runlog, streams
 from tierline.session import Lakehouse, materialize, path_exists, remove_intermediates
 from tierline.sources import sinks
 
@@ -116,3 +116,18 @@ def test_layers_are_readable_by_name_after_each_run(spark, fresh_lake, data_root
     raw.write.mode("append").parquet(f"{tmp_path}/specimens.parquet")
     second = {r["layer"]: r for r in layers.publish_named_tables(spark, str(tmp_path)).collect()}
     assert second["silver"]["row_count"] == 2 * first["silver"]["row_count"]
+
+
+def test_expired_dates_leave_the_log_and_live_files_stay(spark, fresh_lake, data_root):
+    dates = runlog.retention_partition_drop(spark, f"{data_root}/sf0.001").collect()
+    live = {r["event_date"]: r["event_count"] for r in dates if not r["dropped"]}
+    name = f"{catalog_database(lakehouse_for_input(spark, f'{data_root}/sf0.001'))}.dated_log"
+    assert {r["event_date"]: r["count"] for r in spark.table(name).groupBy("event_date").count().collect()} == live
+    assert 0 < len(live) < len(dates)
+
+
+def test_training_reports_every_class(spark, fresh_lake, data_root):
+    rows = classify.training_class_report(spark, f"{data_root}/sf0.001").collect()
+    summary = {r["class_name"]: r for r in rows if r["scope"] == "summary"}
+    assert sum(r["support"] for r in rows if r["scope"] == "class") == summary["accuracy"]["support"] > 0
+    assert summary["weighted avg"]["recall"] == pytest.approx(summary["accuracy"]["f1_score"])

@@ -24,6 +24,7 @@ PAIRS = [
     (scoring, "feature_histogram"), (scoring, "feature_correlations"), (scoring, "predicted_class_means"),
     (scoring, "class_points"), (scoring, "preview_predictions"), (scoring, "prediction_run_summary"),
     (layers, "specimen_history"), (layers, "curated_species_summary"), (layers, "quality_check_events"), (runlog, "monitoring_refresh"),
+    (runlog, "retention_partition_drop"),
     (scoring, "dot_product_alerts"), (scoring, "scoring_accuracy"), (scoring, "scoring_run_report"), (scoring, "model_drift_report"),
     (streams, "stream_run_rollup"), (streams, "stream_log_structuring"), (streams, "stream_alert_feed"),
     (streams, "stream_latest_status"),

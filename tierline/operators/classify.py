@@ -129,7 +129,19 @@ def weighted_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
 def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     """Per-class rows, then 'accuracy', 'macro avg' and 'weighted avg' rows."""
     m = per_class_metrics(df, label, pred)
-    classes = m.select("class_name", "precision", "recall", "f1_score", "support")
+    return m.select("class_name", "precision", "recall", "f1_score", "support").unionByName(_summary_rows(m))
+
+
+def class_report(df: DataFrame, label: str, pred: str, classes: list[str]) -> DataFrame:
+    """The classification report with a scope, so that labels cannot be taken for summaries, and a row for each known class."""
+    m = materialize(per_class_metrics(df, label, pred), "class-metrics")
+    known = df.sparkSession.createDataFrame([(c,) for c in classes], "class_name string")
+    rows = known.join(m, "class_name", "left").select(
+        F.lit("class").alias("scope"), "class_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("precision", "recall", "f1_score", "support")])
+    return rows.unionByName(_summary_rows(m).withColumn("scope", F.lit("summary")))
+
+
+def _summary_rows(m: DataFrame) -> DataFrame:
     total = F.sum("support")
     summary = m.agg(
         (F.sum("tp") / total).alias("accuracy"), total.cast("long").alias("rows"),
@@ -144,7 +156,7 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     rows = F.array(row("accuracy", F.lit(None), F.lit(None), F.col("accuracy")),
                    row("macro avg", F.col("macro_p"), F.col("macro_r"), F.col("macro_f")),
                    row("weighted avg", F.col("w_p"), F.col("w_r"), F.col("w_f")))
-    return classes.unionByName(summary.select(F.inline(rows)))
+    return summary.select(F.inline(rows))
 
 
 # The classifier: 100 trees, depth 10, leaves of at least one row,

@@ -94,6 +94,11 @@ def lakehouse_for_input(spark: SparkSession, data_dir: str) -> Lakehouse:
     return Lakehouse(f"{base.root}/tierline/{digest}")
 
 
+def catalog_database(lakehouse: Lakehouse) -> str:
+    """The catalog database that holds the names of a lakehouse namespace's tables."""
+    return f"tierline_{lakehouse.root.rsplit('/', 1)[1]}"
+
+
 def write_report(report: DataFrame, lakehouse: Lakehouse, layer: str, run_id: str) -> DataFrame:
     """Persist a quality report as the run's own partition and return it read back."""
     return write_snapshot(report, lakehouse.report(layer), run_id).drop("run_id")

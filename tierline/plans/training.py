@@ -31,6 +31,7 @@ class TrainingResult:
     run_id: str
     version: int
     classes: list[str]
+    class_report: DataFrame
 
 
 def split_input(silver: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -66,8 +67,9 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
         scored = materialize(model.transform(split).select(LABEL, "split", "predicted_class"), "scored")
         acc = {r["split"]: r["accuracy"] for r in
                classify.split_accuracy(scored, LABEL, "predicted_class").collect()}
-        weighted = classify.weighted_metrics(scored.filter(F.col("split") == "test"), LABEL,
-                                             "predicted_class").first()
+        test = scored.filter(F.col("split") == "test")
+        weighted = classify.weighted_metrics(test, LABEL, "predicted_class").first()
+        per_class = write_report(classify.class_report(test, LABEL, "predicted_class", classes), lakehouse, "training_classes", run_id)
         training_date = datetime.now(timezone.utc)
         history_row = spark.createDataFrame(
             [(model_name, training_date, acc.get("test"), weighted["precision"], weighted["recall"],
@@ -92,6 +94,6 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
                    "recall": weighted["recall"], "f1_score": weighted["f1_score"]}
         monitor.model_metrics(model_name, {k: v for k, v in metrics.items() if v is not None}, "model_training")
     out = history_row.select(*METRIC_COLUMNS)
-    return TrainingResult(out, model, run_id, version, classes)
+    return TrainingResult(out, model, run_id, version, classes, per_class)
 
 

@@ -46,6 +46,13 @@ def train_classifier(spark: SparkSession, data_dir: str, model_name: str = train
     return result.metrics
 
 
+def training_class_report(spark: SparkSession, data_dir: str, model_name: str = training.MODEL_NAME) -> DataFrame:
+    """Train the forest on silver; precision, recall, F1 and support of each class on the held-out rows."""
+    result = training.train_classifier(spark, _silver(spark, data_dir), lakehouse_for_input(spark, data_dir),
+                                       _registry(spark, data_dir), model_name)
+    return result.class_report.select("scope", "class_name", "precision", "recall", "f1_score", "support")
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini importance of each measurement in a forest trained on silver."""
     split = training.split_input(_silver(spark, data_dir))

@@ -342,7 +342,7 @@ GROUP BY species
 def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three layers under catalog names; returns what a reader finds under each."""
     lake = layers.lakehouse_for_input(spark, data_dir)
-    names = layers.publish_named_tables(spark, _raw_path(data_dir), lake, f"tierline_{lake.root.rsplit('/', 1)[1]}")
+    names = layers.publish_named_tables(spark, _raw_path(data_dir), lake, layers.catalog_database(lake))
     found = [(layer, name, scan_table(spark, name).count(), len(scan_table(spark, name).columns)) for layer, name in names.items()]
     return spark.createDataFrame(found, "layer string, table_name string, row_count bigint, column_count int")
 

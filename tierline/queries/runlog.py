@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions import token_pattern, utc_date
+from tierline.functions import interval_micros, token_pattern, utc_date
 from tierline.operators import runlog
 from tierline.operators.ranking import approx_quantiles, exact_quantiles
-from tierline.plans.layers import lakehouse_for_input
+from tierline.plans.layers import catalog_database, lakehouse_for_input
+from tierline.session import materialize
 from tierline.sources.schemas import LOG_EVENT_COLUMNS
-from tierline.sources.sinks import append_unseen, read_current, table_exists, write_overwrite
+from tierline.sources.sinks import append_unseen, drop_dates, publish_partitions, read_current, table_exists, write_overwrite
 from tierline.sources.tables import read_input
 
 
@@ -430,3 +431,23 @@ WITH kept AS (SELECT * FROM log_events WHERE epoch_us(TIMESTAMPTZ '2026-05-01 00
     ("status_overview", STATUS_OVERVIEW_SQL), ("quality_timeline", QUALITY_TIMELINE_SQL), ("execution_timeline", EXECUTION_TIMELINE_SQL),
     ("metric_trend", METRIC_TREND_SQL), ("error_breakdown", ERROR_BREAKDOWN_SQL)))}
 """
+
+
+def retention_partition_drop(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF, expire: str = "30 days") -> DataFrame:
+    """Store the log by date under a catalog name, then drop the dates that have expired as a whole."""
+    lake = lakehouse_for_input(spark, data_dir)
+    path, name = lake.table("dated_log"), f"{catalog_database(lake)}.dated_log"
+    events = runlog.distinct_events(_events(spark, data_dir)).withColumn("event_date", utc_date("ts"))
+    write_overwrite(events.repartition("event_date", F.pmod("event_id", F.lit(4))), path, ["event_date"])
+    publish_partitions(spark, path, name)
+    last = (as_of - timedelta(microseconds=interval_micros(expire))).astimezone(timezone.utc).date() - timedelta(days=1)
+    dates = materialize(spark.table(name).groupBy("event_date").agg(F.count(F.lit(1)).alias("event_count"))
+                        .withColumn("dropped", F.col("event_date") <= F.lit(last)), "log-dates")
+    drop_dates(spark, name, "event_date", [r["event_date"] for r in dates.filter("dropped").collect()])  # one row per day
+    return dates
+
+
+RETENTION_PARTITION_DROP_SQL = f"""
+SELECT {_UTC_DAY} AS event_date, count(DISTINCT event_id) AS event_count, {_UTC_DAY} + 1 <= DATE '2026-04-01' AS dropped
+FROM log_events GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,3 +126,18 @@ def publish_name(spark: SparkSession, path: str, name: str) -> None:
     folder = _finished_writes(spark, path)[-1].replace("`", "``")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
+
+
+def publish_partitions(spark: SparkSession, path: str, name: str) -> None:
+    """Register the newest finished write as a partitioned table that the catalog only points to."""
+    folder = _finished_writes(spark, path)[-1]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # external, so its files stay
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    spark.catalog.recoverPartitions(name)
+
+
+def drop_dates(spark: SparkSession, name: str, column: str, dates: list[date]) -> None:
+    """Take whole dates out of a partitioned table; no file is read, changed or deleted."""
+    if dates:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION ({column} = DATE '{d}')" for d in dates))
