@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.llm import similar_texts, substrings
+from tierline.llm import similar_texts, similar_vectors, substrings
 from tierline.llm.components import connected_components
 from tierline.llm.lines import remove_repeated_units
 from tierline.llm.similar_texts import similar_text_groups
@@ -105,6 +105,23 @@ def test_vector_groups_equal_all_pairs(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(900, 907))
 
 
+def test_pairs_are_found_beside_large_labels_and_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "LEAF", 32)
+    rng = np.random.default_rng(8)
+    pairs = np.repeat(rng.standard_normal((320, 24)), 2, axis=0) + rng.standard_normal((640, 24)) * 0.08
+    labels = [0] * 580 + [1] * 60
+    rows = [(i, v.tolist(), n) for i, (v, n) in enumerate(zip(pairs, labels))] + [(1000 + i, pairs[0].tolist(), 0) for i in range(700)]
+    got = {r["vec_id"]: r for r in similar_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    units = np.array([r[1] for r in rows]) / np.linalg.norm([r[1] for r in rows], axis=1)[:, None]
+    labels = np.array([r[2] for r in rows])
+    links = ((units @ units.T >= 0.98) & (labels[:, None] == labels[None, :])).sum(axis=1) - 1
+    counts = np.array([got[r[0]]["n_links"] for r in rows])
+    assert (counts[labels == 1] == links[labels == 1]).all() and links[labels == 1].sum() > 20
+    assert (counts[640:] == links[640:]).all() and {got[i]["component_id"] for i in range(1000, 1700)} == {0}
+    single = (labels == 0) & (links == 1)
+    assert single.sum() > 200 and counts[single].mean() >= 0.95
+
+
 def test_empty_tables(spark, no_documents):
     assert similar_text_groups(no_documents).count() == 0
     assert remove_repeated_substrings(no_documents).count() == 0
