@@ -122,6 +122,15 @@ def test_pairs_are_found_beside_large_labels_and_many_copies(spark, monkeypatch)
     assert single.sum() > 200 and counts[single].mean() >= 0.95
 
 
+def test_a_search_that_misses_too_much_fails(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "LEAF", 32)
+    vectors = np.repeat(np.random.default_rng(9).standard_normal((100, 8)), 2, axis=0)
+    vectors[::2] += 0.001
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    with pytest.raises(RuntimeError, match="audited links"):
+        similar_vector_groups(table, min_recall=1.01, max_rounds=2)
+
+
 def test_empty_tables(spark, no_documents):
     assert similar_text_groups(no_documents).count() == 0
     assert remove_repeated_substrings(no_documents).count() == 0

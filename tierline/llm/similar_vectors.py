@@ -6,7 +6,7 @@ joining each vector's neighbours with one another: a neighbour of a neighbour is
 neighbour. Whenever vectors meet in a task, those at or above the threshold are also joined by
 links. A list that is full of links grows from round to round, and each group of linked vectors
 is at last compared whole, block by block in double precision. A fixed number of vectors is
-compared with the whole table to audit the recall.
+compared with the whole table to audit the recall; while it is too low, new trees are drawn.
 """
 
 from __future__ import annotations
@@ -187,7 +187,7 @@ def whole_groups(points: DataFrame, links: DataFrame, threshold: float) -> DataF
 
 
 def audited_recall(points: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Share of the links of a fixed number of vectors, found by comparing them with all others, that the counts contain."""
+    """Mean share, over a fixed number of vectors, of the links found by comparing one with all others that the counts contain."""
     queries = points.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
     parts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for part in {q["part"] for q in queries}:
@@ -206,8 +206,9 @@ def audited_recall(points: DataFrame, counted: DataFrame, threshold: float) -> f
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(hits))], names=["id"])
 
     truth = points.mapInArrow(compare, "id bigint").groupBy("id").agg(F.count("*").alias("truth"))
-    both = truth.join(counted, "id", "left").agg(F.sum("truth").alias("all"), F.sum(F.least("truth", F.coalesce("n", F.lit(0)))).alias("found")).first()
-    return both["found"] / both["all"] if both["all"] else 1.0
+    share = F.least("truth", F.coalesce("n", F.lit(0))) / F.col("truth")
+    mean = truth.join(counted, "id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if mean is None else mean
 
 
 def linked_groups(points: DataFrame, threshold: float, min_recall: float, max_rounds: int) -> DataFrame:
@@ -217,7 +218,7 @@ def linked_groups(points: DataFrame, threshold: float, min_recall: float, max_ro
     links = found.filter("link").select("id", "other")
     if large.isEmpty():
         return materialize(whole_groups(points, links, threshold), "counted-links")
-    known = links.select("id").union(links.select("other")).distinct().count()
+    known, recall = links.select("id").union(links.select("other")).distinct().count(), 0.0
     for turn in range(1, max_rounds + 1):
         lists = materialize(nearest_lists(found, threshold, NEIGHBOURS << turn), "neighbour-lists")
         fresh = materialize(neighbours_of_neighbours(large, lists, threshold, turn), "neighbours")
@@ -228,9 +229,13 @@ def linked_groups(points: DataFrame, threshold: float, min_recall: float, max_ro
             known = linked
             continue
         blocks = materialize(whole_groups(points, links, threshold), "counted-links")
-        if audited_recall(large, blocks.groupBy("id").agg(F.sum("n").alias("n")), threshold) >= min_recall:
-            break
-    return blocks
+        recall = audited_recall(large, blocks.groupBy("id").agg(F.sum("n").alias("n")), threshold)
+        if recall >= min_recall:
+            return blocks
+        if turn < max_rounds:
+            more = materialize(first_neighbours(large, threshold, turn), "neighbours")
+            found, links = found.unionByName(more), links.union(more.filter("link").select("id", "other"))
+    raise RuntimeError(f"the search found {recall:.3f} of the audited links after {max_rounds} rounds, less than {min_recall}")
 
 
 def similar_vector_groups(df: DataFrame, threshold: float = 0.98, min_recall: float = 0.95, max_rounds: int = 8,
@@ -240,7 +245,8 @@ def similar_vector_groups(df: DataFrame, threshold: float = 0.98, min_recall: fl
     Vectors link when labels and lengths agree and their cosine reaches the threshold. Null and
     zero vectors, those with null or non-finite parts, null labels and null ids link with
     nothing. Ids are whole numbers; rows that repeat an id must be equal and count as one vector.
-    Rounds go on until one finds no further linked vector and the audit reaches ``min_recall``.
+    Rounds go on until one finds no further linked vector and the audit reaches ``min_recall``;
+    if it does not within ``max_rounds``, a RuntimeError tells the recall.
     """
     rows = materialize(usable_vectors(df, vec_id, vector, label).dropDuplicates(["id"]), "vectors")
     firsts = rows.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")).drop("digest")
