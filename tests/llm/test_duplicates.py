@@ -83,12 +83,18 @@ def test_maximal_repeats_have_all_occurrences():
 def test_repeated_lines_keep_their_first_place(spark):
     rows = [(2, "one two three four five\nown line of the second text\n"), (1, "ONE  two three four five\nshort\nshort\n"), (3, None), (4, ""),
             (5, "own line of the second text"), (None, "first of all by its missing id\n"), (6, "first of all by its missing id\nx")]
-    got = {r["doc_id"]: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed", F.lit(1))).collect()}
+    got = {r["doc_id"]: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed", F.lit(1)), min_words=5).collect()}
     assert got[1]["text"] == rows[1][1] and got[None]["text"] == rows[5][1] and got[3]["text"] is None and got[4]["text"] == ""
     assert got[2]["text"] == "own line of the second text\n" and [tuple(s) for s in got[2]["removed"]] == [(0, 24)]
     assert got[5]["text"] == "" and got[6]["text"] == "x" and got[6]["n_removed"] == 1
 
 
+def test_short_lines_and_lines_without_spaces_are_removed_too(spark):
+    rows = [(1, "Home\n\n版权所有。保留一切权利。\nfirst\n"), (2, "home\n\nsecond\n版权所有。保留一切权利。\nsecond\n")]
+    got = {r["doc_id"]: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1]["text"] == rows[0][1] and got[2]["text"] == "\nsecond\n" and got[2]["n_removed"] == 3
+
+
 def test_vector_groups_equal_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 16))

@@ -34,14 +34,14 @@ def unit_digest(unit: str, min_words: int) -> bytes | None:
     return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if len(words) >= min_words else None
 
 
-def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the first occurrence of every line or paragraph and cut out all later ones.
 
     Units are compared without regard to case and spacing. The first occurrence is the one
     in the smallest document id, then at the smallest offset. Adds ``removed``, the cut
     [start, end) character ranges of the original text, and ``n_removed``, their number.
 
-    Units below ``min_words`` words, null and empty texts stay. Rows that repeat a document
+    Blank units, those below ``min_words`` words, null and empty texts stay. Rows that repeat a document
     id count as one document, a null id comes first, and columns called removed or n_removed are replaced.
     """
 
