@@ -77,6 +77,18 @@ def test_surrogates_are_consistent_and_keep_the_form(spark, odd_documents):
     assert replace_entities(odd_documents, b"k").filter("n_replaced > 0").count() == 0
 
 
+def test_all_forms_of_a_name_are_replaced_alike(spark):
+    # Invented people.
+    rows = [(1, "Mr. John Smith came. Smith said that John Smith, or JOHN, knew Mrs. Smith."), (2, "Sir John met Ms. Lee\nThe end. Then the smith left."), (3, "Smith and John")]
+    got = {r["doc_id"]: r for r in replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), b"made up").collect()}
+    new = re.fullmatch(r"Mr\. ([\w-]+) ([\w-]+) came\. ([\w-]+) said that ([\w-]+) ([\w-]+), or ([\w-]+), knew Mrs\. ([\w-]+)\.", got[1]["text"])
+    given, family = new[1], new[2]
+    assert not {"john", "smith"} & {given.lower(), family.lower()} and given != family and got[1]["n_replaced"] == 5
+    assert new.groups() == (given, family, family, given, family, given.upper(), family)
+    assert got[2]["text"].startswith(f"Sir {given} met Ms. ") and got[2]["text"].endswith("\nThe end. Then the smith left.")
+    assert got[3]["text"] == rows[2][1]
+
+
 def test_different_values_stay_different():
     assert sorted(keyed_permutation(i, 1000, b"k", "x") for i in range(1000)) == list(range(1000))
     phones = {surrogate("phone", f"555-010-{i:04d}", b"k", 0) for i in range(3000)}

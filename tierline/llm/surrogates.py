@@ -3,8 +3,8 @@
 Each detected value gets one replacement for the whole corpus, so mentions of the same
 person or address still refer to each other. Letters stay letters, digits stay digits and
 punctuation stays: a keyed permutation over all values of the same shape makes two values
-of one shape differ after replacement too. Names come from lists of the same script and
-gender. Replacements that would collide with each other or with a real value are drawn
+of one shape differ after replacement too. Names are replaced word by word, so that all forms
+of a name agree, from lists of the same script and gender. Replacements that would collide with each other or with a real value are drawn
 again until none does.
 """
 
@@ -57,11 +57,20 @@ PATTERNS = {
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
 }
+WORD = re.compile(r"\w+")
 NAMES = {g: re.compile(rf"(?<!\w)(?:{'|'.join(sorted(t, key=len, reverse=True))})\.?\s+({NAME_WORD}(?:\s{NAME_WORD}){{0,2}})") for g, t in TITLES.items()}
 
 
-def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, kind) of every detected value; of overlapping ones the first kind listed wins."""
+Part = tuple[int, int, str, str]
+
+
+def find_entities(text: str) -> list[list[Part]]:
+    """The parts (start, end, kind, role) of every detected value; only names have several, one for each word.
+
+    Of overlapping values the first kind listed wins. A name is detected after a form of address;
+    its words are then names wherever the text has them with a capital. The role of a
+    word is given or family name, with the gender.
+    """
     found: list[tuple[int, int, str]] = []
     has_digit = re.search(r"\d", text) is not None
     for kind, pattern in PATTERNS.items():
@@ -70,7 +79,7 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
         group = pattern.groups
         found += [(*m.span(group), kind) for m in pattern.finditer(text)]
     for gender, pattern in NAMES.items():
-        found += [(*m.span(1), f"name-{gender}") for m in pattern.finditer(text)]
+        found += [(m.start(1), name_end(text, *m.span(1)), f"name-{gender}") for m in pattern.finditer(text)]
     order = {k: i for i, k in enumerate(PATTERNS)}
     taken: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda f: (f[0], order.get(f[2], 9), -f[1])):
@@ -78,7 +87,42 @@ def find_entities(text: str) -> Iterator[tuple[int, int, str]]:
             taken.append((start, end, kind))
         elif order.get(kind, 9) < order.get(taken[-1][2], 9):
             taken[-1] = (start, end, kind)
-    yield from taken
+    entities = [name_words(text, *t) if t[2].startswith("name") else [(*t, t[2])] for t in taken]
+    if any(e[0][2] == "name" for e in entities):
+        entities = sorted(entities + other_mentions(text, entities))
+    return entities
+
+
+def name_end(text: str, start: int, end: int) -> int:
+    """A capital after a line break may begin a sentence: a word there that the text also has in lower case is no name."""
+    for m in re.finditer(r"\n(\w+)", text[start:end]):
+        if re.search(rf"(?<!\w){m[1].lower()}(?!\w)", text):
+            return start + m.start()
+    return end
+
+
+def name_words(text: str, start: int, end: int, kind: str) -> list[Part]:
+    """The words of a name after a form of address; the last one is the family name."""
+    last = max(m.end() for m in re.finditer(r"\s|^", text[start:end])) + start
+    return [(m.start(), m.end(), "name", f"{'family' if m.start() >= last else 'given'}-{kind[-1]}") for m in WORD.finditer(text, start, end)]
+
+
+def other_mentions(text: str, entities: list[list[Part]]) -> list[list[Part]]:
+    """Where else the words of the detected names stand; words in a row are one mention."""
+    names = {text[start:end].lower() for parts in entities for start, end, kind, _ in parts if kind == "name"}
+    covered, at = sorted((parts[0][0], parts[-1][1]) for parts in entities), 0
+    mentions: list[list[Part]] = []
+    for m in WORD.finditer(text):
+        while at < len(covered) and covered[at][1] <= m.start():
+            at += 1
+        if not m.group()[0].isupper() or m.group().lower() not in names or at < len(covered) and covered[at][0] < m.end():
+            continue
+        part = (m.start(), m.end(), "name", "family-f")  # the least of all roles: those after a form of address count
+        if mentions and re.fullmatch(r"\s+|-", text[mentions[-1][-1][1]:m.start()]):
+            mentions[-1].append(part)
+        else:
+            mentions.append([part])
+    return mentions
 
 
 def keyed_permutation(value: int, size: int, key: bytes, label: str) -> int:
@@ -125,22 +169,17 @@ def luhn(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
-    """The replacement of a lower-case value; ``attempt`` draws another one."""
+    """The replacement of a lower-case value, for a name of one word in its role; ``attempt`` draws another one."""
     label = f"{kind}|{attempt}"
-    if kind.startswith("name"):
+    if kind.startswith(("given", "family")):
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        words = len(value.split())
-        families, given = FAMILY[script, kind[-1]], GIVEN[script, kind[-1]]
+        names = (GIVEN if kind.startswith("given") else FAMILY)[script, kind[-1]]
         draw = int.from_bytes(hashlib.blake2b(f"{label}|{value}".encode(), key=key[:64], digest_size=16).digest(), "big")
-        parts = []
-        for _ in range(words - 1):
-            draw, i = divmod(draw, len(given))
-            parts.append(given[i])
         draws = []
-        for _ in range(1 + min(attempt, 8)):  # every repeated draw adds a part to the family name, so room never runs out
-            draw, i = divmod(draw, len(families))
-            draws.append(families[i])
-        return " ".join([*parts, "-".join(draws)])
+        for _ in range(1 + min(attempt, 8)):  # every repeated draw adds a part to the name, so room never runs out
+            draw, i = divmod(draw, len(names))
+            draws.append(names[i])
+        return "-".join(draws)
     if kind == "address":
         number = int.from_bytes(bytes(int(p) for p in value.split(".")), "big")
         return ".".join(map(str, keyed_permutation(number, 1 << 32, key, label).to_bytes(4, "big")))
@@ -170,21 +209,22 @@ def in_case_of(original: str, replacement: str) -> str:
     return replacement
 
 
-ENTITY_FIELDS = [T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())]
+ENTITY_FIELDS = [T.StructField("kind", T.StringType()), T.StructField("value", T.StringType()), T.StructField("role", T.StringType())]
 
 
 def entity_values(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """One row per detected value of each text, in lower case and once per text."""
+    """One row per detected value and role of each text, in lower case and once per text."""
 
     def prepare() -> Callable[[pa.Array], tuple]:
         def compute(texts: pa.Array) -> tuple:
-            rows, kinds, values = [], [], []
+            rows, kinds, values, roles = [], [], [], []
             for row, body in enumerate(texts.to_pylist()):
-                for kind, value in dict.fromkeys((k, body[a:b].lower()) for a, b, k in find_entities(body or "")):
+                for kind, value, role in dict.fromkeys((k, body[a:b].lower(), r) for parts in find_entities(body or "") for a, b, k, r in parts):
                     rows.append(row)
                     kinds.append(kind)
                     values.append(value)
-            return rows, {"kind": pa.array(kinds, pa.string()), "value": pa.array(values, pa.string())}
+                    roles.append(role)
+            return rows, {"kind": pa.array(kinds, pa.string()), "value": pa.array(values, pa.string()), "role": pa.array(roles, pa.string())}
 
         return compute
 
@@ -195,13 +235,14 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """One replacement per distinct (kind, value), all different and none equal to a real value of the table."""
 
     @F.udf("string")
-    def draw(kind: str, value: str, attempt: int) -> str:
-        return surrogate(kind, value, key, attempt)
+    def draw(role: str, value: str, attempt: int) -> str:
+        return surrogate(role, value, key, attempt)
 
-    known = materialize(entities.select("kind", "value").distinct(), "entities")
+    # A word that is a given name somewhere keeps that role everywhere.
+    known = materialize(entities.groupBy("kind", "value").agg(F.max("role").alias("role")), "entities")
     settled, waiting, attempt = None, known, 0
     while True:
-        drawn = waiting.withColumn("surrogate", draw("kind", "value", F.lit(attempt)))
+        drawn = waiting.withColumn("surrogate", draw("role", "value", F.lit(attempt)))
         folded = F.lower("surrogate")
         first = drawn.groupBy(folded.alias("__s")).agg(F.min(F.struct("kind", "value")).alias("__first"))
         taken = known.select(F.col("value").alias("__s")).distinct()
@@ -209,11 +250,11 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             taken = taken.union(settled.select(F.lower("surrogate"))).distinct()
         judged = (drawn.withColumn("__s", folded).join(first, "__s").join(taken.withColumn("__taken", F.lit(True)), "__s", "left")
                   .withColumn("free", F.col("__taken").isNull() & (F.col("__first") == F.struct("kind", "value")))
-                  .select("kind", "value", "surrogate", "free"))
+                  .select("kind", "value", "role", "surrogate", "free"))
         judged = materialize(judged, "surrogates")
-        good = judged.filter("free").drop("free")
+        good = judged.filter("free").drop("free", "role")
         settled = good if settled is None else settled.unionByName(good)
-        waiting, attempt = judged.filter("not free").select("kind", "value"), attempt + 1
+        waiting, attempt = judged.filter("not free").select("kind", "value", "role"), attempt + 1
         if waiting.isEmpty():
             return settled
 
@@ -251,10 +292,12 @@ def replace_entities(df: DataFrame, key: bytes, text: str = "text") -> DataFrame
 
 def spliced(body: str, replacements: dict[str, str]) -> tuple[str, int]:
     parts, at, count = [], 0, 0
-    for start, end, kind in find_entities(body):
-        new = replacements[f"{kind} {body[start:end].lower()}"]
-        parts += [body[at:start], in_case_of(body[start:end], new)]
-        at, count = end, count + 1
+    for entity in find_entities(body):
+        for start, end, kind, _ in entity:
+            new = replacements[f"{kind} {body[start:end].lower()}"]
+            parts += [body[at:start], in_case_of(body[start:end], new)]
+            at = end
+        count += 1
     return "".join([*parts, body[at:]]), count
 
 
