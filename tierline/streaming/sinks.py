@@ -19,7 +19,8 @@ class UpdateLog:
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        # The shuffle lets the batch's own tasks run in parallel, and the files hold whole keys.
+        batch.repartition(*self.keys).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         """One row per key: the values written by the latest batch (a map-side max per key)."""
