@@ -22,9 +22,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies, and one row of each id."""
     copies = similar_text_groups(docs).filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies.distinct().hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies.distinct().hint("shuffle_hash"), "doc_id", "left_anti")
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())  # rows without an id all stay
+    return kept.withColumn("__unnamed", unnamed).dropDuplicates(["doc_id", "__unnamed"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -195,6 +195,13 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     assert result.filter("n_tokens != size(ids)").count() == 0
 
 
+def test_a_document_delivered_twice_stays_once(spark, data_root):
+    rows = [(1, "one text of a few words"), (1, "one text of a few words"), (2, "something else"), (None, "without id"), (None, "also without id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.one_of_each_group(spark, docs, data_root).collect()
+    assert sorted(r["text"] for r in got) == sorted({r[1] for r in rows})
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, data_root, odd_documents, no_documents):
     for docs in (odd_documents, no_documents):
         for _, stage in corpus_pipeline.STAGES:
