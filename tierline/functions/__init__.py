@@ -2,6 +2,7 @@
 
 from tierline.functions.columns import (
     all_of,
+    any_of,
     any_token_matches,
     bucket_start,
     interval_micros,
@@ -13,6 +14,7 @@ from tierline.functions.columns import (
 
 __all__ = [
     "all_of",
+    "any_of",
     "any_token_matches",
     "bucket_start",
     "interval_micros",

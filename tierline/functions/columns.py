@@ -56,6 +56,11 @@ def all_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
+def any_of(conditions: list[Column]) -> Column:
+    """True when a condition holds, false otherwise, even if some are NULL."""
+    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conditions])
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

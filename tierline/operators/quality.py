@@ -95,9 +95,16 @@ def fold_partials(partials: DataFrame, label: str, columns: list[str], measureme
     return partials.agg(*aggs)
 
 
-def exact_columns_passed(df: DataFrame, expected: list[str]) -> bool:
-    """Same names in the same order, case-sensitive; read from the schema, no scan."""
-    return list(df.columns) == list(expected)
+def observed_totals(label: str, columns: list[str], measurements: list[str]) -> list[Column]:
+    """What ``fold_partials`` gives, as measures that a write can take of its own rows while it runs.
+
+    Labels are counted with a sketch, which is exact for up to some hundred of them.
+    """
+    labels = F.hll_sketch_estimate(F.hll_sketch_agg(label))
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(labels, F.lit(0)).alias("classes"),
+            (F.coalesce(labels, F.lit(0)) + F.coalesce(F.max(F.col(label).isNull().cast("int")), F.lit(0))).alias("classes_with_null"),
+            *[F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in columns],
+            *[F.min(F.when(~F.isnan(m), F.col(m))).alias(f"min__{m}") for m in measurements]]
 
 
 def within(col: Column, bounds: tuple[int | None, int | None]) -> Column:
@@ -111,20 +118,24 @@ def bronze_quality_report(df: DataFrame, table_name: str = "bronze", label: str
                           measurements: list[str] = MEASUREMENTS,
                           expected_columns: list[str] = SPECIMEN_COLUMNS,
                           row_bounds: tuple[int | None, int | None] = BRONZE_ROW_BOUNDS,
-                          n_classes: int | None = 3, content_severity: str = ERROR,
-                          stored_columns: list[str] | None = None) -> DataFrame:
+                          n_classes: int | None = 3, content_severity: str = ERROR, expected_rows: tuple[int | None, int | None] | None = None,
+                          stored_columns: list[str] | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Bronze checks: row count within bounds, exact columns, NULL counts (warn only),
     number of distinct stored labels (NULL counts as one value) and positive minima.
 
     ``content_severity`` sets the severity of the label-count and minimum checks;
     raw deliveries that are cleaned downstream may report them as warnings.
+    ``expected_rows`` are bounds whose breach is only a warning, next to ``row_bounds``.
     ``n_classes=None`` reports the label count without a target (it then always passes).
     ``stored_columns`` are the columns of the file itself, where ``df`` was read with a declared schema.
+    ``totals`` holds what ``observed_totals`` measured, if the rows were written already.
     """
     columns = list(df.columns)
-    agg = fold_partials(label_partials(df, label, columns, measurements), label, columns, measurements)
+    agg = totals if totals is not None else fold_partials(label_partials(df, label, columns, measurements), label, columns, measurements)
     checks = CheckSet(table_name)
     checks.add("row_count", None, F.col("rows"), ERROR, within(F.col("rows"), row_bounds))
+    if expected_rows is not None:
+        checks.add("expected_row_count", None, F.col("rows"), WARN, within(F.col("rows"), expected_rows))
     checks.add("exact_columns", None, None, ERROR, (stored_columns or columns) == list(expected_columns))
     for c in columns:
         checks.add("null_count", c, F.col(f"null__{c}"), WARN, F.col(f"null__{c}") == 0)
@@ -138,10 +149,14 @@ def bronze_quality_report(df: DataFrame, table_name: str = "bronze", label: str
 def silver_quality_report(df: DataFrame, table_name: str = "silver", label: str = LABEL,
                           measurements: list[str] = MEASUREMENTS,
                           expected_columns: list[str] = SPECIMEN_COLUMNS,
-                          min_rows: int = SILVER_MIN_ROWS, stored_columns: list[str] | None = None) -> DataFrame:
-    """Silver checks: enough rows, exact columns (of the file, where given), no NULL anywhere (error), positive minima."""
+                          min_rows: int = SILVER_MIN_ROWS, stored_columns: list[str] | None = None,
+                          totals: DataFrame | None = None) -> DataFrame:
+    """Silver checks: enough rows, exact columns (of the file, where given), no NULL anywhere (error), positive minima.
+
+    ``totals`` as for bronze.
+    """
     columns = list(df.columns)
-    agg = fold_partials(label_partials(df, label, columns, measurements), label, columns, measurements)
+    agg = totals if totals is not None else fold_partials(label_partials(df, label, columns, measurements), label, columns, measurements)
     checks = CheckSet(table_name)
     checks.add("row_count", None, F.col("rows"), ERROR, F.col("rows") >= min_rows)
     checks.add("exact_columns", None, None, ERROR, (stored_columns or columns) == list(expected_columns))
@@ -180,10 +195,11 @@ def training_input_checks(df: DataFrame, table_name: str = "training", label: st
 def gold_quality_report(gold: DataFrame, table_name: str = "gold", key: str = LABEL,
                         count_col: str = "count_records", expected_rows: int | None = GOLD_ROWS,
                         required: list[str] = EXPECTED_CLASSES,
-                        group_bounds: tuple[int | None, int | None] = GOLD_GROUP_BOUNDS) -> DataFrame:
+                        group_bounds: tuple[int | None, int | None] = GOLD_GROUP_BOUNDS, size_severity: str = ERROR) -> DataFrame:
     """Gold checks: row count, every required class present, group sizes within bounds,
     positive means. Extra classes do not fail the required-class check.
-    ``expected_rows=None`` reports the row count without a target."""
+    ``expected_rows=None`` reports the row count without a target; ``size_severity`` is that of
+    the row count and the group sizes."""
     avg_cols = [c for c in gold.columns if c.startswith("avg_")]
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.coalesce(F.max(F.when(F.col(key) == F.lit(v), 1)), F.lit(0)).alias(f"has__{i}")
@@ -191,7 +207,7 @@ def gold_quality_report(gold: DataFrame, table_name: str = "gold", key: str = LA
     aggs += [F.min(c).alias(f"min__{c}") for c in avg_cols]
     scalar = CheckSet(table_name)
     rows_ok = F.col("rows") == expected_rows if expected_rows is not None else F.lit(True)
-    scalar.add("row_count", None, F.col("rows"), ERROR, rows_ok)
+    scalar.add("row_count", None, F.col("rows"), size_severity, rows_ok)
     for i, v in enumerate(required):
         scalar.add("required_class", v, F.col(f"has__{i}"), ERROR, F.col(f"has__{i}") == 1)
     for c in avg_cols:
@@ -202,7 +218,7 @@ def gold_quality_report(gold: DataFrame, table_name: str = "gold", key: str = LA
         F.lit("group_size").alias("check_name"),
         F.col(key).cast("string").alias("subject"),
         F.col(count_col).cast("double").alias("observed"),
-        F.lit(ERROR).alias("severity"),
+        F.lit(size_severity).alias("severity"),
         F.coalesce(within(F.col(count_col), group_bounds), F.lit(False)).alias("passed"),
     )
     rows = scalar_rows.unionByName(group_rows)

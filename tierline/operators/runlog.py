@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import any_token_matches, bucket_start, interval_micros, utc_date
+from tierline.functions.columns import MICROS_PER_DAY
 
 MONITORING = "app.monitoring"
 METRICS = "app.metrics"
@@ -52,8 +53,8 @@ def parse_log_time(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(LOG_TIME_FORMAT + "Z"))
 
 
-def structure_run_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One structured row per raw line; lines in no known layout keep NULL fields."""
+def structure_run_logs(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One structured row per raw line, with the columns to ``keep``; lines in no known layout keep NULL fields."""
     line = F.regexp_replace(F.col(line_col), r"\r\z", "")
     df = lines.withColumn("__line", line)
     ln = F.col("__line")
@@ -81,10 +82,28 @@ def structure_run_logs(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "line_id", "file", "kind", parse_log_time(F.col("__time")).alias("ts"), "level", "logger", "message",
         pipeline.alias("pipeline_name"), "pipeline_status",
         _extract(msg, QUALITY_RE, 1).alias("table_name"), _extract(msg, QUALITY_RE, 2).alias("quality_status"),
-        F.when(st == "Failed", F.regexp_extract(msg, FAILED_RE, 2)).alias("error_message"),
+        F.when(st == "Failed", F.regexp_extract(msg, FAILED_RE, 2)).alias("error_message"), *keep,
     )
 
 
+def log_records(lines: DataFrame) -> DataFrame:
+    """Lines put together into records: a line in no known layout continues the record before it in its file.
+
+    Lines before a file's first known one form a record of their own. Each record has the fields of its first line.
+    """
+    line = F.regexp_replace("line", r"\r\z", "")
+    opens = F.when(line.rlike(LOG_LINE_RE) | line.rlike(METRIC_LINE_RE), F.col("line_id"))
+    known = lines.select("file", "line_id", line.alias("line"), opens.alias("opened_by"))
+    joined = with_previous(known, "file", F.col("line_id"), ["line_id"], "opened_by", LINES_A_CHUNK)
+    record = F.coalesce("opened_by", "previous_opened_by").alias("record")
+    ordered = F.array_sort(F.collect_list(F.struct("line_id", "line")))
+    records = joined.groupBy("file", record).agg(ordered.alias("lines")).select(
+        "file", F.col("lines")[0]["line_id"].alias("line_id"), F.col("lines")[0]["line"].alias("line"), F.size("lines").cast("bigint").alias("line_count"),
+        F.array_join(F.transform("lines", lambda x: x["line"]), "\n").alias("text"))
+    return structure_run_logs(records, keep=("line_count", "text")).select(
+        F.col("line_id").alias("first_line_id"), "file", "kind", "ts", "level", "logger", "message", "line_count", "text")
+
+
 def extract_metrics(structured: DataFrame) -> DataFrame:
     """key=value metric lines as scope, subject, name and numeric value."""
     m = structured.filter((F.col("kind") == "metric") & F.col("message").contains("="))
@@ -145,6 +164,99 @@ def with_next_in_sequence(df: DataFrame, key: str, ts: str, tie: str, cols: list
     return out.drop("__chunk", "__has_next", "__following", *[f"__in_{c}" for c in cols])
 
 
+LINES_A_CHUNK = 10_000
+
+
+def with_previous(df: DataFrame, key: str, place: Column, order: list[str], value: str, chunk: int) -> DataFrame:
+    """Add ``previous_<value>``, the last value before a row in its key's order that is not NULL.
+
+    ``place`` is a whole number that never falls in that order. Windows hold one stretch of ``chunk`` of it each, and
+    what goes over from one stretch to the next comes from a table with a row per stretch. So a large key is
+    spread over many tasks.
+    """
+    d = df.withColumn("__chunk", F.floor(place / F.lit(chunk)))
+    before = Window.partitionBy(key, "__chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    lasts = d.groupBy(key, "__chunk").agg(F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__value")))).alias("__last"))
+    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = lasts.select(F.col(key).alias("__key"), F.col("__chunk").alias("__at"), F.last("__last.__value", True).over(earlier).alias("__carried"))
+    d = d.withColumn("__within", F.last(value, True).over(before))
+    joined = d.join(lasts, d[key].eqNullSafe(lasts["__key"]) & (d["__chunk"] == lasts["__at"]), "left")
+    return joined.withColumn(f"previous_{value}", F.coalesce("__within", "__carried")).drop("__chunk", "__within", "__key", "__at", "__carried")
+
+
+def failure_incidents(failures: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """Failures of one pipeline that follow each other by less than ``gap``, as one incident with start, end and count.
+
+    ``failures`` has ``pipeline_name``, ``ts`` and ``event_id``, one row per event.
+    """
+    day = 24 * 3_600 * 1_000_000
+    micros = F.unix_micros("ts")
+    seen = with_previous(failures, "pipeline_name", micros, ["ts", "event_id"], "ts", day)
+    apart = F.col("previous_ts").isNull() | (micros - F.unix_micros("previous_ts") >= interval_micros(gap))
+    seen = seen.withColumn("start", F.when(apart, F.col("ts")))
+    placed = with_previous(seen, "pipeline_name", micros, ["ts", "event_id"], "start", day)
+    return placed.groupBy("pipeline_name", F.coalesce("start", "previous_start").alias("started_at")).agg(
+        F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("failure_count"))
+
+
+#: Seconds a run may take, by pipeline; others have an hour.
+TIME_LIMITS = {"silver_transform": 900, "gold_aggregate": 900, "model_training": 1800, "batch_inference": 1800}
+OTHER_LIMIT = 3600
+
+
+def late_runs(events: DataFrame) -> DataFrame:
+    """Runs that have no end or ended after their time limit, with the moment that passed (``overdue_at``)."""
+    name = F.col("pipeline_name")
+    limit = F.coalesce(*[F.when(name == pipeline, seconds) for pipeline, seconds in TIME_LIMITS.items()], F.lit(OTHER_LIMIT))
+    runs = run_durations(events.filter(name.isNotNull()))
+    runs = runs.withColumn("overdue_at", F.timestamp_micros(F.unix_micros("started_at") + limit.cast("bigint") * 1_000_000))
+    return runs.filter(F.col("ended_at").isNull() | (F.col("ended_at") > F.col("overdue_at"))).select(
+        "pipeline_name", "start_event_id", "started_at", "overdue_at")
+
+
+def failure_causes(events: DataFrame) -> DataFrame:
+    """Failures grouped by their error text, in which quoted names and numbers count as equal."""
+    failed = distinct_events(events.filter((F.col("logger") == MONITORING) & (F.col("pipeline_status") == "Failed")),
+                             ["event_id", "ts", "message", "pipeline_name", "error_details"])
+    error = F.when(F.col("message").contains("failed: "), F.expr("substr(message, instr(message, 'failed: ') + 8)")).otherwise(F.col("message"))
+    cause = F.regexp_replace(F.regexp_replace(error, "`[^`]*`", "#"), "[0-9]+", "#")
+    newest = F.max(F.struct("ts", "event_id", "error_details")).alias("newest")
+    # Counting per pipeline first keeps the distinct count free of a second shuffle of the failures.
+    counts = failed.groupBy(cause.alias("cause"), "pipeline_name").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), newest)
+    return counts.groupBy("cause").agg(
+        F.sum("n").alias("failure_count"), F.count("pipeline_name").alias("pipeline_count"), F.min("first").alias("first_failed_at"),
+        F.max("newest").alias("newest")).select(
+        "cause", "failure_count", "pipeline_count", "first_failed_at", F.col("newest.ts").alias("last_failed_at"),
+        F.col("newest.event_id").alias("last_event_id"), F.col("newest.error_details").alias("error_details"))
+
+
+SKETCH_SIZE = 1000  # keeps ranks right to about 0.3 percent, also after merging
+
+
+def duration_sketches(runs: DataFrame) -> DataFrame:
+    """Per pipeline and date of the end: the number of finished runs, the longest, and a sketch of all durations."""
+    finished = runs.filter(F.col("duration_seconds").isNotNull() & F.col("pipeline_name").isNotNull())
+    return finished.groupBy("pipeline_name", utc_date("ended_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("finished"), F.max("duration_seconds").alias("max_seconds"),
+        F.kll_sketch_agg_double("duration_seconds", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def durations_over(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """Count, median, 95th percentile and maximum of the durations that some sketches stand for, merged by ``keys``."""
+    merged = sketches.groupBy(*keys).agg(F.sum("finished").alias("finished"), F.max("max_seconds").alias("max_seconds"),
+                                         F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch"))
+    return merged.select(*keys, "finished", *[F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for p, name in ((0.5, "p50"), (0.95, "p95"))],
+                         "max_seconds")
+
+
+def duration_trend(sketches: DataFrame, days: int) -> DataFrame:
+    """For every date on which a pipeline finished runs: its durations over the ``days`` dates that end then."""
+    covered = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    spread = sketches.withColumn("on", covered).join(
+        sketches.select("pipeline_name", F.col("day").alias("on")), ["pipeline_name", "on"], "left_semi").drop("day").withColumnRenamed("on", "day")
+    return durations_over(spread, ["pipeline_name", "day"])
+
+
 def run_durations(events: DataFrame, chunk: str = "1 hour") -> DataFrame:
     """Pair each start with the next lifecycle event of its pipeline.
 
@@ -234,6 +346,12 @@ def retain_logs(events: DataFrame, as_of: datetime = DEFAULT_AS_OF, warm: str =
     return events.filter(F.col("ts") > oldest).withColumn("tier", tier)
 
 
+def date_tier(day: str, as_of: datetime, warm: str = "2 days", expire: str = "30 days") -> Column:
+    """'hot', 'warm' or 'expired' by the time since the midnight that ends a UTC date."""
+    age = F.lit(int(as_of.timestamp() * 1_000_000)) - (F.unix_date(day) + 1).cast("bigint") * MICROS_PER_DAY
+    return F.when(age >= interval_micros(expire), "expired").when(age >= interval_micros(warm), "warm").otherwise("hot")
+
+
 KEYWORD_FIELDS = ["level", "logger", "pipeline_name", "pipeline_status", "table_name", "metric_name",
                   "environment", "host", "application"]
 TEXT_FIELDS = ["message", "error_details"]
@@ -310,6 +428,11 @@ def quality_timeline(events: DataFrame, interval: str = "1 day", k: int = 5) ->
                             interval, k)
 
 
+def run_steps(events: DataFrame) -> DataFrame:
+    """Messages about the start or completion of a pipeline."""
+    return events.filter(any_token_matches("message", ["started", "completed"]) & F.col("pipeline_name").isNotNull()).select("event_id", "ts", "pipeline_name")
+
+
 def execution_timeline(events: DataFrame, interval: str = "1 day", k: int = 10) -> DataFrame:
     """Start and completion messages per time bucket for the ``k`` most active pipelines."""
     return _bucketed_counts(events, any_token_matches("message", ["started", "completed"]), "pipeline_name",

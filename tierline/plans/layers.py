@@ -1,7 +1,7 @@
 """Bronze -> silver -> gold refinement, each layer gated by its quality report.
 
-Order inside every layer job: compute the candidate, write its quality report,
-read the verdict back, and only then replace the published table. A failed gate
+Order inside every layer job: write the new rows, which also measures them, write the
+quality report, and only then let the rows replace the published table. A failed gate
 leaves the published table untouched and raises after the report is written.
 Reruns on the same input produce the same tables (plain overwrite by path).
 """
@@ -9,30 +9,34 @@ Reruns on the same input produce the same tables (plain overwrite by path).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions import utc_date
+from tierline.functions import any_of, utc_date
 from tierline.operators.profile import group_summary
 from tierline.operators.quality import (
+    BRONZE_ROW_BOUNDS,
     ERROR,
     EXPECTED_CLASSES,
+    WARN,
     bronze_quality_report,
     gold_quality_report,
+    observed_totals,
     silver_quality_report,
     verdict_of,
 )
-from tierline.operators.refine import (clean_label, clean_measurements, latest_versions, rejection_reasons, stamp_lineage,
+from tierline.operators.refine import (clean_label, clean_measurements, latest_versions, rejection_reasons, row_quality_score, stamp_lineage,
                                        version_history)
 from tierline.plans.monitor import RunMonitor, tracked
 from tierline.session import Lakehouse, materialize, new_run_id
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SPECIMEN_COLUMNS, SPECIMENS
-from tierline.sources.sinks import (append_rows, append_unseen, publish_name, read_appended, read_current, table_exists, write_overwrite,
-                                    write_snapshot)
-from tierline.sources.tables import ingest, stored_columns
+from tierline.sources.sinks import (append_batches, append_unseen, publish_name, read_appended, read_batches, read_current, table_exists,
+                                    write_overwrite, write_pending, write_snapshot)
+from tierline.sources.tables import ingest, read_text_records, stored_columns
 
 BRONZE_TABLE = "main.bronze.specimens"
 SILVER_TABLE = "main.silver.specimens"
@@ -45,28 +49,22 @@ class QualityGateError(RuntimeError):
 
 @dataclass(frozen=True)
 class GatePolicy:
-    """Thresholds a layer job gates on.
-
-    The defaults suit deliveries of any size: bronze must be non-empty with the
-    declared columns (label variants and non-positive values are expected in raw
-    data and are reported as warnings, since silver removes them); silver must hold
-    ``silver_min_rows`` clean rows; gold must contain every expected class with
-    positive means. ``GatePolicy.sample()`` gives the tight bounds meant for a clean
-    150-row sample (100..200 rows, 3 labels, groups of 40..60).
+    """What a layer job demands before it replaces a table, and what it only warns about.
+
+    The defaults suit deliveries of any size: bronze must be non-empty with the declared columns, silver must
+    hold ``silver_min_rows`` clean rows, gold must contain every expected class with positive means. The bounds of
+    a clean 150-row sample (100 to 200 rows, 3 labels, positive values, groups of 40 to 60) are
+    reported as warnings. ``GatePolicy.sample()`` demands those too.
     """
 
     bronze_rows: tuple[int | None, int | None] = (1, None)
-    bronze_classes: int | None = None
-    bronze_content_severity: str = "warn"
     silver_min_rows: int = 100
-    gold_rows: int | None = None
-    gold_group_bounds: tuple[int | None, int | None] = (1, None)
+    sample_severity: str = WARN
     gold_classes: list[str] = field(default_factory=lambda: list(EXPECTED_CLASSES))
 
     @classmethod
     def sample(cls) -> "GatePolicy":
-        return cls(bronze_rows=(100, 200), bronze_classes=3, bronze_content_severity=ERROR,
-                   silver_min_rows=100, gold_rows=3, gold_group_bounds=(40, 60))
+        return cls(bronze_rows=BRONZE_ROW_BOUNDS, sample_severity=ERROR)
 
 
 @dataclass
@@ -122,21 +120,39 @@ def _monitor(spark: SparkSession, lakehouse: Lakehouse, monitor: RunMonitor | No
     return monitor or RunMonitor(spark, lakehouse)
 
 
+def publish_checked(rows: DataFrame, path: str, check: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """Write rows once and replace the table if they pass; returns the published rows and their number.
+
+    The write itself measures what the checks need. ``check`` gets these totals and raises if
+    they fail; the written rows are then taken away and the table stays.
+    """
+    spark, observed = rows.sparkSession, Observation()
+    pending = write_pending(rows.observe(observed, *observed_totals(LABEL, rows.columns, MEASUREMENTS)), path)
+    try:
+        totals = {"rows": 0, "classes": 0, "classes_with_null": 0, **observed.get}
+        schema = ", ".join(f"`{name}` {'double' if name.startswith('min__') else 'bigint'}" for name in totals)
+        check(spark.createDataFrame([tuple(totals.values())], schema))
+    except Exception:
+        pending.discard()
+        raise
+    return pending.publish(), totals["rows"]
+
+
 def bronze_ingest(spark: SparkSession, raw_path: str, lakehouse: Lakehouse, fmt: str = "parquet",
                   policy: GatePolicy = GatePolicy(), monitor: RunMonitor | None = None,
                   run_id: str | None = None, **read_options: str) -> DataFrame:
     """Load raw deliveries with the declared schema and publish them unchanged as bronze."""
     monitor = _monitor(spark, lakehouse, monitor)
     run_id = run_id or new_run_id()
-    paths = LayerPaths(lakehouse)
     with tracked(monitor, "bronze_ingest") as run:
         raw = ingest(spark, raw_path, fmt, SPECIMENS, **read_options)
-        report = bronze_quality_report(raw, row_bounds=policy.bronze_rows, n_classes=policy.bronze_classes,
-                                       content_severity=policy.bronze_content_severity,
-                                       stored_columns=stored_columns(spark, raw_path, fmt, **read_options))
-        written = gate(report, lakehouse, "bronze", BRONZE_TABLE, monitor, run_id, "bronze_ingest")
-        bronze = write_overwrite(raw, paths.bronze)
-        run.record_count = int(written.filter(F.col("check_name") == "row_count").first()["observed"])
+
+        def check(totals: DataFrame) -> DataFrame:
+            report = bronze_quality_report(raw, row_bounds=policy.bronze_rows, expected_rows=BRONZE_ROW_BOUNDS, content_severity=policy.sample_severity,
+                                           stored_columns=stored_columns(spark, raw_path, fmt, **read_options), totals=totals)
+            return gate(report, lakehouse, "bronze", BRONZE_TABLE, monitor, run_id, "bronze_ingest")
+
+        bronze, run.record_count = publish_checked(raw, LayerPaths(lakehouse).bronze, check)
     return bronze
 
 
@@ -155,10 +171,11 @@ def silver_transform(spark: SparkSession, lakehouse: Lakehouse, policy: GatePoli
         if bronze.columns != SPECIMEN_COLUMNS:
             raise QualityGateError(f"bronze columns {bronze.columns} differ from {SPECIMEN_COLUMNS}")
         silver = clean_measurements(bronze)
-        report = silver_quality_report(silver, min_rows=policy.silver_min_rows)
-        written = gate(report, lakehouse, "silver", SILVER_TABLE, monitor, run_id, "silver_transform")
-        published = write_overwrite(silver, paths.silver)
-        run.record_count = int(written.filter(F.col("check_name") == "row_count").first()["observed"])
+
+        def check(totals: DataFrame) -> DataFrame:
+            return gate(silver_quality_report(silver, min_rows=policy.silver_min_rows, totals=totals), lakehouse, "silver", SILVER_TABLE, monitor, run_id, "silver_transform")
+
+        published, run.record_count = publish_checked(silver, paths.silver, check)
     return published
 
 
@@ -181,8 +198,7 @@ def gold_aggregate(spark: SparkSession, lakehouse: Lakehouse, policy: GatePolicy
         silver = silver if silver is not None else read_current(spark, paths.silver)
         # One row per label, materialised so the report and the publish do not re-aggregate silver.
         gold = materialize(group_summary(silver, LABEL, MEASUREMENTS).select(*GOLD_COLUMNS), "gold")
-        report = gold_quality_report(gold, expected_rows=policy.gold_rows, required=policy.gold_classes,
-                                     group_bounds=policy.gold_group_bounds)
+        report = gold_quality_report(gold, required=policy.gold_classes, size_severity=policy.sample_severity)
         gate(report, lakehouse, "gold", GOLD_TABLE, monitor, run_id, "gold_aggregate")
         published = write_overwrite(gold, paths.gold)
     return published if lineage_at is None else with_lineage(published, lineage_at, source_table)
@@ -206,44 +222,48 @@ def layered_refresh(spark: SparkSession, raw_path: str, lakehouse: Lakehouse, po
                           silver=silver)
 
 
+def unloaded_batches(raw: DataFrame, path: str) -> DataFrame:
+    """The rows of delivery batches that a table lacks. The batches already loaded are the table's partitions."""
+    if not table_exists(raw.sparkSession, path):
+        return raw
+    loaded = read_appended(raw.sparkSession, path, SPECIMENS).select("batch_id").distinct()
+    return raw.join(loaded, "batch_id", "left_anti").select(*raw.columns)
+
+
 def incremental_bronze_append(spark: SparkSession, raw: DataFrame, lakehouse: Lakehouse,
                               table: str = "bronze_incremental") -> DataFrame:
-    """Append only delivery batches not loaded before; each batch whole or not at all.
+    """Append only delivery batches not loaded before; returns the table, in which every batch occurs once.
 
-    All batches of a call land in one write, which counts once it is complete, so a run that
-    stops half-way has loaded nothing. The batches already loaded are the table's partitions.
+    All batches of a call land in one write, which counts once it is complete, so a run that stops half-way has loaded nothing.
     """
     path = lakehouse.table(table)
-    if table_exists(spark, path):
-        raw = raw.join(read_appended(spark, path).select("batch_id").distinct(), "batch_id", "left_anti")
-    append_rows(raw.select(*SPECIMEN_COLUMNS).repartition("batch_id", F.pmod(F.xxhash64("sample_id"), F.lit(4))), path, ["batch_id"])
-    return read_appended(spark, path, SPECIMENS).select(*SPECIMEN_COLUMNS)
+    append_batches(unloaded_batches(raw.select(*SPECIMEN_COLUMNS), path), path, "batch_id")
+    return read_batches(spark, path, "batch_id", SPECIMENS)
+
+
+def stored_deliveries(deliveries: DataFrame, lakehouse: Lakehouse, table: str) -> DataFrame:
+    """Keep every delivery of a sample once; returns all that were ever stored."""
+    dated = deliveries.select(*SPECIMEN_COLUMNS).dropDuplicates(["sample_id", "batch_id"]).withColumn("delivered_on", utc_date("ingested_at"))
+    return append_unseen(dated, lakehouse.table(table), ["sample_id", "batch_id"], "delivered_on").select(*SPECIMEN_COLUMNS)
 
 
 def specimen_upsert(spark: SparkSession, deliveries: DataFrame, lakehouse: Lakehouse,
-                    table: str = "specimens_current") -> DataFrame:
-    """Merge deliveries into a current table with one row per sample.
+                    table: str = "specimen_deliveries") -> DataFrame:
+    """Merge deliveries into the stored ones; returns the current table with one row per sample.
 
-    The latest delivery wins: greatest ingested_at, then greatest batch_id, so merge order and
-    repeated batches do not matter. Samples of a delivery are spread over the whole table, so
-    the table is written anew as a whole.
+    The latest delivery wins: greatest ingested_at, then greatest batch_id. Deliveries are only added and the choice is
+    made on reading, so the order of merges, repeated batches and merges at the same time do not matter.
     """
-    path = lakehouse.table(table)
-    incoming = deliveries.select(*SPECIMEN_COLUMNS)
-    if table_exists(spark, path):
-        incoming = read_current(spark, path, SPECIMENS).unionByName(incoming)
-    return write_overwrite(latest_versions(incoming, "sample_id", ["ingested_at", "batch_id"]), path)
+    return latest_versions(stored_deliveries(deliveries, lakehouse, table), "sample_id", ["ingested_at", "batch_id"])
 
 
 def specimen_history(deliveries: DataFrame, lakehouse: Lakehouse, table: str = "specimen_deliveries") -> DataFrame:
-    """Keep every delivery of a sample once and return all versions with the time each was valid.
+    """All versions of every sample with the time each was valid.
 
     Validity follows from the stored deliveries, so a batch that arrives late takes its place by
     time without any stored row being changed.
     """
-    dated = deliveries.dropDuplicates(["sample_id", "batch_id"]).withColumn("delivered_on", utc_date("ingested_at"))
-    stored = append_unseen(dated, lakehouse.table(table), ["sample_id", "batch_id"], "delivered_on")
-    return version_history(stored.select(*deliveries.columns), "sample_id", "ingested_at", "batch_id")
+    return version_history(stored_deliveries(deliveries, lakehouse, table), "sample_id", "ingested_at", "batch_id")
 
 
 def curated_species_summary(deliveries: DataFrame, lakehouse: Lakehouse, monitor: RunMonitor | None = None) -> DataFrame:
@@ -293,3 +313,36 @@ def log_quality_checks(report: DataFrame, monitor: RunMonitor, layer: str = "bro
     return monitor.quality_results(layer, passed("verdict"), {
         "record_count": observed("row_count"), "species_count": observed("class_count"), "null_checks_passed": passed("null_count"),
         "schema_valid": passed("exact_columns"), "positive_values": passed("min_positive")})
+
+
+def delivery_lineage(deliveries: DataFrame, lakehouse: Lakehouse, at: datetime) -> DataFrame:
+    """Publish bronze and silver with their lineage columns; what became of the rows of each delivery.
+
+    Bronze says when a row arrived, from where and in which batch, silver also when it was processed and its quality score.
+    """
+    scored = row_quality_score(deliveries.withColumnRenamed("ingested_at", "ingestion_timestamp"))
+    missing = any_of([F.col(c).isNull() for c in scored.columns] + [F.isnan(m) for m in MEASUREMENTS])
+    low = any_of([F.col(m) <= 0 for m in MEASUREMENTS])
+    judged = scored.withColumn("outcome", F.when(missing, "incomplete").when(low, "nonpositive").otherwise("silver"))
+    bronze = write_overwrite(judged, lakehouse.table("bronze_with_lineage"))
+    processed = F.lit(at).cast("timestamp").alias("processed_timestamp")
+    write_overwrite(bronze.filter("outcome = 'silver'").select(*scored.columns, processed), lakehouse.table("silver_with_lineage"))
+    outcome = F.col("outcome")
+    return bronze.groupBy("batch_id", "source", "ingestion_timestamp").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(outcome == "silver").alias("silver_rows"), F.count_if(outcome == "incomplete").alias("incomplete_rows"),
+        F.count_if(outcome == "nonpositive").alias("nonpositive_rows"), F.avg("quality_score").alias("quality_score")).withColumn("processed_timestamp", processed)
+
+
+def text_delivery_ingest(spark: SparkSession, path: str, fmt: str, lakehouse: Lakehouse, monitor: RunMonitor | None = None) -> DataFrame:
+    """Load text deliveries: sound rows go to bronze, broken records with their text and file to quarantine; returns both."""
+    with tracked(_monitor(spark, lakehouse, monitor), "text_delivery_ingest") as run:
+        table = lakehouse.table("text_deliveries")
+        records = write_overwrite(read_text_records(spark, path, fmt, SPECIMENS), table)
+        sound, broken = F.col("broken_text").isNull(), F.col("broken_text").isNotNull()
+        write_overwrite(records.filter(sound).select(*SPECIMEN_COLUMNS), lakehouse.table("bronze_text_deliveries"))
+        write_overwrite(records.filter(broken).select("broken_text", "file"), lakehouse.table("quarantined_deliveries"))
+        counts = records.agg(F.count_if(sound).alias("sound"), F.count_if(broken).alias("broken")).first()
+        for name in ("sound", "broken"):
+            run.monitor.metric(f"{name}_records", float(counts[name]), pipeline=run.pipeline)
+        run.record_count = counts["sound"]
+    return records.select(*SPECIMEN_COLUMNS, "broken_text")

@@ -10,8 +10,9 @@ from tierline.operators import quality
 from tierline.operators.profile import distinct_values, group_summary, rank_counts, value_counts
 from tierline.operators.refine import clean_measurements, row_quality_score
 from tierline.plans import layers
+from tierline.plans.incremental import refresh_new_batches
 from tierline.plans.monitor import RunMonitor
-from tierline.sources.schemas import LABEL, MEASUREMENTS
+from tierline.sources.schemas import LABEL, MEASUREMENTS, SPECIMEN_COLUMNS
 from tierline.sources.tables import read_input, scan_table, stored_columns
 
 
@@ -378,3 +379,27 @@ UNION ALL {_check_sql("null_checks_passed", _all_passed_sql("null_count"))}
 UNION ALL {_check_sql("schema_valid", _all_passed_sql("exact_columns"))}
 UNION ALL {_check_sql("positive_values", _all_passed_sql("min_positive"))}
 """
+
+
+def incremental_layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring bronze, silver and gold up to date with new delivery batches only; returns the gold rows."""
+    return refresh_new_batches(spark, read_input(spark, data_dir, "specimens"), layers.lakehouse_for_input(spark, data_dir))
+
+
+INCREMENTAL_LAYER_REFRESH_SQL = GOLD_AGGREGATE_SQL
+
+
+def delivery_lineage(spark: SparkSession, data_dir: str, at: datetime | None = None) -> DataFrame:
+    """How many rows of each delivery reached silver, and why others did not."""
+    return layers.delivery_lineage(read_input(spark, data_dir, "specimens"), layers.lakehouse_for_input(spark, data_dir), at or datetime.now(timezone.utc))
+
+
+DELIVERY_LINEAGE_SQL = f"""
+WITH q AS ({ROW_QUALITY_SCORES_SQL}),
+r AS (SELECT *, {" OR ".join(f"{c} IS NULL" for c in SPECIMEN_COLUMNS)} OR {" OR ".join(f"isnan({m})" for m in MEASUREMENTS)} AS missing,
+             coalesce({SILVER_RULE}, false) AS sound FROM q)
+SELECT batch_id, source, ingested_at AS ingestion_timestamp, count(*) AS bronze_rows, count(*) FILTER (WHERE sound) AS silver_rows,
+  count(*) FILTER (WHERE missing) AS incomplete_rows, count(*) FILTER (WHERE NOT missing AND NOT sound) AS nonpositive_rows,
+  avg(quality_score) AS quality_score
+FROM r GROUP BY ALL
+"""

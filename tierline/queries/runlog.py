@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions import interval_micros, token_pattern, utc_date
+from tierline.functions import token_pattern, utc_date
 from tierline.operators import runlog
 from tierline.operators.ranking import approx_quantiles, exact_quantiles
 from tierline.plans.layers import catalog_database, lakehouse_for_input
 from tierline.session import materialize
 from tierline.sources.schemas import LOG_EVENT_COLUMNS
-from tierline.sources.sinks import append_unseen, drop_dates, publish_partitions, read_current, table_exists, write_overwrite
+from tierline.sources.sinks import (append_unseen, drop_dates, file_counts, move_partitions, publish_partitions, write_overwrite)
 from tierline.sources.tables import read_input
 
 
@@ -183,7 +183,8 @@ FROM k WHERE alert_type IS NOT NULL
 
 
 def retain_logs(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF) -> DataFrame:
-    """Every event younger than the expiry age, tagged hot or warm."""
+    """Every event younger than the expiry age, tagged hot or warm; expired dates leave the stored log."""
+    retention_partition_drop(spark, data_dir, as_of)
     return runlog.retain_logs(_events(spark, data_dir), as_of)
 
 
@@ -401,14 +402,13 @@ PANELS = {
 def monitoring_refresh(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF) -> DataFrame:
     """Load the run log, remove expired events and rebuild every dashboard panel from what is kept.
 
-    New and stored events are published together in one write, which all panels read.
+    The kept events are published in one write, which all panels read. They come from the loaded log as a whole,
+    to which jobs only add, so refreshes at the same time lose nothing.
     """
-    lake, events = lakehouse_for_input(spark, data_dir), _events(spark, data_dir)
-    path = lake.table("monitored_events")
-    if table_exists(spark, path):
-        events = events.unionByName(read_current(spark, path, events.schema))
-    kept = runlog.retain_logs(runlog.distinct_events(events), as_of).drop("tier").withColumn("event_date", utc_date("ts"))
-    kept = write_overwrite(kept.repartition("event_date", F.pmod("event_id", F.lit(4))), path, ["event_date"]).select(*LOG_EVENT_COLUMNS)
+    lake = lakehouse_for_input(spark, data_dir)
+    kept = runlog.retain_logs(load_log_events(spark, data_dir), as_of).drop("tier")
+    kept = kept.repartition("event_date", F.pmod("event_id", F.lit(4)))
+    kept = write_overwrite(kept, lake.table("monitored_events"), ["event_date"]).select(*LOG_EVENT_COLUMNS)
     result = None
     for name, (panel, bucket, term, level, value) in PANELS.items():
         rows = write_overwrite(panel(kept), lake.table(f"panel_{name}"))
@@ -433,16 +433,21 @@ WITH kept AS (SELECT * FROM log_events WHERE epoch_us(TIMESTAMPTZ '2026-05-01 00
 """
 
 
-def retention_partition_drop(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF, expire: str = "30 days") -> DataFrame:
-    """Store the log by date under a catalog name, then drop the dates that have expired as a whole."""
+def _dated_log(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Store the log by date under a catalog name of its own; returns that name."""
     lake = lakehouse_for_input(spark, data_dir)
-    path, name = lake.table("dated_log"), f"{catalog_database(lake)}.dated_log"
+    path, name = lake.table(table), f"{catalog_database(lake)}.{table}"
     events = runlog.distinct_events(_events(spark, data_dir)).withColumn("event_date", utc_date("ts"))
     write_overwrite(events.repartition("event_date", F.pmod("event_id", F.lit(4))), path, ["event_date"])
     publish_partitions(spark, path, name)
-    last = (as_of - timedelta(microseconds=interval_micros(expire))).astimezone(timezone.utc).date() - timedelta(days=1)
-    dates = materialize(spark.table(name).groupBy("event_date").agg(F.count(F.lit(1)).alias("event_count"))
-                        .withColumn("dropped", F.col("event_date") <= F.lit(last)), "log-dates")
+    return name
+
+
+def retention_partition_drop(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF, expire: str = "30 days") -> DataFrame:
+    """Store the log by date under a catalog name, then drop the dates that have expired as a whole."""
+    name = _dated_log(spark, data_dir, "dated_log")
+    expired = runlog.date_tier("event_date", as_of, expire=expire) == "expired"
+    dates = materialize(spark.table(name).groupBy("event_date").agg(F.count(F.lit(1)).alias("event_count")).withColumn("dropped", expired), "log-dates")
     drop_dates(spark, name, "event_date", [r["event_date"] for r in dates.filter("dropped").collect()])  # one row per day
     return dates
 
@@ -451,3 +456,72 @@ RETENTION_PARTITION_DROP_SQL = f"""
 SELECT {_UTC_DAY} AS event_date, count(DISTINCT event_id) AS event_count, {_UTC_DAY} + 1 <= DATE '2026-04-01' AS dropped
 FROM log_events GROUP BY ALL
 """
+
+
+def log_lifecycle(spark: SparkSession, data_dir: str, as_of: datetime = runlog.DEFAULT_AS_OF) -> DataFrame:
+    """Store the log by date, then compact its warm dates and drop its expired ones; what became of each date."""
+    return apply_lifecycle(spark, _dated_log(spark, data_dir, "tiered_log"), lakehouse_for_input(spark, data_dir).table("tiered_log_compacted"), as_of)
+
+
+def apply_lifecycle(spark: SparkSession, name: str, compacted: str, as_of: datetime) -> DataFrame:
+    """Move a dated log table on to the state that its dates' ages call for.
+
+    Warm dates of several files are written anew as one sorted file each below ``compacted``. The catalog then points
+    to these, so a reader sees either the old files of a date or the new one. Hot dates are not touched.
+    """
+    before = file_counts(spark.table(name), "event_date").withColumn("tier", runlog.date_tier("event_date", as_of))
+    before = materialize(before, "log-dates")
+    dates = before.collect()  # one row per day
+    scattered = [r["event_date"] for r in dates if r["tier"] == "warm" and r["file_count"] > 1]
+    if scattered:
+        rows = spark.table(name).filter(F.col("event_date").isin(scattered))
+        rows = rows.repartition(len(scattered), "event_date").sortWithinPartitions("event_date", "pipeline_name", "ts")
+        move_partitions(rows, compacted, name, "event_date", scattered)
+    drop_dates(spark, name, "event_date", [r["event_date"] for r in dates if r["tier"] == "expired"])
+    after = file_counts(spark.table(name), "event_date").select("event_date", F.col("file_count").alias("left"))
+    return before.join(after, "event_date", "left").select("event_date", "tier", "event_count", F.coalesce("left", F.lit(0)).cast("bigint").alias("file_count"))
+
+
+def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines put together into whole records, stack traces included."""
+    return runlog.log_records(read_input(spark, data_dir, "log_lines"))
+
+
+LOG_RECORDS_SQL = f"""
+WITH l AS (SELECT line_id, file, regexp_replace(line, '\\r\\z', '') AS ln FROM log_lines),
+o AS (SELECT *, max(CASE WHEN regexp_matches(ln, '{_LOG_RE}') OR regexp_matches(ln, '{_METRIC_RE}') THEN line_id END)
+             OVER (PARTITION BY file ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS opened_by FROM l),
+r AS (SELECT file, opened_by, min(line_id) AS first_line_id, count(*) AS line_count, string_agg(ln, chr(10) ORDER BY line_id) AS text
+      FROM o GROUP BY ALL),
+s AS ({STRUCTURE_RUN_LOGS_SQL})
+SELECT first_line_id, r.file, kind, ts, level, logger, message, line_count, text FROM r LEFT JOIN s ON s.line_id = opened_by
+"""
+
+
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pipeline failures grouped by their cause."""
+    return runlog.failure_causes(_events(spark, data_dir))
+
+
+FAILURE_CAUSES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts, pipeline_name, error_details,
+             CASE WHEN contains(message, 'failed: ') THEN substr(message, instr(message, 'failed: ') + 8) ELSE message END AS error
+           FROM log_events WHERE logger = 'app.monitoring' AND pipeline_status = 'Failed'),
+c AS (SELECT *, regexp_replace(regexp_replace(error, '`[^`]*`', '#', 'g'), '[0-9]+', '#', 'g') AS cause,
+             row_number() OVER (PARTITION BY regexp_replace(regexp_replace(error, '`[^`]*`', '#', 'g'), '[0-9]+', '#', 'g')
+                                ORDER BY ts DESC, event_id DESC) AS place FROM e)
+SELECT cause, count(*) AS failure_count, count(DISTINCT pipeline_name) AS pipeline_count, min(ts) AS first_failed_at,
+  max(ts) AS last_failed_at, max(CASE WHEN place = 1 THEN event_id END) AS last_event_id,
+  max(CASE WHEN place = 1 THEN error_details END) AS error_details
+FROM c GROUP BY cause
+"""
+
+
+def duration_percentile_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Approximate median and 95th percentile of each pipeline's run durations over the last seven days, for every day.
+
+    One sketch per pipeline and date is stored; see ``runlog.durations_over`` for other ranges of dates.
+    """
+    summaries = runlog.duration_sketches(runlog.run_durations(_events(spark, data_dir)))
+    stored = write_overwrite(summaries, lakehouse_for_input(spark, data_dir).table("duration_sketches"))
+    return runlog.duration_trend(stored, days)

@@ -153,6 +153,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.exists(hadoop_path))
 
 
+def touch_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.create(hadoop_path, True).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Existing paths that match a glob pattern, in the order of their names."""
     file_system, hadoop_path = _file_system(spark, pattern)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.session import matching_paths
+from tierline.session import matching_paths, remove_folder, touch_file
 
 
 class SchemaConflictError(ValueError):
@@ -39,6 +40,29 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> str:
     return folder
 
 
+@dataclass
+class PendingWrite:
+    """Rows that are written but do not count yet, so that they can be checked before a table is replaced."""
+
+    spark: SparkSession
+    folder: str
+
+    def publish(self) -> DataFrame:
+        """Let the write count; returns its rows."""
+        touch_file(self.spark, f"{self.folder}/_SUCCESS")
+        return self.spark.read.parquet(self.folder)
+
+    def discard(self) -> None:
+        remove_folder(self.spark, self.folder)
+
+
+def write_pending(df: DataFrame, path: str) -> PendingWrite:
+    """Write the rows of a table's next state without replacing the present one."""
+    folder = _write_folder(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return PendingWrite(df.sparkSession, folder)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether any write to the table has finished."""
     return bool(_finished_writes(spark, path))
@@ -69,33 +93,67 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     _write(df, path, partition_by)
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All finished appends; columns that a file lacks are NULL. Without any, the schema's empty table."""
+def _all_appends(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """All finished appends with the name of the write that each row is from."""
     writes = _finished_writes(spark, path)
     if not writes:
         if schema is None:
             raise FileNotFoundError(f"nothing was appended to {path}")
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("write", F.lit(None).cast("string"))
     reader = spark.read.option("basePath", path)
     reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
-    return reader.parquet(*writes).drop("write")
+    return reader.parquet(*writes)
+
+
+def read_appended(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All finished appends; columns that a file lacks are NULL. Without any, the schema's empty table."""
+    return _all_appends(spark, path, schema).drop("write")
+
+
+def append_batches(df: DataFrame, path: str, batch: str) -> None:
+    """Add whole batches to a table, one partition each; a write counts as a whole or not at all."""
+    append_rows(df.repartition(batch, F.pmod(F.xxhash64(*df.columns), F.lit(4))), path, [batch])
+
+
+def last_write(spark: SparkSession, path: str) -> str:
+    """Name of the newest finished write; later ones have greater names, whatever their table."""
+    return _finished_writes(spark, path)[-1].rsplit("/", 1)[1]
+
+
+def read_batches(spark: SparkSession, path: str, batch: str, schema: T.StructType | str) -> DataFrame:
+    """Every batch once. Jobs that ran at the same time may each have loaded it; the first write that has it counts.
+
+    Batches and writes are partition values, so comparing them reads no rows.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = _all_appends(spark, path, schema)
+    firsts = rows.groupBy(F.col(batch).alias("__batch")).agg(F.min("write").alias("__first"))
+    same = (F.col(batch) == F.col("__batch")) & (F.col("write") == F.col("__first"))
+    return rows.join(firsts, same, "left_semi").select(*schema.fieldNames())
 
 
 def append_unseen(df: DataFrame, path: str, keys: list[str], partition_by: str) -> DataFrame:
-    """Append the rows whose keys the table does not hold yet; returns the whole table.
+    """Append the rows whose keys the table does not hold yet; returns the whole table. ``df`` has each key once.
 
     Loading an input again, or in slices in any order, gives the table of a single load. The
     partition column must follow from the keys' row; only partitions that the input touches are compared.
     """
-    spark = df.sparkSession
+    spark, columns = df.sparkSession, df.columns
     if table_exists(spark, path):
         stored = read_appended(spark, path).select(*keys, partition_by)
         touched = df.select(F.col(partition_by).alias("__touched")).distinct()
         stored = stored.join(touched, stored[partition_by].eqNullSafe(touched["__touched"]), "left_semi").select(*keys)
-        df = df.join(stored, keys, "left_anti").select(*df.columns)
+        df = df.join(stored, keys, "left_anti").select(*columns)
     append_rows(df, path, [partition_by])
-    # Two loads of the same rows at the same time may both have added them.
-    return read_appended(spark, path).dropDuplicates(keys).select(*df.columns)
+    # Two loads at the same time may both have added a row. Only partitions that several writes
+    # have added to can hold such copies; finding those reads no rows.
+    rows, part = _all_appends(spark, path, None), F.col(partition_by)
+    shared = rows.groupBy(part).agg(F.min("write") != F.max("write")).toDF("part", "shared").filter("shared").collect()
+    if not shared:
+        return rows.select(*columns)
+    several = part.isin([r["part"] for r in shared if r["part"] is not None])
+    several = F.coalesce(several, F.lit(any(r["part"] is None for r in shared)))
+    return rows.filter(~several).select(*columns).unionByName(rows.filter(several).dropDuplicates(keys).select(*columns))
 
 
 def check_append_schema(existing: T.StructType, incoming: T.StructType) -> None:
@@ -141,3 +199,18 @@ def drop_dates(spark: SparkSession, name: str, column: str, dates: list[date]) -
     """Take whole dates out of a partitioned table; no file is read, changed or deleted."""
     if dates:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION ({column} = DATE '{d}')" for d in dates))
+
+
+def file_counts(table: DataFrame, partition: str) -> DataFrame:
+    """Rows and data files of each partition of a table."""
+    files = table.groupBy(partition, F.input_file_name().alias("__file")).agg(F.count(F.lit(1)).alias("n"))
+    return files.groupBy(partition).agg(F.sum("n").alias("event_count"), F.count(F.lit(1)).alias("file_count"))
+
+
+def move_partitions(rows: DataFrame, path: str, name: str, column: str, dates: list[date]) -> None:
+    """Write whole dates of a partitioned table to ``path`` and let the catalog point there, one date after the other."""
+    folder = _write(rows, path, [column])
+    for day in dates:
+        location = f"{folder}/{column}={day}".replace("'", "\\'")
+        rows.sparkSession.sql(f"ALTER TABLE {name} PARTITION ({column} = DATE '{day}') SET LOCATION '{location}'")
+    rows.sparkSession.catalog.refreshTable(name)
