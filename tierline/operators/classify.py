@@ -10,6 +10,7 @@ class, and only the one bucket per class that straddles the cut-off is ranked.
 from __future__ import annotations
 
 import math
+import random
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import all_of, is_present
+from tierline.operators.ranking import with_position
 from tierline.session import materialize
 from tierline.sources.schemas import LABEL
 
@@ -232,13 +234,40 @@ def feature_importance(model: PipelineModel, features: list[str]) -> list[tuple[
     return [(f, float(v)) for f, v in zip(features, values)]
 
 
+def permutation_importance(model: PipelineModel, rows: DataFrame, features: list[str], label: str, keys: list[str], seed: int = 42) -> DataFrame:
+    """The accuracy a model loses when one feature's values are shuffled among all rows.
+
+    Rows are put in a random order once; a feature is shuffled by giving every row the value that stands a random distance
+    further on. So no shuffle needs all rows in one place, and the same seed gives the same result.
+    """
+    placed = materialize(with_position(rows.select(*keys, *features, label), [], [seeded_hash(seed, keys), *map(F.col, keys)], name="place"), "shuffled-rows")
+    n = placed.count()
+    steps = random.Random(seed)
+    variants = placed.withColumn("shuffled", F.lit(None).cast("string"))
+    for feature in features:
+        distance = steps.randrange(1, max(2, n))
+        others = placed.select(F.pmod(F.col("place") + distance, F.lit(max(1, n))).alias("place"), F.col(feature).alias("other"))
+        mixed = placed.join(others, "place").withColumn(feature, F.col("other")).drop("other")
+        variants = variants.unionByName(mixed.withColumn("shuffled", F.lit(feature)))
+    right = model.transform(variants).groupBy("shuffled").agg(F.avg((F.col("predicted_class") == F.col(label)).cast("double")).alias("share"))
+    right = materialize(right, "shuffled-accuracy")  # one row per feature and one for none
+    whole = right.filter("shuffled IS NULL").select(F.col("share").alias("accuracy"))
+    return right.filter("shuffled IS NOT NULL").join(F.broadcast(whole)).select(
+        F.col("shuffled").alias("feature"), "accuracy", F.col("share").alias("shuffled_accuracy"), (F.col("accuracy") - F.col("share")).alias("importance"))
+
+
+def latest_reviews(reviews: DataFrame, label: str = LABEL) -> DataFrame:
+    """Each sample's ``truth`` and ``labelled_at`` by its latest review; a NULL there takes an earlier one back."""
+    latest = reviews.groupBy("sample_id").agg(F.max(F.struct("labelled_at", label)).alias("r"))
+    return latest.select("sample_id", F.col(f"r.{label}").alias("truth"), "r.labelled_at")
+
+
 def reviewed_accuracy(scored: DataFrame, reviews: DataFrame, model: list[str]) -> DataFrame:
     """Per model: all scored rows, those that can be judged, and accuracy and weighted metrics over them.
 
-    A sample's true species is that of its latest review; a NULL there takes an earlier one back.
     Everything after the join works on one row per model and pair of classes.
     """
-    truth = reviews.groupBy("sample_id").agg(F.max(F.struct("labelled_at", LABEL))[LABEL].alias("__true"))
+    truth = latest_reviews(reviews).select("sample_id", F.col("truth").alias("__true"))
     pairs = scored.join(truth, "sample_id", "left").groupBy(*model, "__true", "predicted_class").agg(F.count(F.lit(1)).alias("n"))
     judged = F.col("__true").isNotNull() & F.col("predicted_class").isNotNull()
 

@@ -102,6 +102,15 @@ def write_report(report: DataFrame, lakehouse: Lakehouse, layer: str, run_id: st
     return write_snapshot(report, lakehouse.report(layer), run_id).drop("run_id")
 
 
+def stored_report(report: DataFrame, lakehouse: Lakehouse, layer: str, table: str) -> DataFrame:
+    """Write a quality report and log its verdict, whatever that is; returns the report."""
+    written = write_report(report, lakehouse, layer, new_run_id())
+    monitor = RunMonitor(report.sparkSession, lakehouse)
+    monitor.quality(table, verdict_of(written))
+    monitor.flush()
+    return written
+
+
 def gate(report: DataFrame, lakehouse: Lakehouse, layer: str, table: str, monitor: RunMonitor,
          run_id: str, pipeline: str) -> DataFrame:
     """Write the report, log the quality event and raise when the verdict is false."""

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.session import Lakehouse, new_run_id
+from tierline.session import Lakehouse, claim_file, new_run_id
 from tierline.sources.schemas import MODEL_VERSIONS, TRACKING_RUNS
 from tierline.sources.sinks import append_rows, read_appended, read_current, table_exists, write_overwrite
 
@@ -47,8 +47,18 @@ class Registry:
         append_rows(df.select(*MODEL_VERSIONS.fieldNames()), self.lakehouse.registry("model_versions"))
 
     def next_version(self, model_name: str) -> int:
+        """A version number that no other training gets, also when two run at the same time."""
         row = self.versions().filter(F.col("model_name") == model_name).agg(F.max("version")).first()
-        return int(row[0] or 0) + 1
+        version = int(row[0] or 0) + 1
+        while not claim_file(self.spark, f"{self.lakehouse.registry('claimed_versions')}/{model_name}/{version}"):
+            version += 1
+        return version
+
+    def latest_run(self, experiment: str) -> tuple[str, PipelineModel] | None:
+        """The newest run of an experiment of our own that left a model, and that model."""
+        runs = read_appended(self.spark, self.lakehouse.registry("tracking_runs"), TRACKING_RUNS)
+        found = runs.filter((F.col("experiment_id") == experiment) & F.col("has_model")).orderBy(F.desc("start_time")).first()
+        return found and (found["run_id"], PipelineModel.load(self.artifact_path(found["artifact_uri"], found["run_id"])))
 
     def artifact_path(self, model_uri: str, run_id: str | None) -> str:
         """Where a model URI's saved pipeline lives: 'runs:/<id>/model' or 'models:/<name>/<v>'."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import classify, quality
@@ -49,6 +49,46 @@ def fit_forest(silver: DataFrame, test_share: float = 0.2, seed: int = 42,
     return model, split, classes
 
 
+def experiment(model_name: str) -> str:
+    """The experiment that trainings on silver belong to."""
+    return f"tierline-{model_name}"
+
+
+def metrics_row(spark: SparkSession, model_name: str, at: datetime, metrics: Row, input_table: str, params: dict, train_accuracy: float | None) -> DataFrame:
+    """A row of the training history."""
+    return spark.createDataFrame(
+        [(model_name, at, metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1_score"], input_table, int(params["numTrees"]),
+          int(params["maxDepth"]), train_accuracy)],
+        "model_name string, training_date timestamp, accuracy double, precision double, recall double, "
+        "f1_score double, input_table string, n_estimators int, max_depth int, train_accuracy double")
+
+
+def save_run(registry: Registry, model: PipelineModel, run_id: str, model_name: str, experiment_id: str, started: datetime) -> None:
+    """Save a model with the run that made it."""
+    registry.save_model(model, run_id)
+    registry.append_run([(run_id, experiment_id, model_name, started, datetime.now(timezone.utc), "FINISHED", True, f"runs:/{run_id}/model")])
+
+
+def register(registry: Registry, model: PipelineModel, run_id: str, model_name: str, experiment_id: str, started: datetime, at: datetime) -> int:
+    """Save a model and register it as the next version, which has no stage yet."""
+    save_run(registry, model, run_id, model_name, experiment_id, started)
+    version = registry.next_version(model_name)
+    registry.append_versions(registry.spark.createDataFrame(
+        [(model_name, version, "None", run_id, f"models:/{model_name}/{version}", at)],
+        "model_name string, version int, stage string, run_id string, model_uri string, changed_at timestamp"))
+    return version
+
+
+def trained_forest(silver: DataFrame, registry: Registry, model_name: str = MODEL_NAME) -> tuple[str, PipelineModel]:
+    """The run and model of the last training on silver. Without one, a forest is fitted and kept as a run, but not registered."""
+    if found := registry.latest_run(experiment(model_name)):
+        return found
+    started, run_id = datetime.now(timezone.utc), new_run_id()
+    model, _, _ = fit_forest(silver)
+    save_run(registry, model, run_id, model_name, experiment(model_name), started)
+    return run_id, model
+
+
 def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehouse, registry: Registry,
                      model_name: str = MODEL_NAME, stage: str = "Production", input_table: str = SILVER_TABLE,
                      params: dict | None = None, monitor: RunMonitor | None = None,
@@ -71,22 +111,9 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
         weighted = classify.weighted_metrics(test, LABEL, "predicted_class").first()
         per_class = write_report(classify.class_report(test, LABEL, "predicted_class", classes), lakehouse, "training_classes", run_id)
         training_date = datetime.now(timezone.utc)
-        history_row = spark.createDataFrame(
-            [(model_name, training_date, acc.get("test"), weighted["precision"], weighted["recall"],
-              weighted["f1_score"], input_table, int(forest_params["numTrees"]), int(forest_params["maxDepth"]),
-              acc.get("train"))],
-            "model_name string, training_date timestamp, accuracy double, precision double, recall double, "
-            "f1_score double, input_table string, n_estimators int, max_depth int, train_accuracy double")
+        history_row = metrics_row(spark, model_name, training_date, weighted, input_table, forest_params, acc.get("train"))
         write_append_evolving(history_row, lakehouse.table("train_metrics"))
-        registry.save_model(model, run_id)
-        version = registry.next_version(model_name)
-        uri = f"models:/{model_name}/{version}"
-        registry.append_run([(run_id, f"tierline-{model_name}", model_name, started, datetime.now(timezone.utc),
-                              "FINISHED", True, f"runs:/{run_id}/model")])
-        registered = spark.createDataFrame([(model_name, version, "None", run_id, uri, training_date)],
-                                           "model_name string, version int, stage string, run_id string, "
-                                           "model_uri string, changed_at timestamp")
-        registry.append_versions(registered)
+        version = register(registry, model, run_id, model_name, experiment(model_name), started, training_date)
         promoted = promote_latest_version(registry.versions(), model_name, stage,
                                           training_date + timedelta(microseconds=1))
         registry.append_versions(materialize(promoted, "promotion"))
@@ -95,5 +122,3 @@ def train_classifier(spark: SparkSession, silver: DataFrame, lakehouse: Lakehous
         monitor.model_metrics(model_name, {k: v for k, v in metrics.items() if v is not None}, "model_training")
     out = history_row.select(*METRIC_COLUMNS)
     return TrainingResult(out, model, run_id, version, classes, per_class)
-
-

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators import classify, registry as reg
 from tierline.operators.refine import clean_measurements
-from tierline.plans import training
+from tierline.plans import retraining, training
 from tierline.plans.layers import lakehouse_for_input
 from tierline.plans.monitor import RunMonitor
 from tierline.plans.registry import ModelNotFoundError, Registry
@@ -54,37 +54,52 @@ def training_class_report(spark: SparkSession, data_dir: str, model_name: str =
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gini importance of each measurement in a forest trained on silver."""
-    split = training.split_input(_silver(spark, data_dir))
-    classes = sorted(r[LABEL] for r in split.select(LABEL).distinct().collect())
-    model = classify.train_forest(split.filter(F.col("split") == "train"), MEASUREMENTS, LABEL, classes)
+    """Gini importance of each measurement in the forest trained on silver."""
+    _, model = training.trained_forest(_silver(spark, data_dir), _registry(spark, data_dir))
     return spark.createDataFrame(classify.feature_importance(model, MEASUREMENTS), "feature string, importance double")
 
 
-def _scoring_model(spark: SparkSession, data_dir: str, model_name: str, stage: str,
-                   pinned_run_id: str | None) -> tuple[Registry, tuple[Row, PipelineModel]]:
-    """The model that ``resolve_model`` chooses, loaded.
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy that the forest trained on silver loses on the test rows when a measurement is shuffled."""
+    silver = _silver(spark, data_dir)
+    _, model = training.trained_forest(silver, _registry(spark, data_dir))
+    test = training.split_input(silver).filter("split = 'test'")
+    return classify.permutation_importance(model, test, MEASUREMENTS, LABEL, training.KEYS)
 
-    Models of imported runs are not part of the tables. A missing one is fitted on silver and
-    kept with its run; scoring adds no version and changes no stage.
+
+def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from reviewed requests, promote the candidate if it is no worse, and score all requests with the better model."""
+    return retraining.retrain_from_reviews(spark, _silver(spark, data_dir), read_input(spark, data_dir, "score_requests"),
+                                           read_input(spark, data_dir, "request_labels"), lakehouse_for_input(spark, data_dir), _registry(spark, data_dir))
+
+
+def _scoring_model(spark: SparkSession, data_dir: str, model_name: str, stage: str, pinned_run_id: str | None,
+                   trained_here: bool = False) -> tuple[Registry, tuple[Row, PipelineModel]]:
+    """The chosen model, loaded; see ``batch_inference``.
+
+    Models of imported runs are not part of the tables. The forest trained on silver stands in for a missing one;
+    scoring adds no version and changes no stage.
     """
     registry = _registry(spark, data_dir)
-    chosen = resolve_model(spark, data_dir, model_name, stage, pinned_run_id).first()
+    choice = (reg.resolve_model(registry.runs(), registry.versions(), model_name, stage, pinned_run_id) if trained_here
+              else resolve_model(spark, data_dir, model_name, stage, pinned_run_id))
+    chosen = choice.first()
     if chosen is None:
         raise ModelNotFoundError(f"no model {model_name!r} in stage {stage!r} and no recent run with a model")
     try:
-        path = registry.artifact_path(chosen["model_uri"], chosen["run_id"])
+        return registry, (chosen, PipelineModel.load(registry.artifact_path(chosen["model_uri"], chosen["run_id"])))
     except ModelNotFoundError:
-        model, _, _ = training.fit_forest(_silver(spark, data_dir))
-        registry.save_model(model, chosen["run_id"])
-        return registry, (chosen, model)
-    return registry, (chosen, PipelineModel.load(path))
+        return registry, (chosen, training.trained_forest(_silver(spark, data_dir), registry, model_name)[1])
+
 
+def batch_inference(spark: SparkSession, data_dir: str, model_name: str = training.MODEL_NAME, stage: str = "Production",
+                    pinned_run_id: str | None = None, trained_here: bool = False) -> DataFrame:
+    """Score every waiting request with the resolved or pinned model as a new prediction snapshot.
 
-def batch_inference(spark: SparkSession, data_dir: str, model_name: str = training.MODEL_NAME,
-                    stage: str = "Production", pinned_run_id: str | None = None) -> DataFrame:
-    """Score every waiting request with the resolved or pinned model as a new prediction snapshot."""
-    registry, resolved = _scoring_model(spark, data_dir, model_name, stage, pinned_run_id)
+    The model is chosen from the imported runs and versions; with ``trained_here`` also from those
+    that jobs of this library have added, so that a newly promoted model is used.
+    """
+    registry, resolved = _scoring_model(spark, data_dir, model_name, stage, pinned_run_id, trained_here)
     return run_batch_inference(spark, read_input(spark, data_dir, "score_requests"), registry.lakehouse, registry,
                                model_name, stage, resolved=resolved)
 

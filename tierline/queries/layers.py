@@ -121,22 +121,28 @@ FROM specimens
 """
 
 
-def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bronze check on the raw deliveries, with the default 150-row sample bounds."""
+def _bronze_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bronze_quality_report(read_input(spark, data_dir, "specimens"),
                                          stored_columns=stored_columns(spark, _raw_path(data_dir)))
 
 
+def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bronze check on the raw deliveries, with the default 150-row sample bounds; stored and logged."""
+    return layers.stored_report(_bronze_report(spark, data_dir), layers.lakehouse_for_input(spark, data_dir), "bronze", layers.BRONZE_TABLE)
+
+
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every silver check on the cleaned rows."""
-    return quality.silver_quality_report(clean_measurements(read_input(spark, data_dir, "specimens")),
-                                         stored_columns=stored_columns(spark, _raw_path(data_dir)))
+    """Every silver check on the cleaned rows; stored and logged."""
+    report = quality.silver_quality_report(clean_measurements(read_input(spark, data_dir, "specimens")),
+                                           stored_columns=stored_columns(spark, _raw_path(data_dir)))
+    return layers.stored_report(report, layers.lakehouse_for_input(spark, data_dir), "silver", layers.SILVER_TABLE)
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gold check on the per-species summary of the cleaned rows."""
+    """Every gold check on the per-species summary of the cleaned rows; stored and logged."""
     silver = clean_measurements(read_input(spark, data_dir, "specimens"))
-    return quality.gold_quality_report(group_summary(silver, LABEL, MEASUREMENTS))
+    report = quality.gold_quality_report(group_summary(silver, LABEL, MEASUREMENTS))
+    return layers.stored_report(report, layers.lakehouse_for_input(spark, data_dir), "gold", layers.GOLD_TABLE)
 
 
 def training_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +357,7 @@ def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_check_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the outcome of the bronze checks to the run log and return the events."""
     monitor = RunMonitor(spark, layers.lakehouse_for_input(spark, data_dir))
-    events = layers.log_quality_checks(bronze_quality_report(spark, data_dir), monitor)
+    events = layers.log_quality_checks(_bronze_report(spark, data_dir), monitor)
     return events.select("logger", "level", "message", "metric_name", "metric_value")
 
 

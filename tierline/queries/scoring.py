@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.operators import classify, profile, vectors
+from tierline.operators import calibrate, classify, profile, vectors
 from tierline.operators.refine import clean_measurements
 from tierline.plans.layers import lakehouse_for_input
 from tierline.queries.layers import SILVER_RULE
@@ -271,3 +271,15 @@ v AS (SELECT 'class_share' AS measure, subject,
       {"".join(f"UNION ALL SELECT 'feature_mean', '{m}', (SELECT {_finite_sql(m)} FROM t), (SELECT {_finite_sql(m + '_cm')} FROM s) " for m in MEASUREMENTS)})
 SELECT (SELECT run_id FROM newest) AS run_id, *, scoring_value - training_value AS difference FROM v
 """
+
+
+def calibrated_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scored rows with how often their model version is right at the confidence it states.
+
+    The calibration of each version is stored, so that later scoring runs can use it.
+    """
+    scored, model = read_input(spark, data_dir, "scored_rows"), ["model_name", "model_version"]
+    steps = calibrate.calibration_steps(scored, read_input(spark, data_dir, "request_labels"), model, "species")
+    steps = write_overwrite(steps, lakehouse_for_input(spark, data_dir).table("confidence_calibration"))
+    return calibrate.calibrated(scored, steps, model).select(
+        "run_id", "sample_id", *model, "predicted_class", "confidence", "calibrated_confidence")

@@ -159,6 +159,12 @@ def touch_file(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, True).close()
 
 
+def claim_file(spark: SparkSession, path: str) -> bool:
+    """Create a file unless another job has; whether this one did."""
+    file_system, hadoop_path = _file_system(spark, path)
+    return bool(file_system.createNewFile(hadoop_path))
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made itself."""
     file_system, hadoop_path = _file_system(spark, path)
