@@ -27,7 +27,8 @@ PAIRS = [
     (runlog, "retention_partition_drop"),
     (scoring, "dot_product_alerts"), (scoring, "scoring_accuracy"), (scoring, "scoring_run_report"), (scoring, "model_drift_report"),
     (streams, "stream_run_rollup"), (streams, "stream_log_structuring"), (streams, "stream_alert_feed"),
-    (streams, "stream_latest_status"),
+    (streams, "stream_latest_status"), (streams, "stream_failure_incidents"), (streams, "stream_overdue_runs"),
+    (runlog, "log_records"), (runlog, "failure_causes"), (layers, "incremental_layer_refresh"),
 ]
 
 

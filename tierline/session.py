@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 LAKEHOUSE_CONF = "spark.tierline.lakehouse"
@@ -162,7 +163,12 @@ def touch_file(spark: SparkSession, path: str) -> None:
 def claim_file(spark: SparkSession, path: str) -> bool:
     """Create a file unless another job has; whether this one did."""
     file_system, hadoop_path = _file_system(spark, path)
-    return bool(file_system.createNewFile(hadoop_path))
+    try:
+        return bool(file_system.createNewFile(hadoop_path))
+    except Py4JJavaError:  # some file systems say so in this way if another job was faster
+        if not file_system.exists(hadoop_path):
+            raise
+        return False
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
