@@ -89,10 +89,10 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert got[5]["text"] == "" and got[6]["text"] == "x" and got[6]["n_removed"] == 1
 
 
-def test_short_lines_and_lines_without_spaces_are_removed_too(spark):
+def test_short_lines_and_lines_without_spaces_are_removed_if_asked_for(spark):
     rows = [(1, "Home\n\n版权所有。保留一切权利。\nfirst\n"), (2, "home\n\nsecond\n版权所有。保留一切权利。\nsecond\n")]
-    got = {r["doc_id"]: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1]["text"] == rows[0][1] and got[2]["text"] == "\nsecond\n" and got[2]["n_removed"] == 3
+    got = {r["doc_id"]: r for r in remove_repeated_units(spark.createDataFrame(rows, "doc_id long, text string"), min_words=1).collect()}
+    assert got[1]["text"] == rows[0][1] and got[2]["text"] == "\nsecond\n" and got[2]["n_removed"] == 2  # the last three units are one run
 
 
 def test_vector_groups_equal_all_pairs(spark):

@@ -1,4 +1,4 @@
-"""Removing lines or paragraphs that already occurred earlier in the corpus."""
+"""Removing passages that already occurred earlier in the corpus, sentence by sentence or in larger units."""
 
 from __future__ import annotations
 
@@ -14,7 +14,11 @@ from pyspark.sql import types as T
 from tierline.llm.frames import explode_texts
 from tierline.session import materialize
 
-UNIT_ENDS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
+UNIT_ENDS = {
+    "sentence": re.compile(r"""\n|[.!?…]+["'»”)\]]*\s+|[。！？]+\s*"""),  # lines end sentences too
+    "line": re.compile(r"\n"),
+    "paragraph": re.compile(r"\n[^\S\n]*\n\s*"),
+}
 UNIT_FIELDS = [T.StructField("digest", T.BinaryType()), T.StructField("start", T.IntegerType())]
 
 
@@ -28,21 +32,41 @@ def text_units(body: str, unit: str) -> Iterator[tuple[int, int]]:
         yield start, len(body)
 
 
-def unit_digest(unit: str, min_words: int) -> bytes | None:
-    """128-bit digest of a unit in lower case with single spaces; none for units below ``min_words``."""
+def unit_digest(unit: str) -> bytes | None:
+    """128-bit digest of a unit in lower case with single spaces; none for blank units."""
     words = unit.lower().split()
-    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if len(words) >= min_words else None
+    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest() if words else None
 
 
-def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep the first occurrence of every line or paragraph and cut out all later ones.
+def unit_words(unit: str) -> int:
+    """Words of a unit; scripts without spaces count one for every ten characters."""
+    return max(len(unit.split()), len(unit.strip()) // 10)
 
-    Units are compared without regard to case and spacing. The first occurrence is the one
-    in the smallest document id, then at the smallest offset. Adds ``removed``, the cut
-    [start, end) character ranges of the original text, and ``n_removed``, their number.
 
-    Blank units, those below ``min_words`` words, null and empty texts stay. Rows that repeat a document
-    id count as one document, a null id comes first, and columns called removed or n_removed are replaced.
+def repeated_runs(body: str, unit: str, repeated: set[int], min_words: int) -> Iterator[tuple[int, int]]:
+    """Runs of units that start at the repeated places and hold enough words together. Blank units do not end a run."""
+    first = last = words = 0
+    for start, end in [*text_units(body, unit), (len(body), len(body))]:
+        if start in repeated:
+            first = first if words else start
+            last, words = end, words + unit_words(body[start:end])
+        elif start == end or body[start:end].strip():
+            if words >= min_words:
+                yield first, last
+            words = 0
+
+
+def remove_repeated_units(df: DataFrame, unit: str = "sentence", min_words: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep the first occurrence of every passage and cut out all later ones.
+
+    A passage is a run of sentences, lines or paragraphs (``unit``) that each occurred before, with at least ``min_words``
+    words together; a short line that recurs on its own stays, as such lines also recur by chance. Units are compared
+    without regard to case and spacing. The first occurrence is the one in the smallest document id, then at the
+    smallest offset. Adds ``removed``, the cut [start, end) character ranges of the original text, and
+    ``n_removed``, their number.
+
+    Null and empty texts stay. A null id comes first. Rows that share an id are documents of their own, in a fixed order, unless their
+    texts are equal too: then they count as one and are cut alike. Columns called removed or n_removed are replaced.
     """
 
     def prepare() -> Callable[[pa.Array], tuple]:
@@ -50,7 +74,7 @@ def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 1,
             rows, digests, starts = [], [], []
             for row, body in enumerate(texts.to_pylist()):
                 for start, end in text_units(body or "", unit):
-                    if digest := unit_digest(body[start:end], min_words):
+                    if digest := unit_digest(body[start:end]):
                         rows.append(row)
                         digests.append(digest)
                         starts.append(start)
@@ -59,14 +83,16 @@ def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 1,
         return compute
 
     df = df.drop("removed", "n_removed")
-    place = F.struct(F.col(f"`{doc_id}`").alias("doc"), "start")
-    units = explode_texts(df, text, [doc_id], UNIT_FIELDS, prepare).select("digest", place.alias("place"))
+    keyed = df.withColumns({"__doc": F.col(f"`{doc_id}`"), "__body": F.xxhash64(f"`{text}`")})
+    place = F.struct("__doc", "__body", "start")
+    units = explode_texts(keyed, text, ["__doc", "__body"], UNIT_FIELDS, prepare).select("digest", place.alias("place"))
     units = materialize(units, "text-units")
     # Digests that occur once need no second look; the partial sums keep a very common line small.
     first = units.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = units.join(first, "digest").filter("place > first")
-    cuts = later.groupBy(F.coalesce(F.col("place.doc").cast("string"), F.lit("")).alias("__doc")).agg(F.collect_set("place.start").alias("__cuts"))
-    joined = df.withColumn("__doc", F.coalesce(F.col(f"`{doc_id}`").cast("string"), F.lit(""))).join(cuts.hint("shuffle_hash"), "__doc", "left").drop("__doc")
+    cuts = later.groupBy(F.col("place.__doc").alias("__cut_doc"), F.col("place.__body").alias("__cut_body")).agg(F.collect_set("place.start").alias("__cuts"))
+    same = F.col("__doc").eqNullSafe(F.col("__cut_doc")) & (F.col("__body") == F.col("__cut_body"))
+    joined = keyed.join(cuts.hint("shuffle_hash"), same, "left").drop("__doc", "__body", "__cut_doc", "__cut_body")
     names = [c for c in joined.columns if c != "__cuts"]
     spans = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
     schema = T.StructType([joined.schema[c] for c in names] + [T.StructField("removed", spans), T.StructField("n_removed", T.IntegerType())])
@@ -76,15 +102,12 @@ def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 1,
             at = names.index(text)
             bodies, removed = batch.column(at).to_pylist(), []
             for row, cut in enumerate(batch.column(len(names)).to_pylist()):
-                cut, gone, kept = set(cut or ()), [], []
-                for start, end in text_units(bodies[row] or "", unit) if cut else ():
-                    if start in cut:
-                        gone.append({"start": start, "end": end})
-                    else:
-                        kept.append(bodies[row][start:end])
-                removed.append(gone)
+                body = bodies[row] or ""
+                gone = list(repeated_runs(body, unit, set(cut), min_words)) if cut else []
+                removed.append([{"start": start, "end": end} for start, end in gone])
                 if gone:
-                    bodies[row] = "".join(kept)
+                    kept = zip([0, *(end for _, end in gone)], [*(start for start, _ in gone), len(body)])
+                    bodies[row] = "".join(body[a:b] for a, b in kept)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             columns = [pa.array(bodies, batch.column(i).type) if i == at else batch.column(i) for i in range(len(names))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, kind), pa.array(map(len, removed), pa.int32())], names=[*names, "removed", "n_removed"])
@@ -93,5 +116,5 @@ def remove_repeated_units(df: DataFrame, unit: str = "line", min_words: int = 1,
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier document or line already had."""
+    """All documents without the passages that already stood earlier."""
     return remove_repeated_units(spark.read.parquet(f"{sf_dir}/documents.parquet"))
