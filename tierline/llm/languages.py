@@ -155,21 +155,41 @@ def fit_field(texts: list[str], labels: list[str], rounds: int = 60, sequences:
     return field
 
 
+def word_beliefs(data: np.ndarray, bounds: np.ndarray, field: LanguageField) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of some texts start and end, where each text's words begin, and the probability of each language for each word."""
+    data = lowered(data)
+    starts, ends, at = word_spans(data, bounds, LETTERS)
+    hashes = word_hashes(data, starts, ends)
+    _, example, kinds = np.unique(hashes, return_index=True, return_inverse=True)
+    fits = field.fits(*word_features(data, starts[example], ends[example], hashes[example]))[kinds]
+    lines = np.concatenate([np.flatnonzero(data == 10), bounds])
+    heads = np.unique(np.searchsorted(starts, lines))
+    heads = np.append(heads[heads < len(starts)], len(starts))
+    forward, backward = forward_backward(fits, heads[:-1], np.diff(heads), np.exp(field.steps))
+    belief = forward * backward
+    return starts, ends, at, belief / belief.sum(axis=1, keepdims=True)
+
+
+def language_passages(texts: pa.Array, field: LanguageField) -> list[list[dict]]:
+    """The passages in one language of every whole text: byte offsets of the first word's start and the last one's end."""
+    found = []
+    for _, _, data, bounds in text_pieces(texts):
+        starts, ends, at, belief = word_beliefs(data, bounds, field)
+        best = belief.argmax(axis=1)
+        for row in range(len(bounds) - 1):
+            own = np.arange(at[row], at[row + 1])
+            heads = own[np.r_[True, best[own[1:]] != best[own[:-1]]]] if len(own) else own
+            lasts = np.r_[heads[1:] - 1, own[-1:]] if len(own) else own
+            found.append([{"start": int(starts[a] - bounds[row]), "end": int(ends[b] - bounds[row]), "lang": field.languages[best[a]]} for a, b in zip(heads, lasts)])
+    return found
+
+
 def document_languages(texts: pa.Array, field: LanguageField) -> tuple[list[str], list[float]]:
     """Language and its share of the words, for every whole text."""
-    steps, names, shares = np.exp(field.steps), [], []
+    names, shares = [], []
     for first, end, data, bounds in text_pieces(texts):
+        _, _, at, belief = word_beliefs(data, bounds, field)
         data = lowered(data)
-        starts, ends, at = word_spans(data, bounds, LETTERS)
-        hashes = word_hashes(data, starts, ends)
-        _, example, kinds = np.unique(hashes, return_index=True, return_inverse=True)
-        fits = field.fits(*word_features(data, starts[example], ends[example], hashes[example]))[kinds]
-        lines = np.concatenate([np.flatnonzero(data == 10), bounds])
-        heads = np.unique(np.searchsorted(starts, lines))
-        heads = np.append(heads[heads < len(starts)], len(starts))
-        forward, backward = forward_backward(fits, heads[:-1], np.diff(heads), steps)
-        belief = forward * backward
-        belief /= belief.sum(axis=1, keepdims=True)
         sums = np.concatenate([np.zeros((1, len(field.languages))), np.cumsum(belief, axis=0, dtype=np.float64)])
         totals = sums[at[1:]] - sums[at[:-1]]
         for row, total in enumerate(totals):
@@ -224,6 +244,20 @@ def identify_languages(df: DataFrame, field: LanguageField, text: str = "text",
     return map_texts(df, text, df.columns if keep is None else keep, fields, prepare)
 
 
+def label_passages(df: DataFrame, field: LanguageField, text: str = "text") -> DataFrame:
+    """Add ``passages``, the stretches of each text in one language, as [start, end) byte offsets with ``lang``.
+
+    Texts without words, null and empty ones, and all texts when nothing was learned have none. A column of the same name is replaced.
+    """
+    fields = [T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("lang", T.StringType())]
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
+
+    def prepare() -> Callable[[pa.Array], dict]:
+        return lambda texts: {"passages": pa.array(language_passages(texts, field) if field.languages else [[]] * len(texts), kind)}
+
+    return map_texts(df, text, df.columns, [T.StructField("passages", T.ArrayType(T.StructType(fields)))], prepare)
+
+
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from the labelled documents that are not held out."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,27 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PACKED_SCHEMA = "ids binary, cu_seqlens array<int>, position_ids binary, doc_ids array<bigint>, doc_offsets array<bigint>"
 
 
+LONG_SPACE = 100_000  # the split pattern fails on white space of several hundred thousand characters
+
+
+class TextEncoder:
+    """Token ids of whole texts, also of those with endless white space."""
+
+    def __init__(self, ranks: dict[bytes, int], long_space: int = LONG_SPACE) -> None:
+        self.split = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("one-piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.gap = re.compile(rf"\s{{{long_space},}}")
+
+    def encode(self, text: str) -> list[int]:
+        """The pattern makes one piece of white space, but for its last character if a word follows. So long gaps are cut out there."""
+        ids, at = [], 0
+        for gap in self.gap.finditer(text) if len(text) >= 2 else ():
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.split.encode_ordinary(text[at:gap.start()]) + self.unsplit.encode_ordinary(text[gap.start():end])
+            at = end
+        return ids + self.split.encode_ordinary(text[at:])
+
+
 class RoomTree:
     """Which room sizes have an open row; ``smallest(n)`` is the smallest size of at least n."""
 
@@ -117,13 +139,13 @@ def pack_documents(df: DataFrame, rank_file: str, row_length: int = 2048, block_
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encoder = TextEncoder(ranks)
         end_of_text = max(ranks.values()) + 1
         block: list[tuple[int | None, np.ndarray]] = []
         tokens = 0
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode_ordinary(value.as_py() or "")
+                ids = encoder.encode(value.as_py() or "")
                 block.append((doc, np.array(ids + [end_of_text], np.int32)))
                 tokens += len(ids) + 1
                 if tokens >= block_tokens:
@@ -135,11 +157,6 @@ def pack_documents(df: DataFrame, rank_file: str, row_length: int = 2048, block_
     return df.select(F.col(f"`{doc_id}`").cast("bigint"), F.col(f"`{text}`").cast("string").alias(TEXT)).mapInArrow(run, PACKED_SCHEMA)
 
 
-def write_packed(packed: DataFrame, path: str) -> None:
-    """Write packed rows as Parquet files whose binary columns are rows of the id and position matrices."""
-    packed.write.option("compression", "zstd").parquet(path)
-
-
 def packed_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, tokenised with the public 50k byte-level vocabulary, in rows of 2,048 tokens."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")

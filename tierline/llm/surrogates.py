@@ -17,6 +17,7 @@ import re
 import secrets
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,16 @@ FAMILY = {
     ("cyrillic", "m"): ["Белов", "Волков", "Зайцев", "Козлов", "Лебедев", "Морозов", "Новиков", "Орлов", "Павлов", "Соколов"],
 }
 FAMILY["latin", "m"] = FAMILY["latin", "f"]
+# Names beyond these lists are put together from syllables (a consonant and a vowel) and an ending of the script, role and gender.
+SOUNDS = {"latin": ("bdfgklmnrstv", "aeiou"), "cyrillic": ("бвгдклмнрст", "аеиоу")}
+ENDINGS = {
+    ("latin", "given-f"): ["lia", "na", "ra", "ta"], ("latin", "given-m"): ["lan", "mir", "rd", "vin"],
+    ("latin", "family-f"): ["ley", "mann", "ner", "son"], ("latin", "family-m"): ["ley", "mann", "ner", "son"],
+    ("cyrillic", "given-f"): ["ла", "на", "рия", "та"], ("cyrillic", "given-m"): ["лан", "мир", "слав", "тин"],
+    ("cyrillic", "family-f"): ["ева", "ина", "нова", "рова"], ("cyrillic", "family-m"): ["ев", "ин", "нов", "ров"],
+}
+# Words by which people give a name without a form of address.
+INTRODUCTIONS = ["my name is", "my name's", "full name:", "name:", "mein Name ist", "ich heiße", "je m'appelle", "mon nom est", "me llamo", "mi nombre es", "меня зовут"]
 
 NAME_WORD = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+)?"
 PATTERNS = {
@@ -54,10 +65,12 @@ PATTERNS = {
     "secret": re.compile(r"""(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s*[=:]\s*["']?([A-Za-z0-9_\-]{12,})"""),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"),
     "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"),
+    "iban": re.compile(r"(?<![\w-])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])"),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"),
     "ssn": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
 }
 WORD = re.compile(r"\w+")
+INTRODUCED = re.compile(rf"(?<!\w)(?i:{'|'.join(INTRODUCTIONS)})\s+({NAME_WORD}(?:\s{NAME_WORD}){{0,2}})")
 NAMES = {g: re.compile(rf"(?<!\w)(?:{'|'.join(sorted(t, key=len, reverse=True))})\.?\s+({NAME_WORD}(?:\s{NAME_WORD}){{0,2}})") for g, t in TITLES.items()}
 
 
@@ -67,7 +80,7 @@ Part = tuple[int, int, str, str]
 def find_entities(text: str) -> list[list[Part]]:
     """The parts (start, end, kind, role) of every detected value; only names have several, one for each word.
 
-    Of overlapping values the first kind listed wins. A name is detected after a form of address;
+    Of overlapping values the first kind listed wins. A name is detected after a form of address or words like "my name is";
     its words are then names wherever the text has them with a capital. The role of a
     word is given or family name, with the gender.
     """
@@ -77,9 +90,12 @@ def find_entities(text: str) -> list[list[Part]]:
         if kind == "email" and "@" not in text or kind not in ("email", "secret") and not has_digit:
             continue
         group = pattern.groups
-        found += [(*m.span(group), kind) for m in pattern.finditer(text)]
+        found += [(*m.span(group), kind) for m in pattern.finditer(text) if kind != "iban" or account_checksum(m.group()) == 1]
     for gender, pattern in NAMES.items():
         found += [(m.start(1), name_end(text, *m.span(1)), f"name-{gender}") for m in pattern.finditer(text)]
+    for m in INTRODUCED.finditer(text):
+        gender = "f" if m[1].split()[0][-1] in "aая" else "m"  # what most names of the scripts at hand tell by their ending
+        found.append((m.start(1), name_end(text, *m.span(1)), f"name-{gender}"))
     order = {k: i for i, k in enumerate(PATTERNS)}
     taken: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda f: (f[0], order.get(f[2], 9), -f[1])):
@@ -146,8 +162,18 @@ def keyed_permutation(value: int, size: int, key: bytes, label: str) -> int:
             return value
 
 
+PERMUTED_AT_ONCE = 64
+
+
 def same_shape(value: str, key: bytes, label: str, classes: tuple[str, ...] = CLASSES) -> str:
-    """Permute the value among all values with digits and letters of the same alphabet in the same places."""
+    """Permute the value among all values with digits and letters of the same alphabet in the same places.
+
+    Long values are permuted in stretches, so the time for one grows with its length only.
+    """
+    return "".join(permuted(value[at:at + PERMUTED_AT_ONCE], key, f"{label}|{at}", classes) for at in range(0, len(value), PERMUTED_AT_ONCE))
+
+
+def permuted(value: str, key: bytes, label: str, classes: tuple[str, ...]) -> str:
     kinds = [next((c for c in classes if ch in c), "") for ch in value]
     number, size = 0, 1
     for ch, kind in zip(value, kinds):
@@ -168,6 +194,12 @@ def luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def account_checksum(account: str) -> int:
+    """Remainder by 97 of an international account number in upper case; 1 for a valid one."""
+    plain = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
     """The replacement of a lower-case value, for a name of one word in its role; ``attempt`` draws another one."""
     label = f"{kind}|{attempt}"
@@ -175,11 +207,19 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
         names = (GIVEN if kind.startswith("given") else FAMILY)[script, kind[-1]]
         draw = int.from_bytes(hashlib.blake2b(f"{label}|{value}".encode(), key=key[:64], digest_size=16).digest(), "big")
-        draws = []
-        for _ in range(1 + min(attempt, 8)):  # every repeated draw adds a part to the name, so room never runs out
-            draw, i = divmod(draw, len(names))
-            draws.append(names[i])
-        return "-".join(draws)
+        if not attempt:
+            return names[draw % len(names)]
+        consonants, vowels = SOUNDS[script]
+        sounds = []
+        for letters in (consonants, vowels) * (attempt + 1):  # every repeated draw adds a syllable, so room never runs out
+            draw, i = divmod(draw, len(letters))
+            sounds.append(letters[i])
+        return "".join([*sounds, ENDINGS[script, kind][draw % 4]]).capitalize()
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        body = same_shape(plain[4:], key, f"{label}|{plain[:2]}")
+        fresh = iter(f"{plain[:2]}{98 - account_checksum(f'{plain[:2]}00{body}'):02d}{body}")
+        return re.sub(r"\w", lambda _: next(fresh), value)
     if kind == "address":
         number = int.from_bytes(bytes(int(p) for p in value.split(".")), "big")
         return ".".join(map(str, keyed_permutation(number, 1 << 32, key, label).to_bytes(4, "big")))
@@ -234,9 +274,9 @@ def entity_values(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """One replacement per distinct (kind, value), all different and none equal to a real value of the table."""
 
-    @F.udf("string")
-    def draw(role: str, value: str, attempt: int) -> str:
-        return surrogate(role, value, key, attempt)
+    @F.pandas_udf("string")
+    def draw(role: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
+        return pd.Series([surrogate(r, v, key, a) for r, v, a in zip(role, value, attempt)], dtype=object)
 
     # A word that is a given name somewhere keeps that role everywhere.
     known = materialize(entities.groupBy("kind", "value").agg(F.max("role").alias("role")), "entities")
