@@ -16,8 +16,14 @@ from tierline.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; a missing label is filled in."""
-    predicted = identify_languages(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents without a recognisable language; a missing label is filled in.
+
+    Without labelled documents there is nothing to recognise languages by, and all stay.
+    """
+    field = learn_languages(docs)
+    if not field.languages:
+        return docs
+    predicted = identify_languages(docs, field).filter(F.col("lang_pred") != UNDETERMINED)
     return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
@@ -31,9 +37,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a notable part."""
-    report = contamination_report(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = report.filter("contaminated").select("doc_id").distinct()
-    return docs.join(found.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    named = docs.withColumn("__document", F.xxhash64("doc_id", "text"))  # rows without an id count on their own too
+    report = contamination_report(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), doc_id="__document")
+    found = report.filter("contaminated").select("__document").distinct()
+    return named.join(found.hint("shuffle_hash"), "__document", "left_anti").select(*docs.columns)
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
