@@ -62,9 +62,10 @@ def removed_bytes(rows):
     return out
 
 
-@pytest.mark.parametrize("group", [40_000, 2])
-def test_substring_removal_equals_all_windows(odd_documents, odd_rows, monkeypatch, group):
+@pytest.mark.parametrize("group, common", [(40_000, 1000), (2, 1)])
+def test_substring_removal_equals_all_windows(odd_documents, odd_rows, monkeypatch, group, common):
     monkeypatch.setattr(substrings, "GROUP_SEGMENTS", group)
+    monkeypatch.setattr(substrings, "COMMON_SEGMENTS", common)
     expected = removed_bytes(odd_rows)
     got = remove_repeated_substrings(odd_documents, ("kept", "n_spans", "kept_sha256", "removed")).collect()
     assert len(got) == len(odd_rows)

@@ -20,6 +20,7 @@ from tierline.session import shuffle_files_removed
 
 MARK_BITS = 27
 FLUSH = 1_000_000
+BUCKET_SCHEMA = "bucket int, marks array<binary>"
 
 
 class Marks:
@@ -90,11 +91,29 @@ def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarr
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "marks": pa.array([picked], pa.list_(pa.binary()))})
 
     sent = df.select(F.col(f"`{text}`").cast("string").alias(TEXT)).mapInArrow(send, "bucket int, hashes binary")
+    return gathered_marks(sent.groupBy("bucket").applyInArrow(receive, BUCKET_SCHEMA), bits, count)
+
+
+def value_marks(df: DataFrame, column: str) -> Marks:
+    """Bitmap of the hashes in a column of distinct bigints."""
+    bits = bucket_bits(df)
+
+    def receive(key: tuple, table: pa.Table) -> pa.Table:
+        own = np.uint64(key[0].as_py()) << np.uint64(64 - bits)
+        values = table.column("value").to_numpy().view(np.uint64)
+        marks = packed_marks(((values - own) >> np.uint64(64 - MARK_BITS)).astype(np.int64), 1 << (MARK_BITS - bits))
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "marks": pa.array([[marks]], pa.list_(pa.binary()))})
+
+    dealt = df.select(F.shiftrightunsigned(column, 64 - bits).cast("int").alias("bucket"), F.col(column).alias("value"))
+    return gathered_marks(dealt.groupBy("bucket").applyInArrow(receive, BUCKET_SCHEMA), bits, 1)[0]
+
+
+def gathered_marks(buckets: DataFrame, bits: int, count: int) -> list[Marks]:
+    """Join the parts that the buckets have made; each bitmap has a fixed size, 16 MB."""
     bitmaps = np.zeros((count, 1 << (MARK_BITS - 3)), np.uint8)
     size = 1 << (MARK_BITS - 3 - bits)
-    with shuffle_files_removed(df.sparkSession):
-        # The bitmaps have a fixed size, 16 MB each.
-        rows = sent.groupBy("bucket").applyInArrow(receive, "bucket int, marks array<binary>").collect()
+    with shuffle_files_removed(buckets.sparkSession):
+        rows = buckets.select("*").collect()  # a frame keeps the setting of the moment it was made
     while rows:
         row = rows.pop()
         for i, part in enumerate(row["marks"]):

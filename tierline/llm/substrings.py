@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.llm.frames import explode_texts
-from tierline.llm.marks import Marks, corpus_marks
+from tierline.llm.marks import Marks, corpus_marks, value_marks
 from tierline.llm.words import BASE, BASE_INVERSE, BYTE_CODES, mix, powers, text_pieces
 from tierline.session import materialize
 
 SPAN = 50
 GRAM = 20
 GROUP_SEGMENTS = 40_000
+COMMON_SEGMENTS = 1000  # a segment is common if its copies exceed this part of all, so there are fewer than this
 LOW = np.uint64((1 << 32) - 1)
 
 
@@ -95,31 +96,32 @@ def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
 
 
 SEGMENT_FIELDS = [T.StructField("anchor", T.LongType()), T.StructField("segment", T.LongType()), T.StructField("start", T.IntegerType()),
-                  T.StructField("end", T.IntegerType()), T.StructField("body", T.BinaryType())]
+                  T.StructField("end", T.IntegerType())]
 
 
-def marked_segments(df: DataFrame, text: str, repeated: Marks, varied: Marks) -> DataFrame:
-    """Segments that may be repeated; those that may be repeated in part carry their bytes."""
+def picked_segments(df: DataFrame, text: str, pick: Callable[..., np.ndarray], with_body: bool = False) -> DataFrame:
+    """Places of the segments that ``pick`` chooses by anchor and context keys, with their bytes if asked for."""
 
     def prepare() -> Callable[[pa.Array], tuple]:
         def compute(texts: pa.Array) -> tuple:
-            parts: list[list] = [[] for _ in range(6)]
+            parts: list[list] = [[np.zeros(0, np.int64)] for _ in range(5)]
+            bodies: list[bytes] = []
             for first, _, data, bounds in text_pieces(texts):
-                doc, starts, ends, anchors, whole, before, after = segments(data, bounds)
-                partly = varied.has(before) | varied.has(after)
-                kept = np.flatnonzero(partly | repeated.has(by_text(before)) | repeated.has(by_text(after)))
-                raw = data.tobytes()
-                bodies = [raw[a:b] if p else None for a, b, p in zip(starts[kept].tolist(), ends[kept].tolist(), partly[kept].tolist())]
-                offset = bounds[doc[kept]]
-                for part, values in zip(parts, (doc[kept] + first, np.where(partly, anchors, np.uint64(0))[kept].view(np.int64), whole[kept].view(np.int64), starts[kept] - offset, ends[kept] - offset, bodies)):
-                    part.extend(values if values is bodies else [values])
-            joined = [np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts[:5]]
-            return joined[0], {"anchor": pa.array(joined[1], pa.int64()), "segment": pa.array(joined[2], pa.int64()),
-                               "start": pa.array(joined[3].astype(np.int32)), "end": pa.array(joined[4].astype(np.int32)), "body": pa.array(parts[5], pa.binary())}
+                doc, starts, ends, anchor, whole, *keys = segments(data, bounds)
+                marked = pick(anchor, *keys)
+                if with_body:
+                    raw = data.tobytes()
+                    bodies += [raw[a:b] for a, b in zip(starts[marked].tolist(), ends[marked].tolist())]
+                doc, starts, ends = doc[marked], starts[marked], ends[marked]
+                for part, values in zip(parts, (doc + first, anchor[marked].view(np.int64), whole[marked].view(np.int64), starts - bounds[doc], ends - bounds[doc])):
+                    part.append(values)
+            owner, *columns = (np.concatenate(p) for p in parts)
+            made = {f.name: pa.array(c.astype(np.int32) if f.dataType == T.IntegerType() else c) for f, c in zip(SEGMENT_FIELDS, columns)}
+            return owner, made | ({"body": pa.array(bodies, pa.binary())} if with_body else {})
 
         return compute
 
-    return explode_texts(df, text, ["doc"], SEGMENT_FIELDS, prepare)
+    return explode_texts(df, text, ["doc"], SEGMENT_FIELDS + ([T.StructField("body", T.BinaryType())] if with_body else []), prepare)
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,14 +197,30 @@ def later_occurrences(table: pa.Table) -> pa.Table:
     return pa.table({"doc": pa.array(doc), "start": pa.array(begin.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
 
 
+def whole_repeats(found: DataFrame) -> DataFrame:
+    """``doc``, ``start`` and ``end`` of the segments that an earlier document repeats from end to end.
+
+    Segments are the same if both the hash of their anchor and that of their whole text agree. Those
+    that make up a large share of all are few, so their first documents go to every task and no task gets all copies.
+    """
+    same = ["anchor", "segment"]
+    firsts = found.groupBy(*same).agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("copies")).filter("last > first")
+    firsts = materialize(firsts.drop("last"), "first-segments")
+    often = F.col("copies") * COMMON_SEGMENTS > found.count()
+    common, others = F.broadcast(firsts.filter(often)), firsts.filter(~often)
+    places = found.select(*same, "doc", "start", "end")
+    joined = places.join(common, same).unionByName(places.join(common, same, "left_anti").join(others, same))
+    return joined.filter("doc > first").select("doc", "start", "end")
+
+
 def partial_repeats(found: DataFrame) -> DataFrame:
-    """Repeats between different segments of one anchor.
+    """Repeats between different segments of one anchor, given with their bytes.
 
     Each distinct segment stands for its earliest document; later ones go as a whole. An anchor
     with very many segments is dealt out by the first 50 bytes of every suffix instead, so that
     no group grows with the corpus.
     """
-    distinct = found.filter(F.col("body").isNotNull()).groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "body")).alias("s"))
+    distinct = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "body")).alias("s"))
     distinct = materialize(distinct.select("anchor", "s.*"), "varied-segments")
     counts = distinct.groupBy("anchor").count().filter("count > 1")
     groups = max(1, -(-distinct.count() // GROUP_SEGMENTS))
@@ -244,11 +262,19 @@ def repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     rows = df.select(F.coalesce(F.col(f"`{doc_id}`").cast("bigint"), F.lit(-(1 << 63))).alias("doc"), F.col(f"`{text}`").alias("text"))
     copies = later_copies(rows)
     rows = rows.join(copies.select("doc"), "doc", "left_anti")
-    found = materialize(marked_segments(rows, "text", *repeated_and_varied(rows, "text")), "repeated-segments")
-    first = found.groupBy("segment").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").drop("last")
-    whole = found.select("segment", "doc", "start", "end").join(first, "segment").filter("doc > first").select("doc", "start", "end")
+    repeated, varied = repeated_and_varied(rows, "text")
+
+    def maybe_repeated(anchor: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return varied.has(before) | varied.has(after) | repeated.has(by_text(before)) | repeated.has(by_text(after))
+
+    found = materialize(picked_segments(rows, "text", maybe_repeated), "repeated-segments")
     # Each part is written on its own, so that its shuffle files are gone before the next one starts.
-    spans = materialize(whole, "whole-segments").unionByName(materialize(partial_repeats(found), "partial-repeats")).unionByName(copies)
+    whole = materialize(whole_repeats(found), "whole-segments")
+    # Bytes are only needed where an anchor has different segments; most hashes that were marked by chance end here.
+    differing = found.groupBy("anchor").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).filter("low < high")
+    anchors = value_marks(differing, "anchor")
+    bodies = picked_segments(rows, "text", lambda anchor, *keys: anchors.has(anchor), with_body=True)
+    spans = whole.unionByName(materialize(partial_repeats(bodies), "partial-repeats")).unionByName(copies)
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
     return materialize(spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans")), "removed-spans")
 
