@@ -30,6 +30,9 @@ GRAM = 20
 GROUP_SEGMENTS = 40_000
 COMMON_SEGMENTS = 1000  # a segment is common if its copies exceed this part of all, so there are fewer than this
 LOW = np.uint64((1 << 32) - 1)
+TEXT_PART = np.uint64((1 << 24) - 1)
+BLOCK_BITS = np.uint64(14)  # leading bits that all places of a key have in common
+PROBES = 3
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -37,7 +40,7 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
     A segment covers all 50-byte windows whose smallest 20-gram (the first one on a tie) is the
     same. Equal windows also agree in 15 more bytes before or after that anchor, so segments
-    that have such a window in common have a context in common. A key is half context, half text.
+    that have such a window in common have a context in common. A key holds 40 bits of context and 24 of text.
     """
     if len(data) < SPAN:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, *[np.uint64] * 4))
@@ -65,13 +68,20 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     head, tail = np.where(has_head, head, at), np.where(has_tail, tail, at + GRAM)
     before = mix((sums[at + GRAM] - sums[head]) * unscaled[head] + np.uint64(1))
     after = mix((sums[tail] - sums[at]) * unscaled[at])
-    keys = [(np.where(there, own, other) & ~LOW) | (whole & LOW) for there, own, other in ((has_head, before, after), (has_tail, after, before))]
+    keys = [(np.where(there, own, other) & ~TEXT_PART) | (whole & TEXT_PART) for there, own, other in ((has_head, before, after), (has_tail, after, before))]
     return doc, starts, ends, grams[at], whole, *keys
 
 
-def by_text(keys: np.ndarray) -> np.ndarray:
-    """Keys that differ in text early on, but keep the leading bits that choose the bucket."""
-    return (keys & ~(~np.uint64(0) >> np.uint64(14))) | ((keys & LOW) << np.uint64(18))
+def bitmap_places(keys: np.ndarray) -> list[np.ndarray]:
+    """Where a bitmap marks each key: several places, so that few keys are found marked by chance."""
+    rest = mix(keys)
+    block = keys & ~(~np.uint64(0) >> BLOCK_BITS)
+    return [block | ((rest << np.uint64(16 * n)) >> BLOCK_BITS) for n in range(PROBES)]
+
+
+def all_marked(marks: Marks, keys: np.ndarray) -> np.ndarray:
+    """Whether all places of each key are marked."""
+    return np.logical_and.reduce([marks.has(at) for at in bitmap_places(keys)])
 
 
 def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
@@ -89,8 +99,9 @@ def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
 
     def judge(values: np.ndarray) -> list[np.ndarray]:
         distinct, counts = np.unique(values, return_counts=True)
-        contexts = distinct & ~LOW
-        return [by_text(distinct[counts > 1]), contexts[1:][contexts[1:] == contexts[:-1]]]
+        contexts = distinct & ~TEXT_PART
+        varied = np.unique(contexts[1:][contexts[1:] == contexts[:-1]])
+        return [np.concatenate(bitmap_places(picked)) for picked in (distinct[counts > 1], varied)]
 
     return corpus_marks(df, text, hashes, 8, judge, 2)
 
@@ -265,7 +276,7 @@ def repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     repeated, varied = repeated_and_varied(rows, "text")
 
     def maybe_repeated(anchor: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        return varied.has(before) | varied.has(after) | repeated.has(by_text(before)) | repeated.has(by_text(after))
+        return np.logical_or.reduce([all_marked(repeated, key) | all_marked(varied, key & ~TEXT_PART) for key in (before, after)])
 
     found = materialize(picked_segments(rows, "text", maybe_repeated), "repeated-segments")
     # Each part is written on its own, so that its shuffle files are gone before the next one starts.
