@@ -10,17 +10,13 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import is_present
 from tierline.operators.ranking import approx_quantiles, exact_quantiles, with_position
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct stored values of a column, NULL included, compared exactly."""
     return df.select(col).distinct()
@@ -176,9 +172,9 @@ def class_points(df: DataFrame, label: str, x: str, y: str, classes: list[str],
 
 def class_shares(df: DataFrame, run_col: str, label: str) -> DataFrame:
     """Per run and predicted class: rows, all rows of the run, and the class's share in percent."""
-    per_class = df.groupBy(run_col, label).agg(F.count(F.lit(1)).alias("row_count"))
-    run_rows = df.groupBy(run_col).agg(F.count(F.lit(1)).alias("run_rows"))
-    out = per_class.filter(F.col(label).isNotNull()).join(run_rows, run_col)
+    per_class = df.filter(F.col(run_col).isNotNull()).groupBy(run_col, label).agg(F.count(F.lit(1)).alias("row_count"))
+    # The window sees one row per class of a run, not the rows themselves.
+    out = per_class.withColumn("run_rows", F.sum("row_count").over(Window.partitionBy(run_col))).filter(F.col(label).isNotNull())
     return out.withColumn("share_percent", F.lit(100.0) * F.col("row_count") / F.col("run_rows"))
 
 
@@ -191,11 +187,9 @@ def approx_group_quantiles(df: DataFrame, key: str, cols: list[str], probs: list
                            names: list[str], relative_error: float = 0.001) -> DataFrame:
     """Exact n, min and max and approximate quantiles per key and column."""
     long = df.select(key, *cols).unpivot([key], cols, "feature", "value")
-    long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    quant = approx_quantiles(long, [key, "feature"], "value", probs, names, relative_error)
-    exact = long.groupBy(key, "feature").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min"),
-                                             F.max("value").alias("max"))
-    return exact.join(quant, [key, "feature"])
+    long = long.filter(F.col(key).isNotNull() & ~F.isnan("value"))
+    exact = F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max")
+    return approx_quantiles(long, [key, "feature"], "value", probs, names, relative_error, exact)
 
 
 def run_report(df: DataFrame, run_col: str, label: str, cols: list[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tierline.session import materialize
 
+BROADCAST_ROWS = 100_000  # a few MB of counts
+
 _PID = "__pid"
 _MID = "__mid"
 _CNT = "__cnt"
@@ -41,8 +43,8 @@ def with_position(df: DataFrame, partition_cols: list[str], order: list[Column],
 
     The per-(partition, group) span table has at most ``partitions + groups - 1``
     rows. When the caller bounds the number of groups with ``max_groups`` it is
-    broadcast, so the sorted rows are never shuffled a second time; otherwise the
-    join is left to adaptive execution, which broadcasts it only at a measured size.
+    broadcast if it stays below ``BROADCAST_ROWS``, so the sorted rows are never shuffled
+    a second time; otherwise the join is left to adaptive execution, which broadcasts it only at a measured size.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,7 +60,7 @@ def with_position(df: DataFrame, partition_cols: list[str], order: list[Column],
     spans = spans.withColumn(_BEFORE, F.sum(_CNT).over(by_group.orderBy(_PID)) - F.col(_CNT))
     if group_size:
         spans = spans.withColumn(_N, F.sum(_CNT).over(by_group))
-    if max_groups is not None and parts + max_groups <= 1_000_000:
+    if max_groups is not None and parts + max_groups <= BROADCAST_ROWS:
         spans = F.broadcast(spans)
     ranked = _null_safe_join(tagged, spans, [_PID, *partition_cols])
     ranked = ranked.withColumn(name, F.col(_BEFORE) + F.col(_MID) - F.col(_FIRST))
@@ -111,15 +113,16 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs:
 
 
 def approx_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float],
-                     names: list[str] | None = None, relative_error: float = 0.001) -> DataFrame:
+                     names: list[str] | None = None, relative_error: float = 0.001, also: tuple[Column, ...] = ()) -> DataFrame:
     """Approximate quantiles per group with Spark's mergeable quantile sketch.
 
     Each returned value is a value of the group whose rank is within
     ``relative_error * n`` of the exact rank; partial sketches merge map-side, so a
-    hot group costs no more than a cold one.
+    hot group costs no more than a cold one. ``also``: named aggregates of the same
+    non-NULL rows, computed in the same pass.
     """
     names = names or [f"q{_suffix(p)}" for p in probs]
     accuracy = max(1, int(math.ceil(1.0 / relative_error)))
     est = F.percentile_approx(F.col(value_col), list(probs), accuracy)
-    out = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols).agg(est.alias("__q"))
-    return out.select(*group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+    out = df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols).agg(est.alias("__q"), *also)
+    return out.select("*", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)]).drop("__q")

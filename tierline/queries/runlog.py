@@ -339,12 +339,10 @@ FROM r GROUP BY pipeline_name
 
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of finished run durations per pipeline, exact count and max."""
-    runs = runlog.run_durations(_events(spark, data_dir)).filter(F.col("duration_seconds").isNotNull())
-    exact = runs.groupBy("pipeline_name").agg(F.count(F.lit(1)).alias("finished"),
-                                              F.max("duration_seconds").alias("max_seconds"))
-    quant = approx_quantiles(runs, ["pipeline_name"], "duration_seconds", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
-    return exact.join(quant, "pipeline_name").select("pipeline_name", "finished", "p50", "p90", "p99",
-                                                      "max_seconds")
+    runs = runlog.run_durations(_events(spark, data_dir)).filter(F.col("pipeline_name").isNotNull())
+    exact = F.count(F.lit(1)).alias("finished"), F.max("duration_seconds").alias("max_seconds")
+    found = approx_quantiles(runs, ["pipeline_name"], "duration_seconds", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], also=exact)
+    return found.select("pipeline_name", "finished", "p50", "p90", "p99", "max_seconds")
 
 
 def quality_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
