@@ -1,6 +1,7 @@
 """Similarity join, substring and line removal and vector groups against brute force."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -75,6 +76,20 @@ def test_substring_removal_equals_all_windows(odd_documents, odd_rows, monkeypat
         assert len(row["removed"]) == spans
 
 
+@pytest.mark.parametrize("group", [40_000, 2])
+def test_passages_that_recur_inside_a_later_text_are_all_removed(spark, monkeypatch, group):
+    monkeypatch.setattr(substrings, "GROUP_SEGMENTS", group)
+    rng = random.Random(4)  # made-up texts
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passages = [text(70) for _ in range(20)]
+    rows = [(i, text(30) + p + text(30)) for i, p in enumerate(passages)]
+    rows += [(100 + i, (text(25) + p + text(25)) * 3) for i, p in enumerate(passages)]
+    expected = removed_bytes(rows)
+    got = remove_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string"), ("kept", "n_spans")).collect()
+    assert {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in got} == expected
+    assert all(spans == 3 for doc, (_, spans) in expected.items() if doc >= 100)
+
+
 def test_maximal_repeats_have_all_occurrences():
     bodies = [b"xxabcdefyy", b"zzabcdefww", b"qqabcdegvv"]
     found = {(length, tuple(sorted(zip(members.tolist(), offsets.tolist())))) for length, members, offsets in maximal_repeats(bodies, np.array([8, 8, 8]), 3)}

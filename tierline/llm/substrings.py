@@ -106,33 +106,56 @@ def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
     return corpus_marks(df, text, hashes, 8, judge, 2)
 
 
-SEGMENT_FIELDS = [T.StructField("anchor", T.LongType()), T.StructField("segment", T.LongType()), T.StructField("start", T.IntegerType()),
-                  T.StructField("end", T.IntegerType())]
+SEGMENT_FIELDS = [T.StructField("anchor", T.LongType()), T.StructField("segment", T.LongType())]
+PLACE_FIELDS = [T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]
+BODY_FIELDS = [T.StructField("starts", T.ArrayType(T.IntegerType())), T.StructField("body", T.BinaryType())]
 
 
-def picked_segments(df: DataFrame, text: str, pick: Callable[..., np.ndarray], with_body: bool = False) -> DataFrame:
-    """Places of the segments that ``pick`` chooses by anchor and context keys, with their bytes if asked for."""
+def picked_segments(df: DataFrame, text: str, pick: Callable[..., np.ndarray]) -> DataFrame:
+    """Places of the segments that ``pick`` chooses by anchor and context keys."""
 
     def prepare() -> Callable[[pa.Array], tuple]:
         def compute(texts: pa.Array) -> tuple:
             parts: list[list] = [[np.zeros(0, np.int64)] for _ in range(5)]
-            bodies: list[bytes] = []
             for first, _, data, bounds in text_pieces(texts):
                 doc, starts, ends, anchor, whole, *keys = segments(data, bounds)
                 marked = pick(anchor, *keys)
-                if with_body:
-                    raw = data.tobytes()
-                    bodies += [raw[a:b] for a, b in zip(starts[marked].tolist(), ends[marked].tolist())]
                 doc, starts, ends = doc[marked], starts[marked], ends[marked]
                 for part, values in zip(parts, (doc + first, anchor[marked].view(np.int64), whole[marked].view(np.int64), starts - bounds[doc], ends - bounds[doc])):
                     part.append(values)
-            owner, *columns = (np.concatenate(p) for p in parts)
-            made = {f.name: pa.array(c.astype(np.int32) if f.dataType == T.IntegerType() else c) for f, c in zip(SEGMENT_FIELDS, columns)}
-            return owner, made | ({"body": pa.array(bodies, pa.binary())} if with_body else {})
+            owner, anchors, wholes, *places = (np.concatenate(p) for p in parts)
+            return owner, {"anchor": pa.array(anchors), "segment": pa.array(wholes)} | {n: pa.array(c.astype(np.int32)) for n, c in zip(("start", "end"), places)}
+
+        return compute
+
+    return explode_texts(df, text, ["doc"], SEGMENT_FIELDS + PLACE_FIELDS, prepare)
+
+
+def segment_bodies(df: DataFrame, text: str, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The segments that ``pick`` chooses by anchor, once per document, with their bytes and all their places there."""
+
+    def prepare() -> Callable[[pa.Array], tuple]:
+        def compute(texts: pa.Array) -> tuple:
+            parts: list[list] = [[np.zeros(0, np.int64)] for _ in range(5)]
+            bodies: list[bytes] = []
+            for first, _, data, bounds in text_pieces(texts):
+                doc, starts, ends, anchor, whole, *_ = segments(data, bounds)
+                marked = np.flatnonzero(pick(anchor))
+                marked = marked[np.lexsort((starts[marked], anchor[marked], whole[marked], doc[marked]))]
+                before, after = marked[:-1], marked[1:]
+                new = np.append(True, (doc[after] != doc[before]) | (whole[after] != whole[before]) | (anchor[after] != anchor[before]))[: len(marked)]
+                own, raw = marked[new], data.tobytes()
+                bodies += [raw[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())]
+                copies = np.diff(np.append(np.flatnonzero(new), len(marked)))
+                for part, values in zip(parts, (doc[own] + first, anchor[own].view(np.int64), whole[own].view(np.int64), copies, starts[marked] - bounds[doc[marked]])):
+                    part.append(values)
+            owner, anchors, wholes, copies, starts = (np.concatenate(p) for p in parts)
+            places = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(copies)).astype(np.int32)), pa.array(starts.astype(np.int32)))
+            return owner, {"anchor": pa.array(anchors), "segment": pa.array(wholes), "starts": places, "body": pa.array(bodies, pa.binary())}
 
         return compute
 
-    return explode_texts(df, text, ["doc"], SEGMENT_FIELDS + ([T.StructField("body", T.BinaryType())] if with_body else []), prepare)
+    return explode_texts(df, text, ["doc"], SEGMENT_FIELDS + BODY_FIELDS, prepare)
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +217,9 @@ def maximal_repeats(bodies: list[bytes], usable: np.ndarray, least: int = SPAN)
 
 def later_occurrences(table: pa.Table) -> pa.Table:
     """Spans of maximal repeats outside the earliest document that has them."""
-    docs, starts = np.array(table.column("doc")), np.array(table.column("start")).astype(np.int64)
+    docs, places = np.array(table.column("doc")), table.column("starts").combine_chunks()
+    copies, starts = np.array(places.value_lengths()).astype(np.int64), np.array(places.flatten()).astype(np.int64)
+    firsts = np.cumsum(copies) - copies
     bodies = table.column("body").to_pylist()
     lengths = np.array([len(b) for b in bodies])
     usable = np.where(np.array(table.column("alone")), 1, lengths - SPAN + 1)
@@ -202,8 +227,11 @@ def later_occurrences(table: pa.Table) -> pa.Table:
     for length, members, offsets in maximal_repeats(bodies, usable):
         later = docs[members] > docs[members].min()
         if later.any():
-            begin = starts[members[later]] + offsets[later]
-            found.append(np.stack([docs[members[later]], begin, begin + length]))
+            members, offsets = members[later], offsets[later]
+            every = np.repeat(np.arange(len(members)), copies[members])  # a segment may recur inside its document
+            nth = np.arange(len(every)) - np.repeat(np.cumsum(copies[members]) - copies[members], copies[members])
+            begin = starts[firsts[members[every]] + nth] + offsets[every]
+            found.append(np.stack([docs[members[every]], begin, begin + length]))
     doc, begin, end = np.concatenate(found, axis=1)
     return pa.table({"doc": pa.array(doc), "start": pa.array(begin.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
 
@@ -227,20 +255,20 @@ def whole_repeats(found: DataFrame) -> DataFrame:
 def partial_repeats(found: DataFrame) -> DataFrame:
     """Repeats between different segments of one anchor, given with their bytes.
 
-    Each distinct segment stands for its earliest document; later ones go as a whole. An anchor
+    Each distinct segment stands for all its places in its earliest document; later ones go as a whole. An anchor
     with very many segments is dealt out by the first 50 bytes of every suffix instead, so that
     no group grows with the corpus.
     """
-    distinct = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc", "start", "body")).alias("s"))
+    distinct = found.groupBy("anchor", "segment").agg(F.min(F.struct("doc", "starts", "body")).alias("s"))
     distinct = materialize(distinct.select("anchor", "s.*"), "varied-segments")
     counts = distinct.groupBy("anchor").count().filter("count > 1")
     groups = max(1, -(-distinct.count() // GROUP_SEGMENTS))
     shared = distinct.join(counts, "anchor")
-    whole = shared.filter(F.col("count") <= GROUP_SEGMENTS).select(F.pmod("anchor", F.lit(groups)).alias("group"), "doc", "start", "body", F.lit(False).alias("alone"))
+    whole = shared.filter(F.col("count") <= GROUP_SEGMENTS).select(F.pmod("anchor", F.lit(groups)).alias("group"), "doc", "starts", "body", F.lit(False).alias("alone"))
     offsets = F.explode(F.sequence(F.lit(0), F.octet_length("body") - SPAN))
-    suffixes = shared.filter(F.col("count") > GROUP_SEGMENTS).select("anchor", "doc", "start", "body", offsets.alias("offset"))
+    suffixes = shared.filter(F.col("count") > GROUP_SEGMENTS).select("anchor", "doc", "starts", "body", offsets.alias("offset"))
     window = F.substring("body", F.col("offset") + 1, F.lit(SPAN))
-    split = suffixes.select(F.pmod(F.xxhash64(window), F.lit(groups)).alias("group"), "doc", (F.col("start") + F.col("offset")).alias("start"),
+    split = suffixes.select(F.pmod(F.xxhash64(window), F.lit(groups)).alias("group"), "doc", F.transform("starts", lambda start: start + F.col("offset")).alias("starts"),
                             window.alias("body"), F.lit(True).alias("alone"))
     return whole.unionByName(split).groupBy("group").applyInArrow(later_occurrences, "doc bigint, start int, end int")
 
@@ -284,7 +312,7 @@ def repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     # Bytes are only needed where an anchor has different segments; most hashes that were marked by chance end here.
     differing = found.groupBy("anchor").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).filter("low < high")
     anchors = value_marks(differing, "anchor")
-    bodies = picked_segments(rows, "text", lambda anchor, *keys: anchors.has(anchor), with_body=True)
+    bodies = segment_bodies(rows, "text", anchors.has)
     spans = whole.unionByName(materialize(partial_repeats(bodies), "partial-repeats")).unionByName(copies)
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
     return materialize(spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans")), "removed-spans")
