@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tierline.llm import similar_texts, similar_vectors, substrings
 from tierline.llm.components import connected_components
 from tierline.llm.lines import remove_repeated_units
+from tierline.llm.marks import mark_bits
 from tierline.llm.similar_texts import similar_text_groups
 from tierline.llm.similar_vectors import similar_vector_groups
 from tierline.llm.substrings import maximal_repeats, remove_repeated_substrings
+from tierline.session import discard, materialize, path_exists
 
 
 def roots(nodes, links):
@@ -76,6 +78,17 @@ def test_substring_removal_equals_all_windows(odd_documents, odd_rows, monkeypat
         assert len(row["removed"]) == spans
 
 
+def test_bitmaps_grow_with_the_corpus_up_to_a_bound():
+    assert [mark_bits(n) for n in (0, 500_000_000, 2_000_000_000, 6_000_000_000, 10**12)] == [27, 27, 28, 29, 29]
+
+
+def test_copies_are_deleted_once_they_are_discarded(spark):
+    kept, gone = materialize(spark.range(3), "kept"), materialize(spark.range(3), "gone")
+    files = gone.inputFiles()
+    discard(gone, spark.range(1))
+    assert kept.count() == 3 and not any(path_exists(spark, f) for f in files)
+
+
 @pytest.mark.parametrize("group", [40_000, 2])
 def test_passages_that_recur_inside_a_later_text_are_all_removed(spark, monkeypatch, group):
     monkeypatch.setattr(substrings, "GROUP_SEGMENTS", group)

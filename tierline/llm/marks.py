@@ -1,9 +1,9 @@
-"""Counting hashes over the whole corpus and keeping the answer in a bitmap of fixed size.
+"""Counting hashes over the whole corpus and keeping the answer in a bitmap of bounded size.
 
 Tasks send sorted hashes to the bucket of their leading bits as packed arrays, which costs a
 few bytes a hash. Each bucket counts its own and sets bits for those that matter. The
-bitmaps together have a fixed size, whatever the corpus, so they can go to every task; a
-false mark only costs work, because callers check what they find.
+bitmaps are small enough to go to every task: 16 MB each, or up to 64 MB where the caller gives the
+size of the corpus. A false mark only costs work, because callers check what they find.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tierline.llm.frames import TEXT, slices_by_bytes
 from tierline.session import shuffle_files_removed
 
 MARK_BITS = 27
+MOST_MARK_BITS = 29
 FLUSH = 1_000_000
 BUCKET_SCHEMA = "bucket int, marks array<binary>"
 
@@ -42,13 +43,18 @@ def packed_marks(places: np.ndarray, size: int) -> bytes:
     return np.packbits(flags, bitorder="little").tobytes()
 
 
+def mark_bits(corpus_bytes: int) -> int:
+    """Size of a bitmap, as a power of two, that leaves most places free: a place for every eight bytes of text."""
+    return min(MOST_MARK_BITS, max(MARK_BITS, (corpus_bytes // 8).bit_length()))
+
+
 def bucket_bits(df: DataFrame) -> int:
     """Leading bits that name a bucket: eight buckets or more for each shuffle partition, so that one is small."""
     return min(14, max(4, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3))
 
 
 def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarray], width: int,
-                 judge: Callable[[np.ndarray], list[np.ndarray]], count: int) -> list[Marks]:
+                 judge: Callable[[np.ndarray], list[np.ndarray]], count: int, size_bits: int = MARK_BITS) -> list[Marks]:
     """Bitmaps of the hashes that ``judge`` picks.
 
     hashes: all 64-bit hashes of a run of texts. width: the bytes kept of each after the bucket bits.
@@ -86,32 +92,32 @@ def corpus_marks(df: DataFrame, text: str, hashes: Callable[[pa.Array], np.ndarr
         values &= np.uint64((1 << (64 - bits)) - 1)
         values |= own
         values.sort()
-        span = 1 << (MARK_BITS - bits)
-        picked = [packed_marks(((v - own) >> np.uint64(64 - MARK_BITS)).astype(np.int64), span) for v in judge(values)]
+        span = 1 << (size_bits - bits)
+        picked = [packed_marks(((v - own) >> np.uint64(64 - size_bits)).astype(np.int64), span) for v in judge(values)]
         return pa.table({"bucket": pa.array([bucket], pa.int32()), "marks": pa.array([picked], pa.list_(pa.binary()))})
 
     sent = df.select(F.col(f"`{text}`").cast("string").alias(TEXT)).mapInArrow(send, "bucket int, hashes binary")
-    return gathered_marks(sent.groupBy("bucket").applyInArrow(receive, BUCKET_SCHEMA), bits, count)
+    return gathered_marks(sent.groupBy("bucket").applyInArrow(receive, BUCKET_SCHEMA), bits, count, size_bits)
 
 
-def value_marks(df: DataFrame, column: str) -> Marks:
-    """Bitmap of the hashes in a column of distinct bigints."""
+def value_marks(df: DataFrame, column: str, places: Callable[[np.ndarray], list[np.ndarray]], size_bits: int = MARK_BITS) -> Marks:
+    """Bitmap of the hashes in a column of distinct bigints, each marked at all its ``places``, which share its leading bits."""
     bits = bucket_bits(df)
 
     def receive(key: tuple, table: pa.Table) -> pa.Table:
         own = np.uint64(key[0].as_py()) << np.uint64(64 - bits)
         values = table.column("value").to_numpy().view(np.uint64)
-        marks = packed_marks(((values - own) >> np.uint64(64 - MARK_BITS)).astype(np.int64), 1 << (MARK_BITS - bits))
+        marks = packed_marks(((np.concatenate(places(values)) - own) >> np.uint64(64 - size_bits)).astype(np.int64), 1 << (size_bits - bits))
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "marks": pa.array([[marks]], pa.list_(pa.binary()))})
 
     dealt = df.select(F.shiftrightunsigned(column, 64 - bits).cast("int").alias("bucket"), F.col(column).alias("value"))
-    return gathered_marks(dealt.groupBy("bucket").applyInArrow(receive, BUCKET_SCHEMA), bits, 1)[0]
+    return gathered_marks(dealt.groupBy("bucket").applyInArrow(receive, BUCKET_SCHEMA), bits, 1, size_bits)[0]
 
 
-def gathered_marks(buckets: DataFrame, bits: int, count: int) -> list[Marks]:
-    """Join the parts that the buckets have made; each bitmap has a fixed size, 16 MB."""
-    bitmaps = np.zeros((count, 1 << (MARK_BITS - 3)), np.uint8)
-    size = 1 << (MARK_BITS - 3 - bits)
+def gathered_marks(buckets: DataFrame, bits: int, count: int, size_bits: int) -> list[Marks]:
+    """Join the parts that the buckets have made."""
+    bitmaps = np.zeros((count, 1 << (size_bits - 3)), np.uint8)
+    size = 1 << (size_bits - 3 - bits)
     with shuffle_files_removed(buckets.sparkSession):
         rows = buckets.select("*").collect()  # a frame keeps the setting of the moment it was made
     while rows:

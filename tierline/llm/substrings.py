@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.llm.frames import explode_texts
-from tierline.llm.marks import Marks, corpus_marks, value_marks
+from tierline.llm.marks import Marks, corpus_marks, mark_bits, value_marks
 from tierline.llm.words import BASE, BASE_INVERSE, BYTE_CODES, mix, powers, text_pieces
-from tierline.session import materialize
+from tierline.session import discard, materialize
 
 SPAN = 50
 GRAM = 20
@@ -33,6 +33,7 @@ LOW = np.uint64((1 << 32) - 1)
 TEXT_PART = np.uint64((1 << 24) - 1)
 BLOCK_BITS = np.uint64(14)  # leading bits that all places of a key have in common
 PROBES = 3
+BROADCAST_COPIES = 2_000_000  # their ids take some 64 MB in each executor
 
 
 def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -84,7 +85,7 @@ def all_marked(marks: Marks, keys: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([marks.has(at) for at in bitmap_places(keys)])
 
 
-def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
+def repeated_and_varied(df: DataFrame, text: str, size_bits: int) -> list[Marks]:
     """Keys of segments in two documents or more, and of contexts with different segments."""
 
     def hashes(texts: pa.Array) -> np.ndarray:
@@ -103,7 +104,7 @@ def repeated_and_varied(df: DataFrame, text: str) -> list[Marks]:
         varied = np.unique(contexts[1:][contexts[1:] == contexts[:-1]])
         return [np.concatenate(bitmap_places(picked)) for picked in (distinct[counts > 1], varied)]
 
-    return corpus_marks(df, text, hashes, 8, judge, 2)
+    return corpus_marks(df, text, hashes, 8, judge, 2, size_bits)
 
 
 SEGMENT_FIELDS = [T.StructField("anchor", T.LongType()), T.StructField("segment", T.LongType())]
@@ -249,7 +250,9 @@ def whole_repeats(found: DataFrame) -> DataFrame:
     common, others = F.broadcast(firsts.filter(often)), firsts.filter(~often)
     places = found.select(*same, "doc", "start", "end")
     joined = places.join(common, same).unionByName(places.join(common, same, "left_anti").join(others, same))
-    return joined.filter("doc > first").select("doc", "start", "end")
+    repeats = materialize(joined.filter("doc > first").select("doc", "start", "end"), "whole-segments")
+    discard(firsts)
+    return repeats
 
 
 def partial_repeats(found: DataFrame) -> DataFrame:
@@ -270,7 +273,9 @@ def partial_repeats(found: DataFrame) -> DataFrame:
     window = F.substring("body", F.col("offset") + 1, F.lit(SPAN))
     split = suffixes.select(F.pmod(F.xxhash64(window), F.lit(groups)).alias("group"), "doc", F.transform("starts", lambda start: start + F.col("offset")).alias("starts"),
                             window.alias("body"), F.lit(True).alias("alone"))
-    return whole.unionByName(split).groupBy("group").applyInArrow(later_occurrences, "doc bigint, start int, end int")
+    repeats = materialize(whole.unionByName(split).groupBy("group").applyInArrow(later_occurrences, "doc bigint, start int, end int"), "partial-repeats")
+    discard(distinct)
+    return repeats
 
 
 def merged(spans: list[int] | None) -> list[tuple[int, int]]:
@@ -285,37 +290,46 @@ def merged(spans: list[int] | None) -> list[tuple[int, int]]:
     return runs
 
 
-def later_copies(rows: DataFrame) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of the texts that an earlier document repeats from end to end."""
+def later_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``doc``, ``start`` and ``end`` of the texts that an earlier document repeats from end to end, and the bytes of all texts."""
     digests = rows.select("doc", F.octet_length("text").alias("end"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).filter(F.col("end") >= SPAN)
     digests = materialize(digests, "text-digests")
     first = digests.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").drop("last")
-    return materialize(digests.join(first, ["a", "b"]).filter("doc > first").select("doc", F.lit(0).alias("start"), "end").distinct(), "whole-copies")
+    copies = materialize(digests.join(first, ["a", "b"]).filter("doc > first").select("doc", F.lit(0).alias("start"), "end").distinct(), "whole-copies")
+    total = digests.agg(F.sum("end")).first()[0] or 0
+    discard(digests)
+    return copies, total
 
 
 def repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and ``spans``: per document id, the byte ranges that earlier documents contain.
 
     Whole copies are found first and need no closer look, as their originals have all their strings.
+    What a step has written is deleted as soon as the next ones have read it, so that disk use stays low.
     """
     rows = df.select(F.coalesce(F.col(f"`{doc_id}`").cast("bigint"), F.lit(-(1 << 63))).alias("doc"), F.col(f"`{text}`").alias("text"))
-    copies = later_copies(rows)
-    rows = rows.join(copies.select("doc"), "doc", "left_anti")
-    repeated, varied = repeated_and_varied(rows, "text")
+    copies, total = later_copies(rows)
+    size_bits = mark_bits(total)
+    # The texts are read three times below, so they are not to be shuffled and sorted for this.
+    rows = rows.join(copies.select("doc").hint("broadcast" if copies.count() <= BROADCAST_COPIES else "shuffle_hash"), "doc", "left_anti")
+    repeated, varied = repeated_and_varied(rows, "text", size_bits)
 
     def maybe_repeated(anchor: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         return np.logical_or.reduce([all_marked(repeated, key) | all_marked(varied, key & ~TEXT_PART) for key in (before, after)])
 
     found = materialize(picked_segments(rows, "text", maybe_repeated), "repeated-segments")
     # Each part is written on its own, so that its shuffle files are gone before the next one starts.
-    whole = materialize(whole_repeats(found), "whole-segments")
+    whole = whole_repeats(found)
     # Bytes are only needed where an anchor has different segments; most hashes that were marked by chance end here.
     differing = found.groupBy("anchor").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).filter("low < high")
-    anchors = value_marks(differing, "anchor")
-    bodies = segment_bodies(rows, "text", anchors.has)
-    spans = whole.unionByName(materialize(partial_repeats(bodies), "partial-repeats")).unionByName(copies)
+    anchors = value_marks(differing, "anchor", bitmap_places, size_bits)
+    discard(found)
+    partial = partial_repeats(segment_bodies(rows, "text", lambda anchor: all_marked(anchors, anchor)))
+    spans = whole.unionByName(partial).unionByName(copies)
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    return materialize(spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans")), "removed-spans")
+    spans = materialize(spans.select("doc", packed.alias("span")).groupBy("doc").agg(F.collect_set("span").alias("spans")), "removed-spans")
+    discard(whole, partial, copies)
+    return spans
 
 
 REMOVAL_FIELDS = {
