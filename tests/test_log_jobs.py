@@ -51,6 +51,15 @@ def test_merged_sketches_stay_within_the_rank_error(spark):
             assert sum(v < value for v in values) <= (p + 0.01) * len(values) and sum(v <= value for v in values) >= (p - 0.01) * len(values)
 
 
+def test_a_date_with_many_events_is_stored_by_many_tasks(spark, fresh_lake, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "EVENTS_PER_TASK", 100)
+    event = spark.read.parquet(f"{data_root}/sf0.001/log_events.parquet").limit(1).drop("event_id")
+    spark.range(3000).withColumnRenamed("id", "event_id").crossJoin(event).write.parquet(f"{tmp_path}/log_events.parquet")
+    stored = spark.table(queries._dated_log(spark, str(tmp_path), "busy_log"))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) > 20 and max(sizes) < 300
+
+
 def test_lifecycle_compacts_warm_dates_once_and_keeps_the_rest(spark, fresh_lake, data_root):
     data_dir = f"{data_root}/sf0.001"
     first = {r["event_date"]: r for r in queries.log_lifecycle(spark, data_dir).collect()}
