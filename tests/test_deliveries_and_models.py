@@ -114,6 +114,12 @@ def test_calibration_is_the_isotonic_fit(spark):
     assert [found[i] for i in (900, 901, 903)] == [None, None, None] and found[902] is not None
 
 
+def test_rows_of_one_file_are_dealt_out_for_a_forest(spark, monkeypatch):
+    monkeypatch.setattr(classify, "ROWS_PER_FOREST_TASK", 1000)
+    sizes = [r["count"] for r in classify.spread_for_forest(spark.range(30_000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 30 and max(sizes) <= 1100
+
+
 def test_shuffling_hurts_only_features_that_matter(spark):
     rows = [(i, "b", "x" if i % 2 else "y", float(i % 2), float(i % 7), 0.0, 0.0) for i in range(200)]
     df = spark.createDataFrame(rows, ["sample_id", "batch_id", "species", *MEASUREMENTS])
