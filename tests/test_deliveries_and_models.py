@@ -14,7 +14,7 @@ from tierline.plans.registry import Registry
 from tierline.queries import classify as model_queries
 from tierline.queries import layers as layer_queries
 from tierline.queries import runlog
-from tierline.session import Lakehouse
+from tierline.session import Lakehouse, materialize
 from tierline.sources import sinks
 from tierline.sources.schemas import MEASUREMENTS, SPECIMENS
 from tierline.sources.tables import read_text_records
@@ -120,6 +120,21 @@ def test_rows_of_one_file_are_dealt_out_for_a_forest(spark, monkeypatch):
     assert len(sizes) == 30 and max(sizes) <= 1100
 
 
+def test_shuffled_values_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(classify, "materialize", noted)
+    rows = [(i, "x" if i % 2 else "y", float(i % 2), float(i % 7), 0.0, 0.0) for i in range(50)]
+    df = spark.createDataFrame(rows, ["sample_id", "species", *MEASUREMENTS])
+    model = classify.train_forest(df, MEASUREMENTS, "species", ["x", "y"], {"numTrees": 2})
+    classify.permutation_importance(model, df, MEASUREMENTS, "species", ["sample_id"])
+    assert "SortMergeJoin" in plans[-1] and "BroadcastHashJoin" not in plans[-1]
+
+
 def test_shuffling_hurts_only_features_that_matter(spark):
     rows = [(i, "b", "x" if i % 2 else "y", float(i % 2), float(i % 7), 0.0, 0.0) for i in range(200)]
     df = spark.createDataFrame(rows, ["sample_id", "batch_id", "species", *MEASUREMENTS])
