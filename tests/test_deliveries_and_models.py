@@ -4,6 +4,7 @@ import random
 import threading
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tierline.operators import calibrate, classify
@@ -120,6 +121,29 @@ def test_rows_of_one_file_are_dealt_out_for_a_forest(spark, monkeypatch):
     assert len(sizes) == 30 and max(sizes) <= 1100
 
 
+def test_a_large_forest_is_fitted_on_weighted_parcels(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(classify, "ROWS_DRAWN_SINGLY", 500)
+    fitted_rows = []
+
+    def noted(df):
+        fitted_rows.append(df.agg(F.count("*"), F.sum("__weight")).first() if "__weight" in df.columns else df.count())
+        return df
+
+    monkeypatch.setattr(classify, "spread_for_forest", noted)
+    rng = random.Random(3)
+    rows = [(i, *(m := [rng.gauss(5, 1), rng.choice([1.0, 2.0]), float("inf") if i % 50 == 0 else 1.0, 0.5]), "x" if m[0] + m[1] > 6.5 else "y") for i in range(20_000)]
+    df = spark.createDataFrame(rows, ["sample_id", *MEASUREMENTS, "species"])
+    model = classify.train_forest(df, MEASUREMENTS, "species", ["x", "y"], {"numTrees": 10})
+    assert fitted_rows[0][0] < 1000 and fitted_rows[0][1] == pytest.approx(20_000)
+    model.save(f"{tmp_path}/model")
+    found = classify.predict(PipelineModel.load(f"{tmp_path}/model"), df.withColumn("petal_width", F.when(F.col("sample_id") > 0, F.col("petal_width"))), MEASUREMENTS)
+    assert sorted(found.columns) == sorted([*df.columns, "predicted_class", "confidence"])
+    plain = {r["sample_id"]: r["predicted_class"] for r in model.transform(df).select("sample_id", "predicted_class").collect()}
+    found = {r["sample_id"]: r for r in found.collect()}
+    assert len(found) == 20_000 and found[0]["predicted_class"] is None and all(found[i]["predicted_class"] == plain[i] for i in range(1, 20_000))
+    assert sum(found[i]["predicted_class"] == found[i]["species"] for i in found) > 19_000
+
+
 def test_shuffled_values_are_not_broadcast(spark, monkeypatch):
     plans = []
 

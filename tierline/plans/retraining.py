@@ -54,7 +54,7 @@ def retrain_from_reviews(spark: SparkSession, silver: DataFrame, requests: DataF
         test, at = reviewed.filter("is_test"), datetime.now(timezone.utc)
         metrics: dict[str, Row] = {}
         for name, model in (("current", current), ("candidate", candidate)):
-            metrics[name] = classify.weighted_metrics(model.transform(test).select(LABEL, "predicted_class"), LABEL, "predicted_class").first()
+            metrics[name] = classify.weighted_metrics(classify.apply_forest(model, test).select(LABEL, "predicted_class"), LABEL, "predicted_class").first()
             # The history tells runs apart by their time.
             row = metrics_row(spark, model_name, at + timedelta(microseconds=len(metrics)), metrics[name], INPUT, classify.FOREST_PARAMS, None)
             write_append_evolving(row.select(*METRIC_COLUMNS, "n_estimators", "max_depth"), lakehouse.table("train_metrics"))
