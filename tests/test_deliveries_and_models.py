@@ -63,6 +63,19 @@ def test_gold_from_slices_of_batches_equals_one_run(spark, fresh_lake, data_root
     assert_same(silver, layer_queries.SILVER_TRANSFORM_SQL, data_dir)
 
 
+def test_batches_need_no_files_of_their_own(spark, fresh_lake):
+    path = f"{fresh_lake}/many"
+    rows = spark.range(3000).select("id", F.concat(F.lit("b"), F.col("id") % 300).alias("batch_id"))
+    sinks.append_batches(rows.filter("id % 300 < 200"), path, "batch_id")
+    sinks.append_batches(rows.filter("id % 300 >= 100"), path, "batch_id")  # half of these were loaded by another job in the meantime
+    found = sinks.read_batches(spark, path, "batch_id", "id bigint, batch_id string")
+    assert found.count() == found.distinct().count() == 3000 and len(found.inputFiles()) < 100
+    seen = spark.range(200).select(F.concat(F.lit("b"), "id").alias("batch_id"))
+    later = sinks.read_batches(spark, path, "batch_id", "id bigint, batch_id string", seen)
+    read = {file.split("/write=")[1][:20] for file in later.inputFiles() if "/batches/" not in file}
+    assert later.count() == 1000 and len(read) == 1  # older writes are not read
+
+
 def test_gold_that_fails_its_gate_is_made_up_for_later(spark, fresh_lake, data_root):
     lake = Lakehouse(fresh_lake)
     raw = spark.read.schema(SPECIMENS).parquet(f"{data_root}/sf0.001/specimens.parquet")

@@ -11,7 +11,7 @@ from tierline.plans.layers import BRONZE_TABLE, GOLD_COLUMNS, GOLD_TABLE, SILVER
 from tierline.plans.monitor import RunMonitor, tracked
 from tierline.session import Lakehouse, materialize, new_run_id
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SPECIMENS
-from tierline.sources.sinks import append_batches, last_write, read_batches, read_current, table_exists, write_overwrite
+from tierline.sources.sinks import append_batches, last_write, loaded_batches, read_batches, read_current, table_exists, write_overwrite
 
 PIPELINE = "incremental_layer_refresh"
 #: Per batch and class: the sum of each measurement and the number of rows. Means follow from these without the rows.
@@ -48,8 +48,7 @@ def refresh_new_batches(spark: SparkSession, raw: DataFrame, lakehouse: Lakehous
             gate(bronze_quality_report(fresh, row_bounds=policy.bronze_rows, content_severity=policy.sample_severity), lakehouse, "bronze", BRONZE_TABLE, monitor, run_id, PIPELINE)
             append_batches(fresh, bronze, "batch_id")
 
-        seen = read_batches(spark, summary, "batch_id", SUMMARIES).select("batch_id").distinct()
-        waiting = unseen(read_batches(spark, bronze, "batch_id", SPECIMENS), seen)
+        waiting = read_batches(spark, bronze, "batch_id", SPECIMENS, seen=loaded_batches(spark, summary, "batch_id"))
         batches = materialize(waiting.select("batch_id").distinct(), "waiting-batches")
         if not batches.isEmpty():
             clean = materialize(clean_measurements(waiting), "clean-batches")
@@ -66,7 +65,3 @@ def refresh_new_batches(spark: SparkSession, raw: DataFrame, lakehouse: Lakehous
         published = read_current(spark, gold)
         run.record_count = published.agg(F.sum("count_records")).first()[0]
     return published
-
-
-def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    return rows.join(seen, "batch_id", "left_anti").select(*rows.columns)
