@@ -60,6 +60,19 @@ def test_a_date_with_many_events_is_stored_by_many_tasks(spark, fresh_lake, data
     assert sum(sizes) == 3000 and len(sizes) > 20 and max(sizes) < 300
 
 
+def test_stored_events_are_dealt_out_before_they_are_sorted(spark, fresh_lake, data_root, monkeypatch):
+    plans, write = [], queries.write_overwrite
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(queries, "write_overwrite", noted)
+    queries.retention_partition_drop(spark, f"{data_root}/sf0.001")
+    above, below = plans[0].split("Exchange hashpartitioning(event_id", 1)
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+
+
 def test_lifecycle_compacts_warm_dates_once_and_keeps_the_rest(spark, fresh_lake, data_root):
     data_dir = f"{data_root}/sf0.001"
     first = {r["event_date"]: r for r in queries.log_lifecycle(spark, data_dir).collect()}
