@@ -134,6 +134,14 @@ def test_rows_of_one_file_are_dealt_out_for_a_forest(spark, monkeypatch):
     assert len(sizes) == 30 and max(sizes) <= 1100
 
 
+def test_splitting_does_not_gather_a_class_in_one_task(spark):
+    df = spark.range(20_000).select(F.col("id").alias("sample_id"), F.when(F.col("id") % 9 == 0, "x").otherwise("y").alias("species"))
+    split = classify.stratified_split(df, "species", ["sample_id"])
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {tuple(r) for r in split.groupBy("species", "split").count().collect()} == {("x", "test", 445), ("x", "train", 1778), ("y", "test", 3555), ("y", "train", 14222)}
+
+
 def test_a_large_forest_is_fitted_on_weighted_parcels(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(classify, "ROWS_DRAWN_SINGLY", 500)
     fitted_rows = []
