@@ -12,12 +12,13 @@ from tierline.plans import layers
 from tierline.plans.incremental import refresh_new_batches
 from tierline.plans.layers import QualityGateError, lakehouse_for_input
 from tierline.plans.registry import Registry
+from tierline.plans.retraining import retrain_from_reviews
 from tierline.queries import classify as model_queries
 from tierline.queries import layers as layer_queries
 from tierline.queries import runlog
 from tierline.session import Lakehouse, materialize
 from tierline.sources import sinks
-from tierline.sources.schemas import MEASUREMENTS, SPECIMENS
+from tierline.sources.schemas import MEASUREMENTS, SCORING_FEATURES, SPECIMENS
 from tierline.sources.tables import read_text_records
 from tests.oracle import assert_same
 
@@ -206,6 +207,20 @@ def test_retraining_promotes_and_scores_with_the_better_model(spark, fresh_lake,
     assert {r["model_version"] for r in model_queries.batch_inference(spark, data_dir).select("model_version").distinct().collect()} == {imported}
 
 
+def test_retraining_splits_the_measurements_once(spark, fresh_lake, monkeypatch):
+    splits, split = [], classify.stratified_split
+    monkeypatch.setattr(classify, "stratified_split", lambda *args: splits.append(args) or split(*args))
+    monkeypatch.setitem(classify.FOREST_PARAMS, "numTrees", 2)
+    features = [(1.0 + i % 2, 3.0, 1.0 + i % 5, 0.5) for i in range(100)]
+    species = ["x" if i % 2 else "y" for i in range(100)]
+    silver = spark.createDataFrame([(i, "b", *f, s) for i, (f, s) in enumerate(zip(features, species))], ["sample_id", "batch_id", *MEASUREMENTS, "species"])
+    requests = spark.createDataFrame([(i, *f) for i, f in enumerate(features)], ["sample_id", *SCORING_FEATURES])
+    reviews = requests.select("sample_id", F.when(F.col("sample_id") % 2 == 1, "x").otherwise("y").alias("species"), F.timestamp_seconds("sample_id").alias("labelled_at"))
+    lake = Lakehouse(fresh_lake)
+    rows = {r["model"]: r for r in retrain_from_reviews(spark, silver, requests, reviews, lake, Registry(spark, lake)).collect()}
+    assert len(splits) == 1 and rows["candidate"]["added_rows"] == 80 and rows["candidate"]["test_rows"] == 20
+
+
 def test_trainings_at_once_get_two_versions(spark, fresh_lake):
     registry, found = Registry(spark, Lakehouse(fresh_lake)), []
     together(*[lambda: found.append(registry.next_version("m"))] * 4)

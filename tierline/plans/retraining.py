@@ -14,7 +14,7 @@ from tierline.operators.ranking import with_position
 from tierline.plans.monitor import RunMonitor, tracked
 from tierline.plans.registry import Registry
 from tierline.plans.scoring import batch_inference
-from tierline.plans.training import KEYS, METRIC_COLUMNS, MODEL_NAME, metrics_row, register, split_input, trained_forest
+from tierline.plans.training import METRIC_COLUMNS, MODEL_NAME, metrics_row, register, stored_split, trained_forest
 from tierline.session import Lakehouse, materialize, new_run_id
 from tierline.sources.schemas import LABEL, MEASUREMENTS, SCORING_FEATURES
 from tierline.sources.sinks import write_append_evolving
@@ -43,11 +43,12 @@ def retrain_from_reviews(spark: SparkSession, silver: DataFrame, requests: DataF
     monitor = RunMonitor(spark, lakehouse)
     with tracked(monitor, "retrain_from_reviews"):
         started, run_id = datetime.now(timezone.utc), new_run_id()
-        current_run, current = trained_forest(silver, registry, model_name)
+        split = stored_split(silver)  # both models learn from it
+        current_run, current = trained_forest(silver, registry, model_name, split)
         reviewed = materialize(reviewed_requests(requests, reviews), "reviewed-requests")
-        known = split_input(silver.select(*KEYS, LABEL, *MEASUREMENTS)).filter("split = 'train'").select(*MEASUREMENTS, LABEL)
+        known = split.filter("split = 'train'").select(*MEASUREMENTS, LABEL)
         added = reviewed.filter("NOT is_test").select(*MEASUREMENTS, LABEL)
-        training = materialize(known.unionByName(added), "retraining-rows")
+        training = known.unionByName(added)
         classes = sorted(r[LABEL] for r in training.select(LABEL).distinct().collect())
         candidate = classify.train_forest(training, MEASUREMENTS, LABEL, classes)
 
